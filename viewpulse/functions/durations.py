@@ -34,6 +34,6 @@ def duration_seconds(text: Column) -> Column:
     parts = duration_parts(text)
     total = None
     for g, mult in _UNIT_SECONDS.items():
-        term = F.coalesce(F.try_cast(parts[g], "bigint"), F.lit(0)) * F.lit(mult)
+        term = F.coalesce((parts[g]).try_cast("bigint"), F.lit(0)) * F.lit(mult)
         total = term if total is None else total + term
     return F.when(text.isNull(), F.lit(0).cast("bigint")).when(duration_valid(text), total.cast("bigint"))

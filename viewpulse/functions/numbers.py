@@ -10,7 +10,7 @@ INTEGER_TEXT_PATTERN = r"^[+-]?\d+$"
 
 def integer_text(text: Column) -> Column:
     """An optional sign and decimal digits as bigint; null for any other text or overflow."""
-    return F.when(text.rlike(INTEGER_TEXT_PATTERN), F.try_cast(text, "bigint"))
+    return F.when(text.rlike(INTEGER_TEXT_PATTERN), (text).try_cast("bigint"))
 
 
 def counter_or_zero(text: Column) -> tuple[Column, Column]:
