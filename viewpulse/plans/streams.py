@@ -31,7 +31,8 @@ def run_analytics(
     queries = {"messages": clean, "rejects": sa.start_rejects(_source(spark, data_dir, messages_path, max_files_per_trigger), layout)}
     await_all([clean])
     for job in jobs:
-        src = stream_messages(spark, layout.messages, max_files_per_trigger=max_files_per_trigger)
+        # One de-duplicated batch spans its files; a trigger takes all of them together.
+        src = stream_messages(spark, layout.messages)
         start = sa.start_video_hourly if job == "video_hourly" else sa.start_channel_hourly
         queries[job] = start(src, layout)
     await_all(list(queries.values()))
@@ -78,8 +79,8 @@ def resume_analytics(
         landed = stream_messages(spark, messages_path, max_files_per_trigger=max_files_per_trigger)
         stop_after_batches(sa.start_distinct_messages(landed, layout.messages, layout.checkpoint("messages"), trigger=cont), 1)
         queries = [
-            sa.start_video_hourly(stream_messages(spark, layout.messages, max_files_per_trigger=max_files_per_trigger), layout, trigger=cont),
-            sa.start_channel_hourly(stream_messages(spark, layout.messages, max_files_per_trigger=max_files_per_trigger), layout, trigger=cont),
+            sa.start_video_hourly(stream_messages(spark, layout.messages), layout, trigger=cont),
+            sa.start_channel_hourly(stream_messages(spark, layout.messages), layout, trigger=cont),
         ]
         for q in queries:
             stop_after_batches(q, 1)
