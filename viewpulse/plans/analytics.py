@@ -143,3 +143,178 @@ def late_arrivals(spark: SparkSession, data_dir: str, delay_seconds: int = 3600)
         "broker_timestamp",
         F.floor(lateness / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# analytics queries return.  Flat snapshots: one row per distinct processing-topic message
+# that is valid UTF-8 holding a strict JSON object; counters only from JSON integers.
+FLAT_SNAPSHOTS_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value
+  FROM snapshot_messages WHERE topic = 'video_stats_processing'
+), t AS (
+  SELECT "partition", "offset", "timestamp" AS broker_timestamp, try(decode(value)) AS s FROM m
+), j AS (
+  SELECT * FROM t WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
+), f AS (
+  SELECT "partition", "offset", broker_timestamp,
+    s->>'$.video_id' AS video_id,
+    s->>'$.title' AS title,
+    CASE WHEN json_type(s, '$.channel_info') = 'OBJECT' THEN s->>'$.channel_info.id' END AS channel_id,
+    CASE WHEN json_type(s, '$.channel_info') = 'OBJECT' THEN s->>'$.channel_info.title' END AS channel_title,
+    s->>'$.published_at' AS publish_date,
+    CASE WHEN json_type(s, '$.statistics.view_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s->>'$.statistics.view_count' AS BIGINT) END AS view_count,
+    CASE WHEN json_type(s, '$.statistics.like_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s->>'$.statistics.like_count' AS BIGINT) END AS like_count,
+    CASE WHEN json_type(s, '$.statistics.comment_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s->>'$.statistics.comment_count' AS BIGINT) END AS comment_count,
+    CASE WHEN json_type(s, '$.timestamp') = 'VARCHAR'
+          AND regexp_full_match(s->>'$.timestamp', '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+         THEN TRY_CAST(rtrim(s->>'$.timestamp', 'Z') AS TIMESTAMP) END AS event_timestamp
+  FROM j
+)
+SELECT *, CASE WHEN view_count > 0 THEN (CAST(like_count AS DOUBLE) + CAST(comment_count AS DOUBLE)) / view_count ELSE 0.0 END AS engagement_ratio
+FROM f
+"""
+
+ENGAGEMENT_RATIO_SQL = f"""
+SELECT "partition", "offset", video_id, title, channel_id, channel_title, publish_date,
+       view_count, like_count, comment_count, event_timestamp, engagement_ratio
+FROM ({FLAT_SNAPSHOTS_SQL}) x
+"""
+
+FLATTEN_SNAPSHOTS_SQL = f"""
+SELECT "partition", "offset", video_id, title, channel_id, channel_title, publish_date,
+       view_count, like_count, comment_count, event_timestamp
+FROM ({FLAT_SNAPSHOTS_SQL}) x
+"""
+
+TUMBLING_WINDOWS_SQL = f"""
+SELECT "partition", "offset", video_id, event_timestamp,
+       time_bucket(INTERVAL 1 hour, event_timestamp) AS window_start,
+       time_bucket(INTERVAL 1 hour, event_timestamp) + INTERVAL 1 hour AS window_end
+FROM ({FLAT_SNAPSHOTS_SQL}) x WHERE event_timestamp IS NOT NULL
+"""
+
+VIDEO_HOURLY_SQL = f"""
+SELECT time_bucket(INTERVAL 1 hour, event_timestamp) AS window_start,
+       time_bucket(INTERVAL 1 hour, event_timestamp) + INTERVAL 1 hour AS window_end,
+       video_id, title, channel_id, channel_title, publish_date,
+       max(view_count) - min(view_count) AS views_growth,
+       max(like_count) - min(like_count) AS likes_growth,
+       max(comment_count) - min(comment_count) AS comments_growth,
+       max(view_count) AS total_views, max(like_count) AS total_likes, max(comment_count) AS total_comments,
+       avg(engagement_ratio) AS engagement_rate,
+       count(video_id) AS data_points
+FROM ({FLAT_SNAPSHOTS_SQL}) x WHERE event_timestamp IS NOT NULL
+GROUP BY ALL
+"""
+
+CHANNEL_HOURLY_SQL = f"""
+SELECT time_bucket(INTERVAL 1 hour, event_timestamp) AS window_start,
+       time_bucket(INTERVAL 1 hour, event_timestamp) + INTERVAL 1 hour AS window_end,
+       channel_id, channel_title, publish_date,
+       avg(engagement_ratio) AS avg_engagement, avg(like_count) AS avg_likes,
+       avg(view_count) AS avg_views, avg(comment_count) AS avg_comments,
+       count(video_id) AS video_count
+FROM ({FLAT_SNAPSHOTS_SQL}) x WHERE event_timestamp IS NOT NULL
+GROUP BY ALL
+"""
+
+CHANNEL_HOURLY_MERGED_SQL = f"""
+SELECT time_bucket(INTERVAL 1 hour, event_timestamp) AS window_start,
+       time_bucket(INTERVAL 1 hour, event_timestamp) + INTERVAL 1 hour AS window_end,
+       channel_id, channel_title,
+       avg(engagement_ratio) AS avg_engagement, avg(like_count) AS avg_likes,
+       avg(view_count) AS avg_views, avg(comment_count) AS avg_comments,
+       count(video_id) AS video_count
+FROM ({FLAT_SNAPSHOTS_SQL}) x WHERE event_timestamp IS NOT NULL
+GROUP BY ALL
+"""
+
+HOURLY_RATES_SQL = f"""
+SELECT window_start, window_end, video_id, title, channel_id, channel_title, publish_date,
+       views_growth / 1.0 AS views_per_hour, likes_growth / 1.0 AS likes_per_hour,
+       comments_growth / 1.0 AS comments_per_hour,
+       views_growth / 1.0 AS views_growth_rate, likes_growth / 1.0 AS likes_growth_rate,
+       comments_growth / 1.0 AS comments_growth_rate
+FROM ({VIDEO_HOURLY_SQL}) h
+"""
+
+VIDEO_ANALYTICS_SINK_SQL = f"""
+WITH g AS (
+  SELECT time_bucket(INTERVAL 1 hour, event_timestamp) AS ws,
+         video_id, title, channel_id, channel_title, publish_date,
+         CAST(max(view_count) - min(view_count) AS DOUBLE) AS views_growth_rate,
+         CAST(max(like_count) - min(like_count) AS DOUBLE) AS likes_growth_rate,
+         CAST(max(comment_count) - min(comment_count) AS DOUBLE) AS comments_growth_rate,
+         max(view_count) AS total_views, max(like_count) AS total_likes, max(comment_count) AS total_comments,
+         avg(engagement_ratio) AS engagement_rate,
+         max(event_timestamp) AS latest
+  FROM ({FLAT_SNAPSHOTS_SQL}) x WHERE event_timestamp IS NOT NULL AND video_id IS NOT NULL
+  GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY video_id, ws
+      ORDER BY latest DESC, title ASC NULLS FIRST, channel_id ASC NULLS FIRST,
+               channel_title ASC NULLS FIRST, publish_date ASC NULLS FIRST) AS rn
+  FROM g
+)
+SELECT video_id || '_' || strftime(ws, '%Y-%m-%dT%H:%M:%SZ') AS doc_id,
+       video_id, title, channel_id, channel_title, publish_date,
+       views_growth_rate, likes_growth_rate, comments_growth_rate,
+       total_views, total_likes, total_comments, engagement_rate,
+       views_growth_rate AS views_per_hour, likes_growth_rate AS likes_per_hour,
+       comments_growth_rate AS comments_per_hour,
+       strftime(ws, '%Y-%m-%dT%H:%M:%SZ') AS window_start,
+       strftime(ws + INTERVAL 1 hour, '%Y-%m-%dT%H:%M:%SZ') AS window_end,
+       '2026-03-31T00:00:00Z' AS "timestamp"
+FROM r WHERE rn = 1
+"""
+
+CHANNEL_ANALYTICS_SINK_SQL = f"""
+WITH g AS (
+  SELECT time_bucket(INTERVAL 1 hour, event_timestamp) AS ws,
+         channel_id, channel_title, publish_date,
+         avg(engagement_ratio) AS avg_engagement, avg(like_count) AS avg_likes,
+         avg(view_count) AS avg_views, avg(comment_count) AS avg_comments,
+         count(video_id) AS video_count, max(event_timestamp) AS latest
+  FROM ({FLAT_SNAPSHOTS_SQL}) x WHERE event_timestamp IS NOT NULL AND channel_id IS NOT NULL
+  GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY channel_id, ws
+      ORDER BY latest DESC, channel_title ASC NULLS FIRST, publish_date ASC NULLS FIRST) AS rn
+  FROM g
+)
+SELECT channel_id || '_' || strftime(ws, '%Y-%m-%dT%H:%M:%SZ') AS doc_id,
+       channel_id, channel_title, avg_engagement, avg_likes, avg_views, avg_comments, video_count,
+       strftime(ws, '%Y-%m-%dT%H:%M:%SZ') AS window_start,
+       strftime(ws + INTERVAL 1 hour, '%Y-%m-%dT%H:%M:%SZ') AS window_end,
+       '2026-03-31T00:00:00Z' AS "timestamp", publish_date
+FROM r WHERE rn = 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT "partition", "offset", video_id, event_timestamp,
+       timezone('UTC', broker_timestamp) AS broker_timestamp,
+       CAST(floor(epoch_us(timezone('UTC', broker_timestamp)) - epoch_us(event_timestamp)) // 1000000 AS BIGINT) AS lateness_seconds
+FROM ({FLAT_SNAPSHOTS_SQL}) x
+WHERE event_timestamp IS NOT NULL
+  AND epoch_us(timezone('UTC', broker_timestamp)) - epoch_us(event_timestamp) > CAST(3600000000 AS BIGINT)
+"""
+
+DECODE_TOLERANT_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM snapshot_messages),
+t AS (SELECT topic, "partition", "offset", try(decode(value)) AS s FROM m)
+SELECT topic, "partition", "offset",
+       coalesce(s IS NOT NULL AND json_valid(s), false) AS valid,
+       CASE WHEN s IS NOT NULL AND json_valid(s) THEN s END AS json,
+       CASE WHEN s IS NULL THEN 'utf8' WHEN NOT json_valid(s) THEN 'json' END AS reason
+FROM t
+"""
+
+MULTI_TOPIC_SCAN_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM snapshot_messages
+           WHERE topic NOT IN ('local-connect-config', 'local-connect-offsets', 'local-connect-status', '__consumer_offsets')),
+t AS (SELECT topic, "partition", "offset", try(decode(value)) AS s FROM m)
+SELECT topic, "partition", "offset", CASE WHEN s IS NOT NULL AND json_valid(s) THEN s END AS value FROM t
+"""

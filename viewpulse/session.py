@@ -37,10 +37,15 @@ def allow_wide_expressions(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(app: str = "viewpulse", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app: str = "viewpulse", cores: int | str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session for development and tests (UI off, UTC, AQE on)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -62,13 +67,11 @@ def shared_dir(spark: SparkSession) -> str:
     local folder is made and recorded in the session, which is only suitable
     for single-machine runs.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="viewpulse-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-        spark.sparkContext.setCheckpointDir(path)
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
