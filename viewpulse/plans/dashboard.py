@@ -17,6 +17,7 @@ from viewpulse.config import DEFAULT_AS_OF, LOOKBACK_HOURS, TOP_K
 from viewpulse.operators import quality as q
 from viewpulse.operators import reports as r
 from viewpulse.plans import common
+from viewpulse.plans.analytics import FLAT_SNAPSHOTS_SQL
 from viewpulse.session import run_dir
 
 
@@ -216,3 +217,125 @@ def index_dashboard(
     finally:
         flat.unpersist()
     return spark.read.parquet(f"{base}/top_videos")
+
+
+# Reference SQL (DuckDB) for the report queries, with as_of 2026-03-31T00:00:00Z and 24 hours.
+# Stored time text parses as ISO-8601 with optional fraction and optional Z or offset.
+_STORED_TS_SQL = r"""(CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})?')
+  THEN TRY_CAST(regexp_extract({c}, '^(\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?)', 1) AS TIMESTAMP)
+       - CASE WHEN regexp_matches({c}, '[+-]\d{{2}}:\d{{2}}$')
+              THEN (CASE WHEN regexp_extract({c}, '([+-])\d{{2}}:\d{{2}}$', 1) = '-' THEN -1 ELSE 1 END)
+                   * to_minutes(CAST(regexp_extract({c}, '(\d{{2}}):(\d{{2}})$', 1) AS BIGINT) * 60
+                                + CAST(regexp_extract({c}, ':(\d{{2}})$', 1) AS BIGINT))
+              ELSE INTERVAL 0 MINUTE END END)"""
+
+VALIDATE_VIDEO_STATS_SQL = """
+SELECT *, len(errors) = 0 AS valid FROM (
+  SELECT *, list_filter([
+      CASE WHEN video_id IS NULL THEN 'video_id_missing' END,
+      CASE WHEN title IS NULL THEN 'title_missing' END,
+      CASE WHEN channel_id IS NULL THEN 'channel_id_missing' END,
+      CASE WHEN channel_title IS NULL THEN 'channel_title_missing' END,
+      CASE WHEN publish_date IS NULL THEN 'publish_date_missing' END,
+      CASE WHEN view_count < 0 THEN 'view_count_negative' END,
+      CASE WHEN like_count < 0 THEN 'like_count_negative' END,
+      CASE WHEN "timestamp" IS NULL THEN 'timestamp_missing' END], lambda x: x IS NOT NULL) AS errors
+  FROM video_stats) v
+"""
+
+VALIDATE_CHANNEL_STATS_SQL = """
+SELECT *, len(errors) = 0 AS valid FROM (
+  SELECT *, list_filter([
+      CASE WHEN channel_id IS NULL THEN 'channel_id_missing' END,
+      CASE WHEN channel_title IS NULL THEN 'channel_title_missing' END,
+      CASE WHEN avg_engagement < 0 THEN 'avg_engagement_negative' END,
+      CASE WHEN avg_likes < 0 THEN 'avg_likes_negative' END,
+      CASE WHEN avg_views < 0 THEN 'avg_views_negative' END,
+      CASE WHEN video_count < 0 THEN 'video_count_negative' END,
+      CASE WHEN window_start IS NULL THEN 'window_start_missing' END,
+      CASE WHEN window_end IS NULL THEN 'window_end_missing' END,
+      CASE WHEN "timestamp" IS NULL THEN 'timestamp_missing' END], lambda x: x IS NOT NULL) AS errors
+  FROM channel_stats) c
+"""
+
+_VALID_CHANNEL_STATS_SQL = """
+SELECT * FROM channel_stats
+WHERE channel_id IS NOT NULL AND channel_title IS NOT NULL AND window_start IS NOT NULL
+  AND window_end IS NOT NULL AND "timestamp" IS NOT NULL
+  AND coalesce(avg_engagement >= 0, true) AND coalesce(avg_likes >= 0, true)
+  AND coalesce(avg_views >= 0, true) AND coalesce(video_count >= 0, true)
+"""
+
+_VALID_VIDEO_STATS_SQL = """
+SELECT * FROM video_stats
+WHERE video_id IS NOT NULL AND title IS NOT NULL AND channel_id IS NOT NULL AND channel_title IS NOT NULL
+  AND publish_date IS NOT NULL AND "timestamp" IS NOT NULL
+  AND coalesce(view_count >= 0, true) AND coalesce(like_count >= 0, true)
+"""
+
+CHANNEL_STATS_LOOKBACK_SQL = f"""
+SELECT * FROM (SELECT *, {_STORED_TS_SQL.format(c='"timestamp"')} AS ts FROM ({_VALID_CHANNEL_STATS_SQL}) v) x
+WHERE ts BETWEEN TIMESTAMP '2026-03-30 00:00:00' AND TIMESTAMP '2026-03-31 00:00:00'
+"""
+
+ENGAGEMENT_SERIES_SQL = f"""
+SELECT channel_title, ts, avg_engagement FROM ({CHANNEL_STATS_LOOKBACK_SQL}) l WHERE channel_title IS NOT NULL
+"""
+
+CHANNEL_TITLES_SQL = f"""
+SELECT channel_title, first_ts, CAST(row_number() OVER (ORDER BY first_ts, channel_title) AS INTEGER) AS position
+FROM (SELECT channel_title, min(ts) AS first_ts FROM ({CHANNEL_STATS_LOOKBACK_SQL}) l
+      WHERE channel_title IS NOT NULL GROUP BY channel_title) g
+"""
+
+OVERVIEW_KPIS_SQL = f"""
+SELECT count(DISTINCT channel_id) AS total_channels,
+       CAST(coalesce(sum(video_count), 0) AS BIGINT) AS total_videos,
+       coalesce(avg(avg_engagement), 0.0) AS avg_engagement,
+       CAST(coalesce(trunc(avg(avg_likes)), 0) AS BIGINT) AS avg_likes
+FROM ({CHANNEL_STATS_LOOKBACK_SQL}) l
+HAVING count(*) > 0
+"""
+
+TOP_CHANNELS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY round(avg_engagement, 6) DESC NULLS LAST, channel_title) AS INTEGER) AS rank,
+       channel_title, avg_engagement, avg_likes, avg_views, total_videos
+FROM (SELECT channel_title, avg(avg_engagement) AS avg_engagement, avg(avg_likes) AS avg_likes,
+             avg(avg_views) AS avg_views, CAST(sum(video_count) AS BIGINT) AS total_videos
+      FROM ({CHANNEL_STATS_LOOKBACK_SQL}) l WHERE channel_title IS NOT NULL GROUP BY channel_title) g
+QUALIFY rank <= 10
+"""
+
+CHANNEL_ENGAGEMENT_SQL = f"""
+SELECT channel_id, channel_title, avg(avg_engagement) AS overall_engagement, avg(avg_likes) AS overall_likes,
+       avg(avg_views) AS overall_views, CAST(sum(video_count) AS BIGINT) AS total_videos,
+       min(window_start) AS first_seen, max(window_end) AS last_seen
+FROM ({_VALID_CHANNEL_STATS_SQL}) v GROUP BY channel_id, channel_title
+"""
+
+VIDEO_TRENDS_SQL = f"""
+SELECT video_id, title, channel_id, channel_title, publish_date,
+       avg(view_count) AS avg_views, avg(like_count) AS avg_likes,
+       max(view_count) - min(view_count) AS view_growth, max(like_count) - min(like_count) AS like_growth,
+       count(*) AS data_points, min(ts) AS first_tracked, max(ts) AS last_tracked
+FROM (SELECT *, {_STORED_TS_SQL.format(c='"timestamp"')} AS ts FROM ({_VALID_VIDEO_STATS_SQL}) v) x
+GROUP BY ALL
+"""
+
+ENGAGEMENT_HISTOGRAM_SQL = """
+SELECT time_bucket(INTERVAL 1 hour, event_timestamp) AS bucket_start, count(*) AS "rows",
+       avg(engagement_ratio) AS avg_engagement
+FROM ({flat}) f
+WHERE event_timestamp BETWEEN TIMESTAMP '2025-03-31 00:00:00' AND TIMESTAMP '2026-03-31 00:00:00'
+GROUP BY ALL
+"""
+
+TOP_VIDEOS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY max_views DESC, title) AS INTEGER) AS rank, title, max_views
+FROM (SELECT title, max(view_count) AS max_views FROM ({flat}) f
+      WHERE title IS NOT NULL AND length(title) <= 256 AND view_count IS NOT NULL GROUP BY title) g
+QUALIFY rank <= 10
+"""
+
+ENGAGEMENT_HISTOGRAM_SQL = ENGAGEMENT_HISTOGRAM_SQL.format(flat=FLAT_SNAPSHOTS_SQL)
+TOP_VIDEOS_SQL = TOP_VIDEOS_SQL.format(flat=FLAT_SNAPSHOTS_SQL)

@@ -155,3 +155,9 @@ def sync_missing(spark, data_dir, out_dir: str | None = None, indexed_at: dateti
 def sync_counts(spark, data_dir, out_dir: str | None = None, indexed_at: datetime | None = None) -> DataFrame:
     """Run one sync and return its reconciliation counts per index."""
     return run_sync(spark, data_dir, out_dir or run_dir(spark, "index"), indexed_at).counts()
+
+
+# Reference SQL (DuckDB) for the collection scan.
+TABLE_SCAN_SQL = """
+SELECT doc_key, collection, body FROM sync_documents WHERE collection = 'video_analytics'
+"""
