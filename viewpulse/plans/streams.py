@@ -109,8 +109,8 @@ def feed_stats_collections(spark: SparkSession, data_dir: str, out_dir: str | No
         iso_seconds(F.col("window_end")).alias("timestamp"),
     )
     checked_channels = q.validate_channel_stats(channel_rows)
-    checked_videos.where("valid").drop("valid", "errors").write.mode("append").parquet(f"{base}/video_stats")
+    checked_videos.where("valid").drop("valid", "errors").write.mode("append").parquet(f"{base}/video_stats.parquet")
     checked_videos.where("not valid").write.mode("append").parquet(f"{base}/video_stats_rejects")
-    checked_channels.where("valid").drop("valid", "errors").write.mode("append").parquet(f"{base}/channel_stats")
+    checked_channels.where("valid").drop("valid", "errors").write.mode("append").parquet(f"{base}/channel_stats.parquet")
     checked_channels.where("not valid").write.mode("append").parquet(f"{base}/channel_stats_rejects")
     return checked_videos.drop("errors")
