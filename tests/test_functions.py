@@ -90,6 +90,8 @@ def test_integer_text(spark):
 def test_strict_json(spark):
     # Made-up message bodies, some deliberately broken.
     values = [b'{"a": 1}', b'{"a": 1} x', b"{'a': 1}", b"{oops", b"\xff\xfe", b"[1, 2]", b'  {"a": 1}  ', b'{"a":1}{"b":2}', b"1] , [2"]
+    # Texts holding the escape \u0001 take the exact fallback check.
+    values += [b'{"a": "\\u0001"}', b'{"a": "\\u0001"} x', b'1, "\\u0001"', b'1], ["\\u0001"']
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     got = [r[0] for r in df.select(decode_reason(F.col("value"))).collect()]
-    assert got == [None, "json", "json", "json", "utf8", None, None, "json", "json"]
+    assert got == [None, "json", "json", "json", "utf8", None, None, "json", "json", None, "json", "json", "json"]

@@ -11,20 +11,40 @@ def message_text(value: Column | str) -> Column:
     return F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
 
 
+# A JSON string holding U+0001, appended as a second array element after the text.
+SENTINEL_JSON = '"\\u0001"'
+SENTINEL_VALUE = "\u0001"
+
+
+def _two_wrap_check(text: Column) -> Column:
+    """Exact for any text: trailing text breaks the array or the object embedding."""
+    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return as_element.isNotNull() & as_member.isNotNull()
+
+
 def is_strict_json(text: Column) -> Column:
     """True when the whole text is exactly one strict JSON value.
 
-    Spark's JSON parser stops after the first complete value, so trailing text
-    such as ``{"a": 1} x`` would pass a plain parse.  Embedding the text once as
-    an array element and once as an object member makes any trailing text a
-    syntax error in at least one of the two documents: after the value, the
-    array accepts only ``,`` or ``]`` and the object only ``,`` or ``}``, and a
-    continuation acceptable to both does not exist.  Single quotes, NaN and
+    Spark's JSON parser stops after the first complete value, so trailing text such
+    as ``{"a": 1} x`` would pass a plain parse.  The text is parsed once as
+    ``[text, "\u0001"]``: it is one value exactly when that array has two elements
+    and the second is the appended string, because U+0001 can only be written as the
+    escape ``\u0001`` and the text holds none, so the comma before it is the
+    appended one.  Texts that do hold that escape get the exact two-parse check
+    (after the value, an array accepts only ``,`` or ``]`` and an object member only
+    ``,`` or ``}``; no continuation satisfies both).  Single quotes, NaN and
     duplicate keys are rejected by the parser itself.
     """
-    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.coalesce(as_element.isNotNull() & as_member.isNotNull(), F.lit(False))
+    probe = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + SENTINEL_JSON + "]")))
+    sentinel_ok = (
+        probe.isNotNull()
+        & (F.try_variant_get(probe, "$[1]", "string") == F.lit(SENTINEL_VALUE))
+        & F.try_variant_get(probe, "$[2]", "variant").isNull()
+    )
+    return F.coalesce(
+        F.when(text.contains("\\u0001"), _two_wrap_check(text)).otherwise(sentinel_ok), F.lit(False)
+    )
 
 
 def decode_reason(value: Column) -> Column:
