@@ -97,7 +97,7 @@ def feed_stats_collections(spark: SparkSession, data_dir: str, out_dir: str | No
     from viewpulse.operators import quality as q
 
     base = out_dir or run_dir(spark, "stats_collections")
-    flat = common.flat(spark, data_dir)
+    flat = common.flat(spark, data_dir).persist()
     video_rows = flat.select(
         "video_id", "title", "channel_id", "channel_title", "publish_date", "view_count", "like_count",
         iso_seconds(F.col("event_timestamp")).alias("timestamp"),
@@ -113,4 +113,5 @@ def feed_stats_collections(spark: SparkSession, data_dir: str, out_dir: str | No
     checked_videos.where("not valid").write.mode("append").parquet(f"{base}/video_stats_rejects")
     checked_channels.where("valid").drop("valid", "errors").write.mode("append").parquet(f"{base}/channel_stats.parquet")
     checked_channels.where("not valid").write.mode("append").parquet(f"{base}/channel_stats_rejects")
+    flat.unpersist()
     return checked_videos.drop("errors")

@@ -10,8 +10,6 @@ resolved rows into a new folder when the number of batches grows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,14 +40,16 @@ def replace_table(df: DataFrame, path: str) -> None:
     )
 
 
-def _has_data(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    local = path[5:] if path.startswith("file:") else path
-    if not os.path.isdir(local):
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether any Parquet file exists under ``path``, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
         return False
-    for _root, _dirs, files in os.walk(local):
-        if any(f.endswith(".parquet") for f in files):
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
             return True
     return False
 
@@ -59,7 +59,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) ->
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     full = T.StructType([f for f in schema.fields if f.name != BATCH_COL] + [T.StructField(BATCH_COL, T.LongType())])
-    if not _has_data(path):
+    if not _has_data(spark, path):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", path).parquet(path)
     return df.select(*[f.name for f in full.fields])
