@@ -195,3 +195,25 @@ def top_videos(flat: DataFrame, k: int = TOP_K, max_chars: int = KEYWORD_MAX_CHA
     )
     grouped = keyed.groupBy("title").agg(F.max("view_count").alias("max_views"))
     return rank_top(grouped, [F.col("max_views").desc(), F.col("title").asc()], k).select("rank", "title", "max_views")
+
+
+def trending_videos(video_rows: DataFrame, as_of: datetime, hours: float = LOOKBACK_HOURS, k: int = TOP_K) -> DataFrame:
+    """Top ``k`` videos by summed hourly view growth over windows inside ``[as_of - hours, as_of]``.
+
+    Groups of one video (renames, several channels) are summed per video_id; the title
+    and channel title shown are those of the video's newest window.  Ties by video_id.
+    """
+    lo, hi = _window_bounds(as_of, hours)
+    inside = video_rows.where((F.col("window_start") >= lo) & (F.col("window_end") <= hi) & F.col("video_id").isNotNull())
+    per_video = inside.groupBy("video_id").agg(
+        F.sum("views_growth").alias("views_growth"),
+        F.sum("likes_growth").alias("likes_growth"),
+        F.sum("comments_growth").alias("comments_growth"),
+        F.count(F.lit(1)).alias("windows"),
+        F.max_by(F.struct("title", "channel_title"), F.struct("window_start", "title", "channel_title")).alias("_names"),
+    )
+    order = [F.col("views_growth").desc_nulls_last(), F.col("video_id").asc()]
+    return rank_top(per_video, order, k).select(
+        "rank", "video_id", F.col("_names.title").alias("title"), F.col("_names.channel_title").alias("channel_title"),
+        "views_growth", "likes_growth", "comments_growth", "windows",
+    )

@@ -171,6 +171,13 @@ def top_videos(spark, data_dir, k: int = TOP_K) -> DataFrame:
     return r.top_videos(common.flat(spark, data_dir), k)
 
 
+def trending_videos(spark, data_dir, as_of: datetime = DEFAULT_AS_OF, hours: float = LOOKBACK_HOURS, k: int = TOP_K) -> DataFrame:
+    """Videos with the most view growth over the last ``hours`` of hourly windows."""
+    from viewpulse.operators.metrics import video_hourly
+
+    return r.trending_videos(video_hourly(common.flat(spark, data_dir)), as_of, hours, k)
+
+
 def dashboard_report(
     spark, data_dir, as_of: datetime = DEFAULT_AS_OF, hours: float = LOOKBACK_HOURS, title: str | None = None,
     out_dir: str | None = None,

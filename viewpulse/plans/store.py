@@ -105,3 +105,10 @@ def resume_ingest(
     src = stream_messages(spark, messages_path, max_files_per_trigger=max_files_per_trigger)
     run_ingest(spark, src, layout)
     return store.read_history(spark, layout.history)
+
+
+def video_history_growth(spark: SparkSession, data_dir: str, bucket: str = "1 hour") -> DataFrame:
+    """Change of each video's counters since its previous raw-topic snapshot."""
+    from viewpulse.operators.series import snapshot_growth
+
+    return snapshot_growth(state.video_history_rows(_decoded_raw(spark, data_dir, dedupe=True)), bucket)

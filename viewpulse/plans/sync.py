@@ -90,7 +90,7 @@ def missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed, _ = _candidates(_documents(spark, data_dir))
     index = common.table(spark, data_dir, "index_documents")
     both = keyed[0].select("doc_key", "index_name", "doc_id").unionByName(keyed[1].select("doc_key", "index_name", "doc_id"))
-    return s.missing_documents(both, index)
+    return s.missing_documents(both, index).select("doc_key", "index_name", "doc_id")
 
 
 class SyncRun:
