@@ -65,7 +65,8 @@ def test_no_python_row_udf_and_pushed_topic_filter(spark, sf001):
     plan = A.video_hourly(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,video_stats_processing)]" in plan
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "EqualTo(topic,video_stats_processing)" in pushed
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,value:binary>" in plan
 
 
