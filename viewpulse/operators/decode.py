@@ -37,12 +37,15 @@ def decode_tolerant(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
-    """Messages that are not valid UTF-8 or not strict JSON, with raw bytes and reason."""
-    if dedupe:
-        messages = distinct_messages(messages)
-    return messages.select(
+    """Messages that are not valid UTF-8 or not strict JSON, with raw bytes and reason.
+
+    Copies of a message are identical, so rejects are picked before copies are removed:
+    only the (rare) rejected messages reach the shuffle.
+    """
+    bad = messages.select(
         "topic", "partition", "offset", "timestamp", "value", decode_reason(F.col("value")).alias("reason")
     ).where(F.col("reason").isNotNull())
+    return distinct_messages(bad) if dedupe else bad
 
 
 def decodable_objects(messages: DataFrame) -> DataFrame:

@@ -125,9 +125,12 @@ def backfill_analytics(
     base = out_dir or run_dir(spark, "backfill")
     msgs = of_topic(common.messages(spark, data_dir), PROCESSING_TOPIC)
     dec.rejected_messages(msgs).write.mode("overwrite").parquet(f"{base}/rejects")
-    flat = dec.flat_snapshots(msgs)
-    for name, built in (("video_analytics", video_docs(flat, as_of)), ("channel_analytics", channel_docs(flat, as_of))):
-        replace_table(built, f"{base}/{name}")
+    flat = dec.flat_snapshots(msgs).persist()
+    try:
+        for name, built in (("video_analytics", video_docs(flat, as_of)), ("channel_analytics", channel_docs(flat, as_of))):
+            replace_table(built, f"{base}/{name}")
+    finally:
+        flat.unpersist()
     return sink.read_video_analytics(spark, f"{base}/video_analytics")
 
 

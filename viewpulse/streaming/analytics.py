@@ -124,7 +124,7 @@ def start_rejects(
     messages: DataFrame, layout: AnalyticsLayout, *, job: str = "rejects", trigger: dict | None = None
 ) -> StreamingQuery:
     """Start the quarantine: undecodable processing-topic messages into the rejects table."""
-    bad = rejected_messages(distinct_messages(of_topic(messages, PROCESSING_TOPIC)), dedupe=False)
+    bad = rejected_messages(of_topic(messages, PROCESSING_TOPIC), dedupe=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, layout.rejects, batch_id)
