@@ -37,6 +37,35 @@ def allow_wide_expressions(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Settings for large clusters (hundreds of executors, tens of terabytes of messages).
+# Shuffle partitions start high and adaptive execution coalesces them to ~256 MB;
+# skewed joins are split; streaming state lives in RocksDB so that large key spaces
+# spill to local disk instead of the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.ui.enabled": "false",
+}
+
+
+def cluster_builder(builder: SparkSession.Builder | None = None) -> SparkSession.Builder:
+    """A session builder carrying :data:`CLUSTER_SETTINGS` (set ``spark.checkpoint.dir`` too)."""
+    builder = builder or SparkSession.builder
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def local_session(
     app: str = "viewpulse", cores: int | str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
 ) -> SparkSession:
