@@ -185,16 +185,18 @@ def naive_iso(ts: Column) -> Column:
 
 
 def snapshot_json(snapshots: DataFrame) -> Column:
-    """UTF-8 JSON text of one snapshot object with its 21 fields."""
-    fields = [naive_iso(F.col("timestamp")).alias("timestamp") if n == "timestamp" else F.col(n) for n in SNAPSHOT_NAMES]
-    return F.to_json(F.struct(*fields))
+    """UTF-8 JSON text of one snapshot object with its 21 fields (names given explicitly)."""
+    pairs = []
+    for n in SNAPSHOT_NAMES:
+        pairs += [F.lit(n), naive_iso(F.col("timestamp")) if n == "timestamp" else F.col(n)]
+    return F.to_json(F.named_struct(*pairs))
 
 
 def publish_snapshots(snapshots: DataFrame, topics: tuple[str, ...] = (RAW_TOPIC, PROCESSING_TOPIC)) -> DataFrame:
     """One message per (snapshot, topic): topic, video_id, timestamp and JSON value."""
-    return snapshots.select(
-        F.explode(F.array(*[F.lit(t) for t in topics])).alias("topic"), "video_id", "timestamp",
-        snapshot_json(snapshots).alias("value"),
+    encoded = snapshots.select("video_id", "timestamp", snapshot_json(snapshots).alias("value"))
+    return encoded.select(
+        F.explode(F.array(*[F.lit(t) for t in topics])).alias("topic"), "video_id", "timestamp", "value"
     )
 
 
