@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.functions.timestamps import iso_seconds
 
 
 def target_ids(prepared: DataFrame) -> DataFrame:
@@ -50,8 +49,3 @@ def index_rows(winners: DataFrame, fields: list[str], indexed_at) -> DataFrame:
         F.to_json(F.struct(*[F.col(f) for f in fields])).alias("body"),
         F.lit(indexed_at).cast("timestamp").alias("indexed_at"),
     )
-
-
-def text_of(ts) -> F.Column:
-    """A timestamp as document time text."""
-    return iso_seconds(ts)

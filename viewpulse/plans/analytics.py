@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.config import DEFAULT_AS_OF, DEFAULT_EXCLUDED_TOPICS, PROCESSING_TOPIC, WATERMARK_DELAY, WINDOW
+from viewpulse.config import DEFAULT_AS_OF, DEFAULT_EXCLUDED_TOPICS, PROCESSING_TOPIC, WINDOW
 from viewpulse.operators import decode as dec
 from viewpulse.operators import documents as docs
 from viewpulse.operators import metrics as m
@@ -15,7 +15,7 @@ from viewpulse.plans import common
 from viewpulse.session import run_dir
 from viewpulse.sinks import analytics as sink
 from viewpulse.sinks.batches import replace_table
-from viewpulse.sources.messages import MESSAGE_KEY, distinct_messages, excluding_topics, of_topic
+from viewpulse.sources.messages import excluding_topics, of_topic
 
 
 def decode_snapshots(spark: SparkSession, data_dir: str, topic: str = PROCESSING_TOPIC) -> DataFrame:
