@@ -53,7 +53,14 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v)) for v in row)
+    def one(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, round(float(v), 6), "")
+        return (2, 0.0, str(v))
+
+    return tuple(one(v) for v in row)
 
 
 def same_multiset(a: list[tuple], b: list[tuple], rel: float = 1e-9) -> tuple[bool, str]:

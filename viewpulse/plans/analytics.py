@@ -321,3 +321,17 @@ WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM snapshot_mes
 t AS (SELECT topic, "partition", "offset", try(decode(value)) AS s FROM m)
 SELECT topic, "partition", "offset", CASE WHEN s IS NOT NULL AND json_valid(s) THEN s END AS value FROM t
 """
+
+DOCUMENT_KEYS_SQL = f"""
+SELECT 'video' AS entity, video_id AS entity_id, window_start,
+       strftime(window_start, '%Y-%m-%dT%H:%M:%SZ') AS window_start_text,
+       strftime(window_end, '%Y-%m-%dT%H:%M:%SZ') AS window_end_text,
+       '2026-03-31T00:00:00Z' AS "timestamp",
+       video_id || '_' || strftime(window_start, '%Y-%m-%dT%H:%M:%SZ') AS doc_id
+FROM ({VIDEO_HOURLY_SQL}) v
+UNION ALL
+SELECT 'channel', channel_id, window_start,
+       strftime(window_start, '%Y-%m-%dT%H:%M:%SZ'), strftime(window_end, '%Y-%m-%dT%H:%M:%SZ'),
+       '2026-03-31T00:00:00Z', channel_id || '_' || strftime(window_start, '%Y-%m-%dT%H:%M:%SZ')
+FROM ({CHANNEL_HOURLY_SQL}) c
+"""

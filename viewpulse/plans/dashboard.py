@@ -346,3 +346,45 @@ QUALIFY rank <= 10
 
 ENGAGEMENT_HISTOGRAM_SQL = ENGAGEMENT_HISTOGRAM_SQL.format(flat=FLAT_SNAPSHOTS_SQL)
 TOP_VIDEOS_SQL = TOP_VIDEOS_SQL.format(flat=FLAT_SNAPSHOTS_SQL)
+
+# The dashboard's default selection: the title listed first, and the channel id of its
+# earliest look-back row (ties by channel id).
+CHANNEL_BY_TITLE_SQL = f"""
+WITH l AS ({CHANNEL_STATS_LOOKBACK_SQL}), t AS (SELECT channel_title FROM ({CHANNEL_TITLES_SQL}) x WHERE position = 1)
+SELECT channel_id FROM l WHERE channel_title IN (SELECT channel_title FROM t)
+ORDER BY ts, channel_id LIMIT 1
+"""
+
+VIDEO_STATS_LOOKBACK_SQL = f"""
+SELECT * FROM (SELECT *, {_STORED_TS_SQL.format(c='"timestamp"')} AS ts FROM ({_VALID_VIDEO_STATS_SQL}) v) x
+WHERE ts BETWEEN TIMESTAMP '2026-03-30 00:00:00' AND TIMESTAMP '2026-03-31 00:00:00'
+  AND channel_id IN ({CHANNEL_BY_TITLE_SQL})
+"""
+
+VIDEO_METRIC_SERIES_SQL = f"""
+SELECT ts, video_id, title, view_count, like_count FROM ({VIDEO_STATS_LOOKBACK_SQL}) l
+"""
+
+VIDEO_DETAILS_SQL = f"""
+SELECT title, view_count, like_count, "timestamp" FROM ({VIDEO_STATS_LOOKBACK_SQL}) l
+"""
+
+KPI_LABELS_SQL = f"""
+SELECT 'kpi' AS kind, CAST(NULL AS INTEGER) AS rank,
+       format('{{:.2f}}', avg_engagement * 100) || '%' AS engagement_label,
+       format('{{:,}}', avg_likes) AS likes_label
+FROM ({OVERVIEW_KPIS_SQL}) k
+UNION ALL
+SELECT 'top', rank, CASE WHEN avg_engagement IS NOT NULL THEN format('{{:.2f}}', avg_engagement * 100) || '%' END, NULL
+FROM ({TOP_CHANNELS_SQL}) t
+"""
+
+APPROX_OVERVIEW_KPIS_SQL = f"""
+SELECT count(DISTINCT channel_id) AS total_channels,
+       CAST(coalesce(sum(video_count), 0) AS BIGINT) AS total_videos,
+       coalesce(avg(avg_engagement), 0.0) AS avg_engagement,
+       CAST(coalesce(trunc(avg(avg_likes)), 0) AS BIGINT) AS avg_likes
+FROM (SELECT *, {_STORED_TS_SQL.format(c='"timestamp"')} AS ts FROM ({_VALID_CHANNEL_STATS_SQL}) v) x
+WHERE ts <= TIMESTAMP '2026-03-31 00:00:00'
+HAVING count(*) > 0
+"""

@@ -112,3 +112,32 @@ def video_history_growth(spark: SparkSession, data_dir: str, bucket: str = "1 ho
     from viewpulse.operators.series import snapshot_growth
 
     return snapshot_growth(state.video_history_rows(_decoded_raw(spark, data_dir, dedupe=True)), bucket)
+
+
+# Reference SQL (DuckDB) for the flat store outputs.
+SNAPSHOT_SOURCE_SQL = """
+SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value
+FROM snapshot_messages WHERE topic = 'video_stats_processing'
+"""
+
+CHANNELS_UPSERT_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM snapshot_messages WHERE topic = 'video_stats_raw'
+), t AS (
+  SELECT "partition", "offset", "timestamp" AS broker_timestamp, try(decode(value)) AS s FROM m
+), c AS (
+  SELECT "partition", "offset", broker_timestamp,
+    s->>'$.channel_info.id' AS channel_id, s->>'$.channel_info.title' AS title,
+    CASE WHEN json_type(s, '$.channel_info.subscriber_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s->>'$.channel_info.subscriber_count' AS BIGINT) END AS subscriber_count,
+    CASE WHEN json_type(s, '$.channel_info.video_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s->>'$.channel_info.video_count' AS BIGINT) END AS video_count,
+    CASE WHEN json_type(s, '$.channel_info.view_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s->>'$.channel_info.view_count' AS BIGINT) END AS view_count,
+    CASE WHEN json_type(s, '$.timestamp') = 'VARCHAR'
+          AND regexp_full_match(s->>'$.timestamp', '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+         THEN TRY_CAST(rtrim(s->>'$.timestamp', 'Z') AS TIMESTAMP) END AS last_updated
+  FROM t WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' AND json_type(s, '$.channel_info') = 'OBJECT'
+)
+SELECT channel_id, title, subscriber_count, video_count, view_count, last_updated FROM c
+WHERE channel_id IS NOT NULL AND title IS NOT NULL AND subscriber_count IS NOT NULL AND video_count IS NOT NULL
+  AND view_count IS NOT NULL AND last_updated IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY broker_timestamp DESC, "partition" DESC, "offset" DESC) = 1
+"""

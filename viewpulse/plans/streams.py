@@ -115,3 +115,20 @@ def feed_stats_collections(spark: SparkSession, data_dir: str, out_dir: str | No
     checked_channels.where("not valid").write.mode("append").parquet(f"{base}/channel_stats_rejects")
     flat.unpersist()
     return checked_videos.drop("errors")
+
+
+# Reference SQL (DuckDB): the video_stats rows fed from the flat snapshots, with validity.
+def _feed_sql() -> str:
+    from viewpulse.plans.analytics import FLAT_SNAPSHOTS_SQL
+
+    return f"""
+SELECT video_id, title, channel_id, channel_title, publish_date, view_count, like_count,
+       strftime(event_timestamp, '%Y-%m-%dT%H:%M:%SZ') AS "timestamp",
+       video_id IS NOT NULL AND title IS NOT NULL AND channel_id IS NOT NULL AND channel_title IS NOT NULL
+         AND publish_date IS NOT NULL AND event_timestamp IS NOT NULL
+         AND coalesce(view_count >= 0, true) AND coalesce(like_count >= 0, true) AS valid
+FROM ({FLAT_SNAPSHOTS_SQL}) f
+"""
+
+
+FEED_STATS_COLLECTIONS_SQL = _feed_sql()
