@@ -161,3 +161,104 @@ def sync_counts(spark, data_dir, out_dir: str | None = None, indexed_at: datetim
 TABLE_SCAN_SQL = """
 SELECT doc_key, collection, body FROM sync_documents WHERE collection = 'video_analytics'
 """
+
+
+# Reference SQL (DuckDB) for document preparation and sync, generated from the field lists.
+_TIME_NORMALIZE_SQL = r"""CASE WHEN regexp_full_match({t}, '(\d{{4}}-\d{{1,2}}-\d{{1,2}}T\d{{1,2}}:\d{{1,2}}:\d{{1,2}})(\.\d{{1,6}})?Z?')
+  AND try_strptime(regexp_extract({t}, '^(\d{{4}}-\d{{1,2}}-\d{{1,2}}T\d{{1,2}}:\d{{1,2}}:\d{{1,2}})', 1), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+  THEN strftime(try_strptime(regexp_extract({t}, '^(\d{{4}}-\d{{1,2}}-\d{{1,2}}T\d{{1,2}}:\d{{1,2}}:\d{{1,2}})', 1), '%Y-%m-%dT%H:%M:%S'), '%Y-%m-%dT%H:%M:%SZ')
+  ELSE {t} END"""
+
+
+def _coerced_sql(name: str, typ: str) -> str:
+    path = f"'$.\"{name}\"'"
+    kind = f"json_type(body, {path})"
+    text = f"(body->>{path})"
+    number = f"{kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    if typ == "string":
+        value = _TIME_NORMALIZE_SQL.format(t=text) if name in ("timestamp", "window_start", "window_end", "publish_date") else text
+        return f"CASE WHEN {kind} = 'VARCHAR' THEN {value} WHEN {number} THEN {text} END"
+    if typ == "double":
+        return (
+            f"CASE WHEN {number} THEN TRY_CAST({text} AS DOUBLE) "
+            rf"WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*') "
+            f"THEN TRY_CAST(trim({text}) AS DOUBLE) END"
+        )
+    return (
+        f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS BIGINT) "
+        f"WHEN {kind} = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST({text} AS DOUBLE)) AS BIGINT) "
+        rf"WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '[+-]?\d+') THEN TRY_CAST({text} AS BIGINT) END"
+    )
+
+
+def _prepare_sql(collection: str, fields) -> str:
+    names = [n for n, _ in fields]
+    typed = ",\n    ".join(f"CASE WHEN json_valid(body) THEN {_coerced_sql(n, t)} END AS {n}" for n, t in fields)
+    reason = "coalesce(" + ", ".join(f"CASE WHEN {n} IS NULL THEN '{n}' END" for n in names) + ")"
+    has_video = "coalesce(json_valid(body) AND json_type(body, '$.\"video_id\"') NOT IN ('NULL'), false)"
+    return f"""
+WITH typed AS (
+  SELECT doc_key, {has_video} AS has_video_id,
+    {typed}
+  FROM sync_documents WHERE collection = '{collection}'
+), checked AS (SELECT *, {reason} AS reason FROM typed)
+SELECT doc_key, has_video_id, reason IS NULL AS valid, reason,
+  {", ".join(f"CASE WHEN reason IS NULL THEN {n} END AS {n}" for n in names)}
+FROM checked
+"""
+
+
+_PREPARED_VIDEO_SQL = _prepare_sql("video_analytics", VIDEO_DOC_FIELDS)
+_PREPARED_CHANNEL_SQL = _prepare_sql("channel_analytics", CHANNEL_DOC_FIELDS)
+
+PREPARE_VIDEO_DOCS_SQL = f"SELECT * EXCLUDE (has_video_id) FROM ({_PREPARED_VIDEO_SQL}) p"
+PREPARE_CHANNEL_DOCS_SQL = f"SELECT * EXCLUDE (has_video_id) FROM ({_PREPARED_CHANNEL_SQL}) p"
+
+_CANDIDATES_SQL = f"""
+SELECT doc_key, 'video_analytics' AS index_name,
+       CASE WHEN has_video_id THEN video_id ELSE channel_id END || '_' || window_start AS doc_id, "timestamp"
+FROM ({_PREPARED_VIDEO_SQL}) v WHERE valid
+UNION ALL
+SELECT doc_key, 'channel_analytics', channel_id || '_' || window_start, "timestamp"
+FROM ({_PREPARED_CHANNEL_SQL}) c WHERE valid
+"""
+
+MISSING_DOCUMENTS_SQL = f"""
+SELECT doc_key, index_name, doc_id FROM ({_CANDIDATES_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM index_documents i WHERE i.index_name = c.index_name AND i.doc_id = c.doc_id)
+"""
+
+SYNC_MISSING_SQL = f"""
+SELECT index_name, doc_id, doc_key FROM (
+  SELECT *, row_number() OVER (PARTITION BY index_name, doc_id ORDER BY "timestamp" DESC NULLS LAST, doc_key) AS rn
+  FROM ({_CANDIDATES_SQL}) c
+  WHERE NOT EXISTS (SELECT 1 FROM index_documents i WHERE i.index_name = c.index_name AND i.doc_id = c.doc_id)
+) r WHERE rn = 1
+"""
+
+SYNC_COUNTS_SQL = f"""
+WITH names AS (SELECT * FROM (VALUES ('video_analytics'), ('channel_analytics')) v(index_name)),
+src AS (
+  SELECT 'video_analytics' AS index_name, count(*) AS source_rows, count(*) FILTER (WHERE NOT valid) AS rejected FROM ({_PREPARED_VIDEO_SQL}) v
+  UNION ALL
+  SELECT 'channel_analytics', count(*), count(*) FILTER (WHERE NOT valid) FROM ({_PREPARED_CHANNEL_SQL}) c
+),
+tgt AS (SELECT index_name, count(*) AS target_before FROM index_documents GROUP BY index_name),
+mis AS (SELECT index_name, count(*) AS missing, count(DISTINCT doc_id) AS inserted FROM ({MISSING_DOCUMENTS_SQL}) m GROUP BY index_name)
+SELECT n.index_name,
+       CAST(coalesce(source_rows, 0) AS BIGINT) AS source_rows, CAST(coalesce(rejected, 0) AS BIGINT) AS rejected,
+       CAST(coalesce(target_before, 0) AS BIGINT) AS target_before, CAST(coalesce(missing, 0) AS BIGINT) AS missing,
+       CAST(coalesce(inserted, 0) AS BIGINT) AS inserted,
+       CAST(coalesce(target_before, 0) + coalesce(inserted, 0) AS BIGINT) AS target_after
+FROM names n LEFT JOIN src USING (index_name) LEFT JOIN tgt USING (index_name) LEFT JOIN mis USING (index_name)
+"""
+
+NORMALIZE_TIMESTAMPS_SQL = f"""
+WITH f AS (SELECT * FROM (VALUES ('timestamp'), ('window_start'), ('window_end'), ('publish_date')) v(field)),
+d AS (
+  SELECT doc_key, field, body->>('$."' || field || '"') AS original
+  FROM sync_documents, f
+  WHERE json_valid(body) AND json_type(body, '$."' || field || '"') = 'VARCHAR'
+)
+SELECT doc_key, field, original, {_TIME_NORMALIZE_SQL.format(t="original")} AS normalized FROM d
+"""
