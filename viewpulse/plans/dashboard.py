@@ -18,6 +18,7 @@ from viewpulse.operators import quality as q
 from viewpulse.operators import reports as r
 from viewpulse.plans import common
 from viewpulse.plans.analytics import FLAT_SNAPSHOTS_SQL
+from viewpulse.plans.analytics import VIDEO_HOURLY_SQL as _VIDEO_HOURLY_SQL
 from viewpulse.session import run_dir
 
 
@@ -388,3 +389,19 @@ FROM (SELECT *, {_STORED_TS_SQL.format(c='"timestamp"')} AS ts FROM ({_VALID_CHA
 WHERE ts <= TIMESTAMP '2026-03-31 00:00:00'
 HAVING count(*) > 0
 """
+
+TRENDING_VIDEOS_SQL = f"""
+WITH h AS ({_VIDEO_HOURLY_SQL})
+SELECT CAST(row_number() OVER (ORDER BY views_growth DESC NULLS LAST, video_id) AS INTEGER) AS rank,
+       video_id, names.title AS title, names.channel_title AS channel_title,
+       views_growth, likes_growth, comments_growth, windows
+FROM (
+  SELECT video_id, CAST(sum(views_growth) AS BIGINT) AS views_growth, CAST(sum(likes_growth) AS BIGINT) AS likes_growth,
+         CAST(sum(comments_growth) AS BIGINT) AS comments_growth, count(*) AS windows,
+         arg_max({{'title': title, 'channel_title': channel_title}}, {{'w': window_start, 't': title, 'c': channel_title}}) AS names
+  FROM h
+  WHERE window_start >= TIMESTAMP '2026-03-30 00:00:00' AND window_end <= TIMESTAMP '2026-03-31 00:00:00' AND video_id IS NOT NULL
+  GROUP BY video_id
+) g
+QUALIFY rank <= 10
+"""

@@ -141,3 +141,30 @@ WHERE channel_id IS NOT NULL AND title IS NOT NULL AND subscriber_count IS NOT N
   AND view_count IS NOT NULL AND last_updated IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY broker_timestamp DESC, "partition" DESC, "offset" DESC) = 1
 """
+
+VIDEO_HISTORY_GROWTH_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM snapshot_messages WHERE topic = 'video_stats_raw'
+), t AS (SELECT try(decode(value)) AS s FROM m),
+h AS (
+  SELECT s->>'$.video_id' AS video_id,
+    CASE WHEN json_type(s, '$.timestamp') = 'VARCHAR'
+          AND regexp_full_match(s->>'$.timestamp', '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+         THEN TRY_CAST(rtrim(s->>'$.timestamp', 'Z') AS TIMESTAMP) END AS "timestamp",
+    CASE WHEN json_type(s, '$.statistics.view_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s->>'$.statistics.view_count' AS BIGINT) END AS view_count,
+    CASE WHEN json_type(s, '$.statistics.like_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s->>'$.statistics.like_count' AS BIGINT) END AS like_count,
+    CASE WHEN json_type(s, '$.statistics.comment_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s->>'$.statistics.comment_count' AS BIGINT) END AS comment_count
+  FROM t WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' AND json_type(s, '$.statistics') = 'OBJECT'
+), p AS (
+  SELECT *, lag(struct_pack("timestamp", view_count, like_count, comment_count)) OVER (
+      PARTITION BY video_id ORDER BY "timestamp", view_count, like_count, comment_count) AS prev
+  FROM h WHERE video_id IS NOT NULL AND "timestamp" IS NOT NULL
+)
+SELECT video_id, "timestamp", prev."timestamp" AS previous_timestamp,
+       view_count - prev.view_count AS views_delta, like_count - prev.like_count AS likes_delta,
+       comment_count - prev.comment_count AS comments_delta,
+       (epoch_us("timestamp") - epoch_us(prev."timestamp")) / 1000000.0 AS elapsed_seconds,
+       CASE WHEN epoch_us("timestamp") > epoch_us(prev."timestamp")
+            THEN (view_count - prev.view_count) / ((epoch_us("timestamp") - epoch_us(prev."timestamp")) / 1000000.0 / 3600.0) END AS views_per_hour
+FROM p
+"""
