@@ -28,20 +28,18 @@ def is_strict_json(text: Column) -> Column:
 
     Spark's JSON parser stops after the first complete value, so trailing text such
     as ``{"a": 1} x`` would pass a plain parse.  The text is parsed once as
-    ``[text, "\u0001"]``: it is one value exactly when that array has two elements
-    and the second is the appended string, because U+0001 can only be written as the
-    escape ``\u0001`` and the text holds none, so the comma before it is the
-    appended one.  Texts that do hold that escape get the exact two-parse check
+    ``[text, "\u0001"]``: it is one value exactly when element 1 of that array is
+    the appended string.  U+0001 can only be written as the escape ``\u0001`` and
+    the text holds none, so that element is the appended one; the comma before it is
+    then the appended comma, and the ``]`` after it closes the array.  (The parsed
+    array is looked up once: Spark does not share subexpressions across conditional
+    branches.)  Texts that do hold that escape get the exact two-parse check
     (after the value, an array accepts only ``,`` or ``]`` and an object member only
     ``,`` or ``}``; no continuation satisfies both).  Single quotes, NaN and
     duplicate keys are rejected by the parser itself.
     """
     probe = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + SENTINEL_JSON + "]")))
-    sentinel_ok = (
-        probe.isNotNull()
-        & (F.try_variant_get(probe, "$[1]", "string") == F.lit(SENTINEL_VALUE))
-        & F.try_variant_get(probe, "$[2]", "variant").isNull()
-    )
+    sentinel_ok = F.try_variant_get(probe, "$[1]", "string") == F.lit(SENTINEL_VALUE)
     return F.coalesce(
         F.when(text.contains("\\u0001"), _two_wrap_check(text)).otherwise(sentinel_ok), F.lit(False)
     )
