@@ -103,6 +103,8 @@ class SyncRun:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, batch_id: int, indexed_at: datetime):
         self.spark, self.data_dir, self.out_dir, self.batch_id = spark, data_dir, out_dir, batch_id
         keyed, self._source_counts = _candidates(_documents(spark, data_dir))
+        self._keyed = [k.persist() for k in keyed]
+        keyed = self._keyed
         before = _index_before(spark, data_dir, out_dir, batch_id)
         self.before = before
         self.missing = [s.missing_documents(k, before) for k in keyed]
@@ -116,6 +118,15 @@ class SyncRun:
     def insert(self) -> None:
         write_batch(self.winners[0].unionByName(self.winners[1]), self.out_dir, self.batch_id)
 
+    def release(self) -> None:
+        """Drop the cached candidates (results stay recomputable from the inputs)."""
+        for k in self._keyed:
+            k.unpersist()
+
+    @property
+    def counts_path(self) -> str:
+        return f"{self.out_dir}_counts/batch_id={self.batch_id}"
+
     def inserted(self) -> DataFrame:
         rows = _inserted(self.spark, self.out_dir).where(F.col("batch_id") == self.batch_id)
         return rows.select("index_name", "doc_id", "doc_key")
@@ -142,8 +153,11 @@ def run_sync(spark, data_dir, out_dir: str, indexed_at: datetime | None = None)
     last = _inserted(spark, out_dir).agg(F.max("batch_id")).first()[0]
     stamp = indexed_at or datetime.now(timezone.utc).replace(microsecond=0)
     run = SyncRun(spark, data_dir, out_dir, (last + 1) if last is not None else 0, stamp)
-    run.insert()
-    run.counts().write.mode("overwrite").parquet(f"{out_dir}_counts/batch_id={run.batch_id}")
+    try:
+        run.insert()
+        run.counts().write.mode("overwrite").parquet(run.counts_path)
+    finally:
+        run.release()
     return run
 
 
@@ -153,8 +167,9 @@ def sync_missing(spark, data_dir, out_dir: str | None = None, indexed_at: dateti
 
 
 def sync_counts(spark, data_dir, out_dir: str | None = None, indexed_at: datetime | None = None) -> DataFrame:
-    """Run one sync and return its reconciliation counts per index."""
-    return run_sync(spark, data_dir, out_dir or run_dir(spark, "index"), indexed_at).counts()
+    """Run one sync and return its reconciliation counts per index (as recorded by the run)."""
+    run = run_sync(spark, data_dir, out_dir or run_dir(spark, "index"), indexed_at)
+    return spark.read.parquet(run.counts_path)
 
 
 # Reference SQL (DuckDB) for the collection scan.
