@@ -155,3 +155,13 @@ def test_drilldown_follows_first_title(spark, stored_dir):
 def test_empty_lookback_gives_no_kpi_row(spark, stored_dir):
     assert D.overview_kpis(spark, stored_dir, as_of=datetime(2030, 1, 1, tzinfo=timezone.utc)).count() == 0
     assert D.kpi_labels(spark, stored_dir, as_of=datetime(2030, 1, 1, tzinfo=timezone.utc)).count() == 0
+
+
+def test_compacted_tables_read_the_same(spark, golden_dir, tmp_path):
+    from viewpulse.sinks import analytics as sink
+
+    path = str(tmp_path / "va")
+    A.video_analytics_sink(spark, golden_dir, table_dir=path)
+    A.video_analytics_sink(spark, golden_dir, table_dir=path)
+    compacted = sink.compact_analytics(spark, path, str(tmp_path / "va2"))
+    assert sorted(sink.read_video_analytics(spark, path).collect()) == sorted(sink.read_video_analytics(spark, compacted).collect())

@@ -53,3 +53,17 @@ def read_channel_analytics(spark: SparkSession, path: str) -> DataFrame:
 def with_write_time(docs: DataFrame, write_time) -> DataFrame:
     """Stamp documents with the write time of their batch."""
     return docs.withColumn("timestamp", F.date_format(F.lit(write_time).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+
+
+def compact_analytics(spark: SparkSession, path: str, new_path: str, *, video: bool = True) -> str:
+    """Rewrite an analytics table's current documents as the single batch of ``new_path``.
+
+    The winning version of every group is kept with its ``latest_event``, so later
+    upserts into the new folder resolve exactly as they would have in the old one.
+    The old folder is left in place for the caller to retire.
+    """
+    ddl, tiebreak = (VIDEO_TABLE_DDL, VIDEO_TIEBREAK) if video else (CHANNEL_TABLE_DDL, CHANNEL_TIEBREAK)
+    rows = read_batches(spark, path, ddl)
+    newest = latest_per_key(rows, ["doc_id", *tiebreak], [BATCH_COL]).drop(BATCH_COL)
+    write_batch(pick_winners(newest, tiebreak), new_path, 0)
+    return new_path

@@ -70,8 +70,3 @@ def latest_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFra
     payload = [c for c in rows.columns if c not in key]
     won = rows.groupBy(*key).agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_w"))
     return won.select(*key, "_w.*")
-
-
-def compact(spark: SparkSession, resolved: DataFrame, new_path: str) -> None:
-    """Write already-resolved rows as batch 0 of a new table folder."""
-    write_batch(resolved, new_path, 0)

@@ -58,3 +58,11 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """Stored undecodable messages."""
     return read_batches(spark, path, REJECTS_DDL).drop("batch_id")
+
+
+def compact_keyed(spark: SparkSession, path: str, new_path: str, *, table: str) -> str:
+    """Rewrite the current rows of the ``videos`` or ``channels`` table into ``new_path``."""
+    ddl, key = (VIDEOS_DDL, "video_id") if table == "videos" else (CHANNELS_DDL, "channel_id")
+    rows = read_batches(spark, path, ddl).drop("batch_id")
+    write_batch(state.last_arrival(rows, key), new_path, 0)
+    return new_path
