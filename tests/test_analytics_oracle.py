@@ -1,4 +1,4 @@
-"""The analytics queries equal their reference SQL on the sample tables."""
+"""The analytics queries equal their DuckDB SQL statements on the sample tables."""
 
 import os
 
@@ -24,12 +24,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, query, sql):
+def test_matches_sql(spark, sf001, name, query, sql):
     assert_matches(query(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, name, query, sql):
+def test_matches_sql_on_odd_rows(spark, name, query, sql):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows tables")

@@ -27,7 +27,7 @@ TOP_K = 10
 DISCOVERY_K = 50
 KEYWORD_MAX_CHARS = 256
 
-# Reference instant for the bundled sample tables: the end of their collection month.
+# Default as-of instant for the bundled sample tables: the end of their collection month.
 DEFAULT_AS_OF = datetime(2026, 3, 31, 0, 0, 0, tzinfo=timezone.utc)
 
 # Watch URL prefix for built snapshots.

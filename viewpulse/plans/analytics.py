@@ -148,7 +148,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, delay_seconds: int = 3600)
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# DuckDB SQL (tables registered as views under their names) stating what the
 # analytics queries return.  Flat snapshots: one row per distinct processing-topic message
 # that is valid UTF-8 holding a strict JSON object; counters only from JSON integers.
 FLAT_SNAPSHOTS_SQL = r"""

@@ -227,7 +227,7 @@ def index_dashboard(
     return spark.read.parquet(f"{base}/top_videos")
 
 
-# Reference SQL (DuckDB) for the report queries, with as_of 2026-03-31T00:00:00Z and 24 hours.
+# DuckDB SQL for the report queries, with as_of 2026-03-31T00:00:00Z and 24 hours.
 # Stored time text parses as ISO-8601 with optional fraction and optional Z or offset.
 _STORED_TS_SQL = r"""(CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})?')
   THEN TRY_CAST(regexp_extract({c}, '^(\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?)', 1) AS TIMESTAMP)

@@ -114,7 +114,7 @@ def video_history_growth(spark: SparkSession, data_dir: str, bucket: str = "1 ho
     return snapshot_growth(state.video_history_rows(_decoded_raw(spark, data_dir, dedupe=True)), bucket)
 
 
-# Reference SQL (DuckDB) for the flat store outputs.
+# DuckDB SQL for the flat store outputs.
 SNAPSHOT_SOURCE_SQL = """
 SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value
 FROM snapshot_messages WHERE topic = 'video_stats_processing'

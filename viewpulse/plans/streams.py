@@ -117,7 +117,7 @@ def feed_stats_collections(spark: SparkSession, data_dir: str, out_dir: str | No
     return checked_videos.drop("errors")
 
 
-# Reference SQL (DuckDB): the video_stats rows fed from the flat snapshots, with validity.
+# DuckDB SQL: the video_stats rows fed from the flat snapshots, with validity.
 def _feed_sql() -> str:
     from viewpulse.plans.analytics import FLAT_SNAPSHOTS_SQL
 

@@ -172,13 +172,13 @@ def sync_counts(spark, data_dir, out_dir: str | None = None, indexed_at: datetim
     return spark.read.parquet(run.counts_path)
 
 
-# Reference SQL (DuckDB) for the collection scan.
+# DuckDB SQL for the collection scan.
 TABLE_SCAN_SQL = """
 SELECT doc_key, collection, body FROM sync_documents WHERE collection = 'video_analytics'
 """
 
 
-# Reference SQL (DuckDB) for document preparation and sync, generated from the field lists.
+# DuckDB SQL for document preparation and sync, generated from the field lists.
 _TIME_NORMALIZE_SQL = r"""CASE WHEN regexp_full_match({t}, '(\d{{4}}-\d{{1,2}}-\d{{1,2}}T\d{{1,2}}:\d{{1,2}}:\d{{1,2}})(\.\d{{1,6}})?Z?')
   AND try_strptime(regexp_extract({t}, '^(\d{{4}}-\d{{1,2}}-\d{{1,2}}T\d{{1,2}}:\d{{1,2}}:\d{{1,2}})', 1), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
   THEN strftime(try_strptime(regexp_extract({t}, '^(\d{{4}}-\d{{1,2}}-\d{{1,2}}T\d{{1,2}}:\d{{1,2}}:\d{{1,2}})', 1), '%Y-%m-%dT%H:%M:%S'), '%Y-%m-%dT%H:%M:%SZ')
