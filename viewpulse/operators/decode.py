@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.config import WATERMARK_DELAY
 from viewpulse.functions.jsontext import decode_reason, is_json_object_text, message_text
 from viewpulse.functions.timestamps import parse_event_time
-from viewpulse.config import WATERMARK_DELAY
-from viewpulse.schemas import FLAT_COLUMNS, SNAPSHOT_NAMES, SNAPSHOT_WIRE_DDL
+from viewpulse.schemas import SNAPSHOT_NAMES, SNAPSHOT_WIRE_DDL
 from viewpulse.sources.messages import MESSAGE_KEY, distinct_messages
 
 # Strict parsing: no single quotes, no NaN; a wrong-typed field yields null for that field only.
@@ -81,21 +81,9 @@ def decode_snapshots(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
     return decoded.drop("topic")
 
 
-def flat_snapshots(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
-    """Flat analytics rows with engagement ratio, one per message.
-
-    In batch, copies are removed after the narrow projection with ``distinct``:
-    copies are identical rows, so this equals de-duplicating by message position
-    while hashing only the nine flat columns.
-    """
-    decoded = _typed(messages)
-    if dedupe and decoded.isStreaming:
-        decoded = _distinct_decoded(decoded)
-    flat = decoded.select(
-        "topic",
-        "partition",
-        "offset",
-        "broker_timestamp",
+def _flat_columns() -> list:
+    """The nine flat columns of a decoded snapshot."""
+    return [
         "video_id",
         "title",
         F.col("channel_info.id").alias("channel_id"),
@@ -105,8 +93,26 @@ def flat_snapshots(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
         F.col("statistics.like_count").alias("like_count"),
         F.col("statistics.comment_count").alias("comment_count"),
         F.col("timestamp").alias("event_timestamp"),
-    )
-    flat = flat.drop("broker_timestamp")
+    ]
+
+
+def flatten_snapshots(decoded: DataFrame) -> DataFrame:
+    """The nine flat columns used by the hourly metrics, keeping partition and offset."""
+    return decoded.select("partition", "offset", *_flat_columns())
+
+
+def flat_snapshots(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
+    """Flat analytics rows with engagement ratio, one per message.
+
+    In batch, copies are removed after the narrow projection with ``distinct``:
+    copies are identical rows, so this equals de-duplicating by message position
+    while hashing only the nine flat columns.  A stream de-duplicates by position
+    within the broker-time watermark.
+    """
+    decoded = _typed(messages)
+    if dedupe and decoded.isStreaming:
+        decoded = _distinct_decoded(decoded)
+    flat = decoded.select("topic", "partition", "offset", *_flat_columns())
     if dedupe and not decoded.isStreaming:
         flat = flat.distinct()
     return engagement_ratio(flat.drop("topic"))
@@ -121,28 +127,8 @@ def _distinct_decoded(decoded: DataFrame) -> DataFrame:
     return decoded.dropDuplicates(MESSAGE_KEY)
 
 
-def flatten_snapshots(decoded: DataFrame) -> DataFrame:
-    """The nine flat columns used by the hourly metrics, keeping partition and offset."""
-    return decoded.select(
-        "partition",
-        "offset",
-        "video_id",
-        "title",
-        F.col("channel_info.id").alias("channel_id"),
-        F.col("channel_info.title").alias("channel_title"),
-        F.col("published_at").alias("publish_date"),
-        F.col("statistics.view_count").alias("view_count"),
-        F.col("statistics.like_count").alias("like_count"),
-        F.col("statistics.comment_count").alias("comment_count"),
-        F.col("timestamp").alias("event_timestamp"),
-    )
-
-
 def engagement_ratio(flat: DataFrame) -> DataFrame:
     """Add (likes + comments) / views; 0.0 unless views > 0; null when an addend is null."""
     views = F.col("view_count")
     ratio = (F.col("like_count").cast("double") + F.col("comment_count").cast("double")) / views.cast("double")
     return flat.withColumn("engagement_ratio", F.when(views > 0, ratio).otherwise(F.lit(0.0)))
-
-
-FLAT_WITH_RATIO = ["partition", "offset", *FLAT_COLUMNS, "engagement_ratio"]
