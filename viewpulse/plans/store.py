@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.config import PROCESSING_TOPIC, RAW_TOPIC
 from viewpulse.operators import state
+from viewpulse.operators.decode import decode_snapshots
+from viewpulse.operators.series import snapshot_growth
 from viewpulse.plans import common
 from viewpulse.session import run_dir, table_path, use_utc
 from viewpulse.sinks import store
 from viewpulse.sources.messages import snapshot_source as pick_topic
-from viewpulse.sources.messages import stream_messages
+from viewpulse.sources.messages import of_topic, stream_messages
 from viewpulse.streaming.control import stop_after_batches
 from viewpulse.streaming.ingest import StoreLayout, run_ingest, start_ingest
 
 
 def _decoded_raw(spark: SparkSession, data_dir: str, dedupe: bool) -> DataFrame:
-    from viewpulse.operators.decode import decode_snapshots
-    from viewpulse.sources.messages import of_topic
-
     return decode_snapshots(of_topic(common.messages(spark, data_dir), RAW_TOPIC), dedupe=dedupe)
 
 
@@ -109,8 +108,6 @@ def resume_ingest(
 
 def video_history_growth(spark: SparkSession, data_dir: str, bucket: str = "1 hour") -> DataFrame:
     """Change of each video's counters since its previous raw-topic snapshot."""
-    from viewpulse.operators.series import snapshot_growth
-
     return snapshot_growth(state.video_history_rows(_decoded_raw(spark, data_dir, dedupe=True)), bucket)
 
 
