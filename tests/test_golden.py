@@ -165,3 +165,10 @@ def test_compacted_tables_read_the_same(spark, golden_dir, tmp_path):
     A.video_analytics_sink(spark, golden_dir, table_dir=path)
     compacted = sink.compact_analytics(spark, path, str(tmp_path / "va2"))
     assert sorted(sink.read_video_analytics(spark, path).collect()) == sorted(sink.read_video_analytics(spark, compacted).collect())
+
+
+def test_backfill_twice_gives_the_same_tables(spark, golden_dir, tmp_path):
+    base = str(tmp_path / "backfill")
+    first = sorted(A.backfill_analytics(spark, golden_dir, out_dir=base).collect())
+    second = sorted(A.backfill_analytics(spark, golden_dir, out_dir=base).collect())
+    assert first == second and len(first) == 4

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from viewpulse.operators import metrics as m
 from viewpulse.plans import common
 from viewpulse.session import run_dir
 from viewpulse.sinks import analytics as sink
-from viewpulse.sinks.batches import replace_table
+from viewpulse.sinks.batches import rebuild_table
 from viewpulse.sources.messages import excluding_topics, of_topic
 
 
@@ -27,7 +28,7 @@ def decode_tolerant(spark: SparkSession, data_dir: str, rejects_dir: str | None
     """All messages with JSON text or a rejection reason; rejects are written apart."""
     msgs = common.messages(spark, data_dir)
     out = rejects_dir or run_dir(spark, "rejects")
-    dec.rejected_messages(msgs).write.mode("overwrite").parquet(out)
+    dec.rejected_messages(msgs).write.mode("errorifexists").parquet(out)
     return dec.decode_tolerant(msgs)
 
 
@@ -119,16 +120,17 @@ def backfill_analytics(
 ) -> DataFrame:
     """Rebuild both analytics tables from the whole processing topic in one batch.
 
-    Replaces ``<out_dir>/video_analytics`` and ``<out_dir>/channel_analytics`` and writes
-    undecodable messages to ``<out_dir>/rejects``.  Nothing is dropped as late.
+    Supersedes ``<out_dir>/video_analytics`` and ``<out_dir>/channel_analytics`` with a
+    rebuild batch (earlier batches stay on disk but are no longer read) and writes
+    undecodable messages to a new rejects folder.  Nothing is dropped as late.
     """
     base = out_dir or run_dir(spark, "backfill")
     msgs = of_topic(common.messages(spark, data_dir), PROCESSING_TOPIC)
-    dec.rejected_messages(msgs).write.mode("overwrite").parquet(f"{base}/rejects")
+    dec.rejected_messages(msgs).write.mode("errorifexists").parquet(f"{base}/rejects/{uuid.uuid4().hex}")
     flat = dec.flat_snapshots(msgs).persist()
     try:
         for name, built in (("video_analytics", video_docs(flat, as_of)), ("channel_analytics", channel_docs(flat, as_of))):
-            replace_table(built, f"{base}/{name}")
+            rebuild_table(built, f"{base}/{name}")
     finally:
         flat.unpersist()
     return sink.read_video_analytics(spark, f"{base}/video_analytics")

@@ -64,7 +64,7 @@ def validate_video_stats(spark: SparkSession, data_dir: str, out_dir: str | None
     """Validate stored video stats; valid and rejected rows are written apart."""
     checked = q.validate_video_stats(common.table(spark, data_dir, "video_stats"))
     base = out_dir or run_dir(spark, "video_stats_validation")
-    checked.write.mode("overwrite").partitionBy("valid").parquet(base)
+    checked.write.mode("errorifexists").partitionBy("valid").parquet(base)
     return checked
 
 
@@ -72,7 +72,7 @@ def validate_channel_stats(spark: SparkSession, data_dir: str, out_dir: str | No
     """Validate stored channel stats; valid and rejected rows are written apart."""
     checked = q.validate_channel_stats(common.table(spark, data_dir, "channel_stats"))
     base = out_dir or run_dir(spark, "channel_stats_validation")
-    checked.write.mode("overwrite").partitionBy("valid").parquet(base)
+    checked.write.mode("errorifexists").partitionBy("valid").parquet(base)
     return checked
 
 
@@ -192,20 +192,20 @@ def dashboard_report(
     lookback = _lookback(spark, data_dir, as_of, hours).persist()
     try:
         kpis = r.overview_kpis(lookback)
-        kpis.write.mode("overwrite").parquet(f"{base}/overview_kpis")
+        kpis.write.mode("errorifexists").parquet(f"{base}/overview_kpis")
         result = spark.read.parquet(f"{base}/overview_kpis")
         if result.isEmpty():
             return result
-        r.channel_titles(lookback).write.mode("overwrite").parquet(f"{base}/channel_titles")
-        r.engagement_series(lookback).write.mode("overwrite").parquet(f"{base}/engagement_series")
-        r.top_channels(lookback).write.mode("overwrite").parquet(f"{base}/top_channels")
+        r.channel_titles(lookback).write.mode("errorifexists").parquet(f"{base}/channel_titles")
+        r.engagement_series(lookback).write.mode("errorifexists").parquet(f"{base}/engagement_series")
+        r.top_channels(lookback).write.mode("errorifexists").parquet(f"{base}/top_channels")
         chosen = _chosen_channel(lookback, title)
         lo, hi = r._window_bounds(as_of, hours)
         videos = r.with_stored_ts(_video_stats(spark, data_dir)).where(F.col(r.STORED_TS).between(lo, hi))
         drill = videos.join(F.broadcast(chosen), "channel_id", "left_semi").persist()
         try:
-            r.video_metric_series(drill).write.mode("overwrite").parquet(f"{base}/video_metric_series")
-            r.video_details(drill).write.mode("overwrite").parquet(f"{base}/video_details")
+            r.video_metric_series(drill).write.mode("errorifexists").parquet(f"{base}/video_metric_series")
+            r.video_details(drill).write.mode("errorifexists").parquet(f"{base}/video_details")
         finally:
             drill.unpersist()
         return result
@@ -220,8 +220,8 @@ def index_dashboard(
     base = out_dir or run_dir(spark, "index_dashboard")
     flat = common.flat(spark, data_dir).persist()
     try:
-        r.engagement_histogram(flat, as_of, None, interval).write.mode("overwrite").parquet(f"{base}/engagement_histogram")
-        r.top_videos(flat).write.mode("overwrite").parquet(f"{base}/top_videos")
+        r.engagement_histogram(flat, as_of, None, interval).write.mode("errorifexists").parquet(f"{base}/engagement_histogram")
+        r.top_videos(flat).write.mode("errorifexists").parquet(f"{base}/top_videos")
     finally:
         flat.unpersist()
     return spark.read.parquet(f"{base}/top_videos")

@@ -43,7 +43,7 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_video_docs(spark, data_dir, collection: str = VIDEO_ANALYTICS, out_dir: str | None = None) -> DataFrame:
     """Typed video documents with valid and reason; rejects are written apart."""
     out = prep.prepare_video_docs(scan_collection(_documents(spark, data_dir), collection))
-    out.where(~F.col("valid")).select("doc_key", "reason").write.mode("overwrite").parquet(
+    out.where(~F.col("valid")).select("doc_key", "reason").write.mode("errorifexists").parquet(
         out_dir or run_dir(spark, "video_doc_rejects")
     )
     return out
@@ -52,7 +52,7 @@ def prepare_video_docs(spark, data_dir, collection: str = VIDEO_ANALYTICS, out_d
 def prepare_channel_docs(spark, data_dir, collection: str = CHANNEL_ANALYTICS, out_dir: str | None = None) -> DataFrame:
     """Typed channel documents with valid and reason; rejects are written apart."""
     out = prep.prepare_channel_docs(scan_collection(_documents(spark, data_dir), collection))
-    out.where(~F.col("valid")).select("doc_key", "reason").write.mode("overwrite").parquet(
+    out.where(~F.col("valid")).select("doc_key", "reason").write.mode("errorifexists").parquet(
         out_dir or run_dir(spark, "channel_doc_rejects")
     )
     return out
@@ -155,7 +155,7 @@ def run_sync(spark, data_dir, out_dir: str, indexed_at: datetime | None = None)
     run = SyncRun(spark, data_dir, out_dir, (last + 1) if last is not None else 0, stamp)
     try:
         run.insert()
-        run.counts().write.mode("overwrite").parquet(run.counts_path)
+        run.counts().write.mode("errorifexists").parquet(run.counts_path)
     finally:
         run.release()
     return run

@@ -29,15 +29,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     )
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path`` with ``df`` as its only batch."""
-    (
-        df.withColumn(BATCH_COL, F.lit(0).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(BATCH_COL)
-        .parquet(path)
-    )
+def rebuild_table(df: DataFrame, path: str) -> int:
+    """Supersede every earlier batch of the table at ``path`` with ``df``, deleting nothing.
+
+    ``df`` is written as the next batch and its id is recorded in ``<path>_rebuilds``;
+    :func:`read_batches` then ignores batches older than the latest rebuild.  Returns
+    the new batch id.
+    """
+    spark = df.sparkSession
+    ids = [spark.read.parquet(path).agg(F.max(BATCH_COL)).first()[0]] if _has_data(spark, path) else []
+    batch_id = (ids[0] + 1) if ids and ids[0] is not None else 0
+    write_batch(df, path, batch_id)
+    spark.createDataFrame([(batch_id,)], f"{BATCH_COL} bigint").write.mode("append").parquet(f"{path}_rebuilds")
+    return batch_id
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -62,6 +66,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) ->
     if not _has_data(spark, path):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", path).parquet(path)
+    if _has_data(spark, f"{path}_rebuilds"):
+        last = spark.read.parquet(f"{path}_rebuilds").agg(F.max(BATCH_COL)).first()[0]
+        df = df.where(F.col(BATCH_COL) >= F.lit(last))
     return df.select(*[f.name for f in full.fields])
 
 
