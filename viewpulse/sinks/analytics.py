@@ -36,7 +36,9 @@ def write_documents(docs: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _resolve(rows: DataFrame, tiebreak: list[str], columns: list[str]) -> DataFrame:
-    newest = latest_per_key(rows, ["doc_id", *tiebreak], [BATCH_COL]).drop(BATCH_COL)
+    # One shuffle by doc_id serves both steps; an id only ever has a few rows (one per
+    # group and batch), so no id is large.
+    newest = latest_per_key(rows.repartition("doc_id"), ["doc_id", *tiebreak], [BATCH_COL]).drop(BATCH_COL)
     return pick_winners(newest, tiebreak).select(*columns)
 
 
