@@ -79,13 +79,15 @@ def prepare_documents(docs: DataFrame, fields: list[tuple[str, str]], *, with_en
     stage = stage.withColumn("_first", F.array_position(failed, True))
     reason = F.when(F.col("_first") > 0, F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_first").cast("int")))
     stage = stage.select("doc_key", *keep, *names, reason.alias("reason"))
-    return stage.select(
-        "doc_key",
-        *keep,
+    verdict = F.struct(
         F.col("reason").isNull().alias("valid"),
-        "reason",
+        F.col("reason").alias("reason"),
         *[F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n in names],
     )
+    # The verdict leaves through a generator: filters on it (such as valid) then stay
+    # above it instead of being rewritten into the per-field expressions below, which
+    # would make Catalyst's constraint inference grow without bound.
+    return stage.select("doc_key", *keep, F.inline(F.array(verdict)))
 
 
 def prepare_video_docs(docs: DataFrame) -> DataFrame:

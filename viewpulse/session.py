@@ -25,18 +25,6 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def allow_wide_expressions(spark: SparkSession) -> SparkSession:
-    """Turn off constraint inference for plans with many nested per-field expressions.
-
-    Document preparation types 11 to 18 fields per row with layered CASE expressions;
-    Catalyst's constraint propagation grows without bound on such plans (Spark
-    documents this trade-off for ``spark.sql.constraintPropagation.enabled``).  The
-    setting only skips inferred filters; results do not change.
-    """
-    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
-    return spark
-
-
 # Settings for large clusters (hundreds of executors, tens of terabytes of messages).
 # Shuffle partitions start high and adaptive execution coalesces them to ~256 MB;
 # skewed joins are split; streaming state lives in RocksDB so that large key spaces
