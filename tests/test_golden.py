@@ -172,3 +172,11 @@ def test_backfill_twice_gives_the_same_tables(spark, golden_dir, tmp_path):
     first = sorted(A.backfill_analytics(spark, golden_dir, out_dir=base).collect())
     second = sorted(A.backfill_analytics(spark, golden_dir, out_dir=base).collect())
     assert first == second and len(first) == 4
+
+
+def test_lookback_hours_are_bounded(spark, stored_dir):
+    with pytest.raises(ValueError):
+        D.channel_stats_lookback(spark, stored_dir, as_of=AS_OF, hours=73)
+    with pytest.raises(ValueError):
+        D.video_stats_lookback(spark, stored_dir, channel_id="c1", as_of=AS_OF, hours=0.5)
+    assert D.channel_stats_lookback(spark, stored_dir, as_of=AS_OF, hours=72).count() == 4

@@ -24,6 +24,16 @@ def _ts_lit(t: datetime | str) -> Column:
     return F.lit(t).cast("timestamp")
 
 
+MIN_LOOKBACK_HOURS, MAX_LOOKBACK_HOURS = 1, 72
+
+
+def check_lookback_hours(hours: float) -> float:
+    """The dashboard offers look-backs of 1 to 72 hours."""
+    if not MIN_LOOKBACK_HOURS <= hours <= MAX_LOOKBACK_HOURS:
+        raise ValueError(f"hours must be between {MIN_LOOKBACK_HOURS} and {MAX_LOOKBACK_HOURS}, got {hours}")
+    return hours
+
+
 def _window_bounds(as_of: datetime, hours: float) -> tuple[Column, Column]:
     return _ts_lit(as_of - timedelta(hours=hours)), _ts_lit(as_of)
 
@@ -35,7 +45,7 @@ def with_stored_ts(rows: DataFrame) -> DataFrame:
 
 def channel_stats_lookback(valid_channel_stats: DataFrame, as_of: datetime, hours: float = LOOKBACK_HOURS) -> DataFrame:
     """Channel stats rows with ``ts`` in ``[as_of - hours, as_of]``, oldest first."""
-    lo, hi = _window_bounds(as_of, hours)
+    lo, hi = _window_bounds(as_of, check_lookback_hours(hours))
     rows = with_stored_ts(valid_channel_stats)
     return rows.where(F.col(STORED_TS).between(lo, hi)).orderBy(STORED_TS)
 
@@ -44,7 +54,7 @@ def video_stats_lookback(
     valid_video_stats: DataFrame, channel_id: str, as_of: datetime, hours: float = LOOKBACK_HOURS
 ) -> DataFrame:
     """One channel's video stats rows with ``ts`` in ``[as_of - hours, as_of]``, oldest first."""
-    lo, hi = _window_bounds(as_of, hours)
+    lo, hi = _window_bounds(as_of, check_lookback_hours(hours))
     rows = with_stored_ts(valid_video_stats.where(F.col("channel_id") == F.lit(channel_id)))
     return rows.where(F.col(STORED_TS).between(lo, hi)).orderBy(STORED_TS)
 
