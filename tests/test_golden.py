@@ -180,3 +180,13 @@ def test_lookback_hours_are_bounded(spark, stored_dir):
     with pytest.raises(ValueError):
         D.video_stats_lookback(spark, stored_dir, channel_id="c1", as_of=AS_OF, hours=0.5)
     assert D.channel_stats_lookback(spark, stored_dir, as_of=AS_OF, hours=72).count() == 4
+
+
+def test_absent_optional_columns_read_as_nulls(spark, stored_dir, tmp_path):
+    # A made-up collection written without its optional average columns.
+    d = str(tmp_path)
+    spark.read.parquet(f"{stored_dir}/channel_stats.parquet").drop("avg_likes", "avg_views").write.parquet(
+        f"{d}/channel_stats.parquet"
+    )
+    (k,) = D.overview_kpis(spark, d, as_of=AS_OF).collect()
+    assert (k.total_channels, k.total_videos, k.avg_likes) == (2, 7, 0)

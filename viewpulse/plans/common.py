@@ -30,3 +30,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table by name."""
     use_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_with_schema(spark: SparkSession, data_dir: str, name: str, ddl: str) -> DataFrame:
+    """A stored table read with an explicit schema: absent optional columns become typed nulls."""
+    use_utc(spark)
+    return spark.read.schema(ddl).parquet(table_path(data_dir, name))

@@ -17,17 +17,23 @@ from viewpulse.config import DEFAULT_AS_OF, LOOKBACK_HOURS, TOP_K
 from viewpulse.operators import quality as q
 from viewpulse.operators import reports as r
 from viewpulse.plans import common
+from viewpulse.schemas import CHANNEL_STATS_DDL, VIDEO_STATS_DDL
 from viewpulse.plans.analytics import FLAT_SNAPSHOTS_SQL
 from viewpulse.plans.analytics import VIDEO_HOURLY_SQL as _VIDEO_HOURLY_SQL
 from viewpulse.session import run_dir
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    ddl = CHANNEL_STATS_DDL if name == "channel_stats" else VIDEO_STATS_DDL
+    return common.table_with_schema(spark, data_dir, name, ddl)
+
+
 def _channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.valid_channel_stats(common.table(spark, data_dir, "channel_stats"))
+    return q.valid_channel_stats(_stored(spark, data_dir, "channel_stats"))
 
 
 def _video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.valid_video_stats(common.table(spark, data_dir, "video_stats"))
+    return q.valid_video_stats(_stored(spark, data_dir, "video_stats"))
 
 
 def _lookback(spark, data_dir, as_of, hours) -> DataFrame:
@@ -62,7 +68,7 @@ def _video_lookback(spark, data_dir, channel_id, as_of, hours, title=None) -> Da
 
 def validate_video_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate stored video stats; valid and rejected rows are written apart."""
-    checked = q.validate_video_stats(common.table(spark, data_dir, "video_stats"))
+    checked = q.validate_video_stats(_stored(spark, data_dir, "video_stats"))
     base = out_dir or run_dir(spark, "video_stats_validation")
     checked.write.mode("errorifexists").partitionBy("valid").parquet(base)
     return checked
@@ -70,7 +76,7 @@ def validate_video_stats(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def validate_channel_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate stored channel stats; valid and rejected rows are written apart."""
-    checked = q.validate_channel_stats(common.table(spark, data_dir, "channel_stats"))
+    checked = q.validate_channel_stats(_stored(spark, data_dir, "channel_stats"))
     base = out_dir or run_dir(spark, "channel_stats_validation")
     checked.write.mode("errorifexists").partitionBy("valid").parquet(base)
     return checked
