@@ -200,3 +200,13 @@ def test_title_search_modes(spark, sf001):
     all_hits = {r.video_id for r in C.title_search(spark, sf001, query="vegan cafe", mode="all").collect()}
     assert all_hits <= any_hits
     assert C.title_search(spark, sf001, query=" !! ", mode="any").count() == 0
+
+
+def test_payloads_without_optional_parts(spark, payload_dir, tmp_path):
+    d = str(tmp_path)
+    spark.read.parquet(f"{payload_dir}/video_payloads.parquet").drop("topicDetails", "status").write.parquet(
+        f"{d}/video_payloads.parquet"
+    )
+    spark.read.parquet(f"{payload_dir}/channel_payloads.parquet").write.parquet(f"{d}/channel_payloads.parquet")
+    snaps = C.build_snapshots(spark, d).collect()
+    assert snaps and all(s.topic_categories == [] and s.embeddable is True and s.privacy_status == "" for s in snaps)

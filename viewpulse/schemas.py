@@ -98,6 +98,21 @@ CHANNEL_DOC_FIELDS = [
 # Time fields rewritten to whole seconds before documents are indexed.
 DOCUMENT_TIME_FIELDS = ["timestamp", "window_start", "window_end", "publish_date"]
 
+# Landed API responses; every part except the id and fetch time is optional.
+VIDEO_PAYLOAD_DDL = (
+    "id string, fetched_at timestamp, "
+    "snippet struct<channelId:string, channelTitle:string, title:string, description:string, publishedAt:string, "
+    "thumbnails:map<string,map<string,string>>, categoryId:string, tags:array<string>>, "
+    "contentDetails struct<duration:string, dimension:string, definition:string, caption:string, "
+    "licensedContent:boolean, projection:string>, "
+    "statistics struct<viewCount:string, likeCount:string, commentCount:string, favoriteCount:string>, "
+    "topicDetails struct<topicCategories:array<string>>, "
+    "status struct<privacyStatus:string, license:string, embeddable:boolean>"
+)
+CHANNEL_PAYLOAD_DDL = (
+    "id string, fetched_at timestamp, statistics struct<subscriberCount:string, videoCount:string, viewCount:string>"
+)
+
 VIDEO_STATS_DDL = (
     "video_id string, title string, channel_id string, channel_title string, publish_date string, "
     "view_count bigint, like_count bigint, timestamp string"
