@@ -190,3 +190,11 @@ def test_absent_optional_columns_read_as_nulls(spark, stored_dir, tmp_path):
     )
     (k,) = D.overview_kpis(spark, d, as_of=AS_OF).collect()
     assert (k.total_channels, k.total_videos, k.avg_likes) == (2, 7, 0)
+
+
+def test_channel_daily(spark, golden_dir):
+    rows = {r.channel_id: r for r in A.channel_daily(spark, golden_dir).collect()}
+    c1, c2 = rows["c1"], rows["c2"]
+    assert (c1.videos, c1.snapshots, c1.views_growth, c1.likes_growth) == (2, 5, 1000, 350)
+    assert c1.avg_engagement == pytest.approx((0.1 + 0.2 + 0.3 + 0.25 + 0.0) / 5)
+    assert (c2.videos, c2.snapshots, c2.views_growth) == (1, 2, 300)

@@ -98,3 +98,27 @@ def window_hours_of(window: str) -> float:
     unit = unit.rstrip("s").lower()
     per_hour = {"day": 24.0, "hour": 1.0, "minute": 1 / 60, "second": 1 / 3600}[unit]
     return float(n) * per_hour
+
+
+def channel_daily(flat: DataFrame) -> DataFrame:
+    """Per UTC day and channel: videos seen, snapshots, mean engagement and summed growth.
+
+    Growth is taken per video within the day (max minus min) and then summed over the
+    channel's videos, so a channel's total is not blurred by differences between videos.
+    Both levels are algebraic aggregates, combined map-side before each shuffle.
+    """
+    rows = flat.where(F.col("event_timestamp").isNotNull()).withColumn("day", F.to_date("event_timestamp"))
+    per_video = rows.groupBy("day", "channel_id", "channel_title", "video_id").agg(
+        F.count("video_id").alias("_snapshots"),
+        F.sum("engagement_ratio").alias("_ratio_sum"),
+        F.count("engagement_ratio").alias("_ratio_n"),
+        (F.max("view_count") - F.min("view_count")).alias("_views"),
+        (F.max("like_count") - F.min("like_count")).alias("_likes"),
+    )
+    return per_video.groupBy("day", "channel_id", "channel_title").agg(
+        F.count("video_id").alias("videos"),
+        F.sum("_snapshots").alias("snapshots"),
+        (F.sum("_ratio_sum") / F.sum("_ratio_n")).alias("avg_engagement"),
+        F.sum("_views").alias("views_growth"),
+        F.sum("_likes").alias("likes_growth"),
+    )

@@ -136,6 +136,11 @@ def backfill_analytics(
     return sink.read_video_analytics(spark, f"{base}/video_analytics")
 
 
+def channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-level channel figures from the flat snapshots, for ranges beyond the dashboard's 72 hours."""
+    return m.channel_daily(common.flat(spark, data_dir))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str, delay_seconds: int = 3600) -> DataFrame:
     """Snapshots whose broker time is more than ``delay_seconds`` after their collection time."""
     d = common.decoded(spark, data_dir)
@@ -337,3 +342,16 @@ SELECT 'channel', channel_id, window_start,
        '2026-03-31T00:00:00Z', channel_id || '_' || strftime(window_start, '%Y-%m-%dT%H:%M:%SZ')
 FROM ({CHANNEL_HOURLY_SQL}) c
 """
+
+CHANNEL_DAILY_SQL = f"""
+WITH v AS (
+  SELECT CAST(event_timestamp AS DATE) AS day, channel_id, channel_title, video_id,
+         count(video_id) AS n, sum(engagement_ratio) AS rs, count(engagement_ratio) AS rn,
+         max(view_count) - min(view_count) AS vg, max(like_count) - min(like_count) AS lg
+  FROM ({FLAT_SNAPSHOTS_SQL}) f WHERE event_timestamp IS NOT NULL
+  GROUP BY ALL
+)
+SELECT day, channel_id, channel_title, count(video_id) AS videos, CAST(sum(n) AS BIGINT) AS snapshots,
+       sum(rs) / sum(rn) AS avg_engagement, CAST(sum(vg) AS BIGINT) AS views_growth, CAST(sum(lg) AS BIGINT) AS likes_growth
+FROM v GROUP BY ALL
+"""
