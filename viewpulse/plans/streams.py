@@ -130,3 +130,12 @@ FROM ({FLAT_SNAPSHOTS_SQL}) f
 
 
 FEED_STATS_COLLECTIONS_SQL = _feed_sql()
+
+# With the whole table in one trigger nothing is late: snapshots accepted per window.
+STREAM_WATERMARK_SQL = f"""
+SELECT time_bucket(INTERVAL 1 hour, event_timestamp) AS window_start,
+       time_bucket(INTERVAL 1 hour, event_timestamp) + INTERVAL 1 hour AS window_end,
+       count(*) AS "rows"
+FROM ({FLAT_SNAPSHOTS_SQL}) f WHERE event_timestamp IS NOT NULL
+GROUP BY ALL
+"""
