@@ -42,6 +42,15 @@ def statistics(text: str = "text") -> dict[str, Column]:
     return {PREFIX + name: column.cast("double") for name, column in found.items()}
 
 
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns of :func:`statistics`.
+
+    They leave through a generator: a filter on a score would else be rewritten to compute
+    the statistics anew for every comparison of every rule.
+    """
+    return docs.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in statistics().items()]))))
+
+
 @dataclass(frozen=True)
 class RuleModel:
     """Weighted rules; a rule is a set of (statistic, is at most, threshold)."""
@@ -83,14 +92,15 @@ def fit(docs: DataFrame, labels: DataFrame, trees: int = 8, depth: int = 3, pena
         labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )
-    stats = statistics()
+    names = list(statistics())
     # Bounded by max_rows, so it can go to every task: the texts then need no shuffle.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", *[c.alias(n) for n, c in stats.items()]).persist()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # Few partitions, as every step of both fits is a job over these few numbers.
+    rows = with_statistics(labelled).select("label", *names).repartition(4).persist()
     try:
         mean = rows.agg(F.avg("label")).first()[0]
         if mean in (None, 0.0, 1.0):
             return RuleModel({None: 0.0, 0.0: -10.0, 1.0: 10.0}[mean])
-        names = list(stats)
         forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=7).fit(
             VectorAssembler(inputCols=names, outputCol="features").transform(rows)
         )
@@ -107,9 +117,9 @@ def fit(docs: DataFrame, labels: DataFrame, trees: int = 8, depth: int = 3, pena
 
 def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
     """(doc_id, score) of every row of ``docs`` (doc_id, text); score is 0 to 1, higher for better text."""
-    return docs.select("doc_id", *[c.alias(n) for n, c in statistics().items()]).select("doc_id", model.score().alias("score"))
+    return with_statistics(docs.select("doc_id", "text")).select("doc_id", model.score().alias("score"))
 
 
 def keep_quality(docs: DataFrame, model: RuleModel, least: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score ``least`` or more."""
-    return docs.withColumns(statistics()).where(model.score() >= least).drop(*statistics())
+    return with_statistics(docs).where(model.score() >= least).drop(*statistics())
