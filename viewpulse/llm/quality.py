@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PREFIX = "__stat_"
+WORDS = "__word_count"
 #: Labelled documents that a model is fitted on at most, chosen by the hash of their id.
 TRAINING_ROWS = 20_000
 
 
 def statistics(text: str = "text") -> dict[str, Column]:
-    """Text statistics by column name; a null text counts as empty and has 0 for each."""
+    """Text statistics by column name, given the number of words in WORDS; all are 0 for a null or empty text."""
     body = F.coalesce(F.col(text), F.lit(""))
-    words = F.regexp_count(body, F.lit(r"\S+"))
+    words = F.col(WORDS)
 
     def per_word(pattern: str) -> Column:
         return F.coalesce(F.regexp_count(body, F.lit(pattern)) / F.nullif(words, F.lit(0)), F.lit(0.0))
@@ -48,7 +49,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     They leave through a generator: a filter on a score would else be rewritten to compute
     the statistics anew for every comparison of every rule.
     """
-    return docs.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in statistics().items()]))))
+    counted = docs.withColumn(WORDS, F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")))
+    return counted.select(*[F.col(f"`{c}`") for c in docs.columns], F.inline(F.array(F.struct(*[x.alias(n) for n, x in statistics().items()]))))
 
 
 @dataclass(frozen=True)
