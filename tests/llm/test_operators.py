@@ -145,9 +145,9 @@ def test_fingerprints_of_odd_rows(odd, empty):
 
 
 def test_language_models_prefer_target(spark, odd, empty):
-    near, far = words(1, 80), words(2, 80)
+    near, far = ([" ".join(words(first + i, 4)) for i in range(20)] for first in (0, 100))
     rng = random.Random(3)
-    docs = spark.createDataFrame([(i, " ".join(rng.choices(near if i % 4 == 0 else far, k=60))) for i in range(240)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(near if i % 4 == 0 else far, k=15))) for i in range(240)], "doc_id long, text string")
     target = docs.where("doc_id % 8 = 0")
     rows = language_models.score_likeness(docs, target).collect()
     assert len(rows) == 240
