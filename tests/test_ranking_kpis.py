@@ -37,8 +37,11 @@ def test_approximate_channel_count_within_bound(spark, tmp_path):
     (approx,) = D.approx_overview_kpis(spark, d, as_of=as_of).collect()
     assert abs(approx.total_channels - n) <= 0.05 * n
     assert (approx.total_videos, approx.avg_likes) == (n + 5000, 2)
-    (exact,) = D.approx_overview_kpis(spark, d, as_of=as_of, exact_below=10**9).collect()
-    assert exact.total_channels == n
+    (month,) = D.approx_overview_kpis(spark, d, as_of=as_of, hours=720).collect()
+    assert month == approx
+    few = str(tmp_path / "few")
+    spark.createDataFrame(rows[:99]).write.parquet(os.path.join(few, "channel_stats.parquet"))
+    assert D.approx_overview_kpis(spark, few, as_of=as_of).first().total_channels == 99
 
 
 def test_streaming_channel_job_equals_batch(spark, tmp_path):

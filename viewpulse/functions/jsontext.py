@@ -35,8 +35,8 @@ def is_strict_json(text: Column) -> Column:
     array is looked up once: Spark does not share subexpressions across conditional
     branches.)  Texts that do hold that escape get the exact two-parse check
     (after the value, an array accepts only ``,`` or ``]`` and an object member only
-    ``,`` or ``}``; no continuation satisfies both).  Single quotes, NaN and
-    duplicate keys are rejected by the parser itself.
+    ``,`` or ``}``; no continuation satisfies both).  Single quotes and NaN
+    are rejected by the parser itself; of a repeated key the last value counts.
     """
     probe = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + SENTINEL_JSON + "]")))
     sentinel_ok = F.try_variant_get(probe, "$[1]", "string") == F.lit(SENTINEL_VALUE)
@@ -55,5 +55,10 @@ def decode_reason(value: Column) -> Column:
 
 
 def is_json_object_text(text: Column) -> Column:
-    """True when strict-JSON text holds an object (its first non-blank character is ``{``)."""
-    return F.ltrim(text).startswith("{")
+    """True when strict-JSON text holds an object (``{`` follows the blanks that JSON allows)."""
+    return text.rlike(r"^[ \t\n\r]*\{")
+
+
+def strict_variant(text: Column) -> Column:
+    """The text as a VARIANT; null unless the whole text is exactly one strict JSON value."""
+    return F.when(is_strict_json(text), F.try_parse_json(text))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.config import WATERMARK_DELAY
 from viewpulse.functions.jsontext import decode_reason, is_json_object_text, message_text
 from viewpulse.functions.timestamps import parse_event_time
-from viewpulse.schemas import SNAPSHOT_NAMES, SNAPSHOT_WIRE_DDL
+from viewpulse.schemas import SNAPSHOT_FIELDS, SNAPSHOT_WIRE_DDL
 from viewpulse.sources.messages import MESSAGE_KEY, distinct_messages
 
 # Strict parsing: no single quotes, no NaN; a wrong-typed field yields null for that field only.
@@ -54,17 +53,27 @@ def decodable_objects(messages: DataFrame) -> DataFrame:
     return messages.where(decode_reason(F.col("value")).isNull() & is_json_object_text(text))
 
 
+def _text(value: Column) -> Column:
+    """The text of a JSON string; null for a value of any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def _field(name: str, kind: str) -> Column:
+    """A snapshot field from the parsed message ``_s``."""
+    value = F.col(f"_s.`{name}`")
+    if name == "timestamp":
+        return parse_event_time(value)
+    if name == "channel_info":
+        return F.when(value.isNotNull(), value.withField("id", _text(value["id"])).withField("title", _text(value["title"])))
+    return _text(value) if kind == "string" else value
+
+
 def _typed(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(message_text("value"), SNAPSHOT_WIRE_DDL, JSON_OPTIONS)
     decoded = decodable_objects(messages).select(
         *MESSAGE_KEY, F.col("timestamp").alias("broker_timestamp"), parsed.alias("_s")
     )
-    fields = [
-        parse_event_time(F.col("_s.timestamp")).alias("timestamp")
-        if name == "timestamp"
-        else F.col(f"_s.`{name}`").alias(name)
-        for name in SNAPSHOT_NAMES
-    ]
+    fields = [_field(name, kind).alias(name) for name, kind in SNAPSHOT_FIELDS]
     return decoded.select(*MESSAGE_KEY, "broker_timestamp", *fields)
 
 
@@ -106,8 +115,7 @@ def flat_snapshots(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
 
     In batch, copies are removed after the narrow projection with ``distinct``:
     copies are identical rows, so this equals de-duplicating by message position
-    while hashing only the nine flat columns.  A stream de-duplicates by position
-    within the broker-time watermark.
+    while hashing only the nine flat columns.  A stream de-duplicates by position.
     """
     decoded = _typed(messages)
     if dedupe and decoded.isStreaming:
@@ -119,11 +127,7 @@ def flat_snapshots(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
 
 
 def _distinct_decoded(decoded: DataFrame) -> DataFrame:
-    """One row per message position; copies share their broker time, so a stream bounds its state."""
-    if decoded.isStreaming:
-        return decoded.withWatermark("broker_timestamp", WATERMARK_DELAY).dropDuplicatesWithinWatermark(
-            MESSAGE_KEY
-        )
+    """One row per message position, in a stream across all its batches."""
     return decoded.dropDuplicates(MESSAGE_KEY)
 
 

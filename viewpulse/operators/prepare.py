@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.functions.jsontext import strict_variant
 from viewpulse.functions.timestamps import normalize_time_text
 from viewpulse.schemas import CHANNEL_DOC_FIELDS, DOCUMENT_TIME_FIELDS, VIDEO_DOC_FIELDS
 
@@ -45,14 +46,15 @@ def prepare_documents(docs: DataFrame, fields: list[tuple[str, str]], *, with_en
     The body is parsed once; members, their JSON types and texts, the typed values and
     the verdict are computed in successive projections, so no expression repeats
     another's subtree.  ``with_entity`` adds ``has_video_id``: whether the body holds a
-    non-null ``video_id`` member, which decides the entity of the document id.
+    non-null ``video_id`` member, which decides the entity of the document id, and
+    ``entity_id``, that member as text.
     """
     names = [n for n, _ in fields]
-    v = F.try_parse_json(F.col("body"))
+    v = strict_variant(F.col("body"))
     stage = docs.select("doc_key", v.alias("_v"))
     vid = F.try_variant_get(F.col("_v"), '$["video_id"]', "variant")
-    extra = [(vid.isNotNull() & ~F.is_variant_null(vid)).alias("has_video_id")] if with_entity else []
-    keep = ["has_video_id"] if with_entity else []
+    extra = [(vid.isNotNull() & ~F.is_variant_null(vid)).alias("has_video_id"), F.try_variant_get(vid, "$", "string").alias("entity_id")] if with_entity else []
+    keep = ["has_video_id", "entity_id"] if with_entity else []
     stage = stage.select(
         "doc_key",
         *extra,
@@ -102,7 +104,7 @@ def prepare_channel_docs(docs: DataFrame) -> DataFrame:
 
 def normalize_document_times(docs: DataFrame) -> DataFrame:
     """One row per (document, time field present as a JSON string): original and normalised text."""
-    v = F.try_parse_json(F.col("body"))
+    v = strict_variant(F.col("body"))
     entries = F.array(
         *[
             F.struct(F.lit(name).alias("field"), F.try_variant_get(v, f'$["{name}"]', "variant").alias("value"))

@@ -111,7 +111,7 @@ def channel_titles(lookback: DataFrame) -> DataFrame:
 
 def overview_kpis(lookback: DataFrame, *, approximate: bool = False) -> DataFrame:
     """Distinct channels, summed video count, mean engagement, mean likes; no row when empty."""
-    channels = F.approx_count_distinct("channel_id", 0.01) if approximate else F.count_distinct("channel_id")
+    channels = F.hll_sketch_estimate(F.hll_sketch_agg("channel_id")) if approximate else F.count_distinct("channel_id")
     return (
         lookback.agg(
             F.count(F.lit(1)).alias("_rows"),

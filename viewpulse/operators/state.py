@@ -70,8 +70,11 @@ def channels_upsert(decoded: DataFrame) -> DataFrame:
     return last_arrival(channel_candidates(decoded), "channel_id").select(*CHANNEL_COLUMNS)
 
 
-def video_history_rows(decoded: DataFrame) -> DataFrame:
-    """History rows (video_id, timestamp, statistics, date) of snapshots with those fields."""
+def video_history_rows(decoded: DataFrame, position: bool = False) -> DataFrame:
+    """History rows (video_id, timestamp, statistics, date) of snapshots with those fields.
+
+    With ``position`` they keep the message's partition and offset.
+    """
     return decoded.where(
         F.col("video_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("statistics").isNotNull()
-    ).select("video_id", "timestamp", "statistics", F.to_date("timestamp").alias("date"))
+    ).select("video_id", "timestamp", "statistics", F.to_date("timestamp").alias("date"), *(["partition", "offset"] if position else []))

@@ -10,18 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def target_ids(prepared: DataFrame) -> DataFrame:
     """Valid prepared rows (from ``prepare_documents(..., with_entity=True)``) with ``doc_id``.
 
     The entity is video_id when the body holds one, else channel_id; then '_' and the
     normalised window_start.
     """
-    entity = (
-        F.when(F.col("has_video_id"), F.col("video_id")).otherwise(F.col("channel_id"))
-        if "video_id" in prepared.columns
-        else F.col("channel_id")
-    )
+    entity = F.when(F.col("has_video_id"), F.col("entity_id")).otherwise(F.col("channel_id"))
     return prepared.where("valid").withColumn("doc_id", F.concat(entity, F.lit("_"), F.col("window_start")))
 
 

@@ -15,7 +15,7 @@ from viewpulse.operators import metrics as m
 from viewpulse.plans import common
 from viewpulse.session import run_dir
 from viewpulse.sinks import analytics as sink
-from viewpulse.sinks.batches import rebuild_table
+from viewpulse.sinks.batches import job_batch_id, rebuild_table
 from viewpulse.sources.messages import excluding_topics, of_topic
 
 
@@ -102,7 +102,7 @@ def video_analytics_sink(
 ) -> DataFrame:
     """Upsert hourly video documents into the video_analytics table and return the table."""
     path = table_dir or run_dir(spark, "video_analytics")
-    sink.write_documents(video_docs(common.flat(spark, data_dir), as_of), path, 0)
+    sink.write_documents(video_docs(common.flat(spark, data_dir), as_of), path, job_batch_id())
     return sink.read_video_analytics(spark, path)
 
 
@@ -111,7 +111,7 @@ def channel_analytics_sink(
 ) -> DataFrame:
     """Upsert hourly channel documents into the channel_analytics table and return the table."""
     path = table_dir or run_dir(spark, "channel_analytics")
-    sink.write_documents(channel_docs(common.flat(spark, data_dir), as_of), path, 0)
+    sink.write_documents(channel_docs(common.flat(spark, data_dir), as_of), path, job_batch_id())
     return sink.read_channel_analytics(spark, path)
 
 

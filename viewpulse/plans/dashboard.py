@@ -129,22 +129,16 @@ def overview_kpis(spark, data_dir, as_of: datetime = DEFAULT_AS_OF, hours: float
     return r.overview_kpis(_lookback(spark, data_dir, as_of, hours))
 
 
-def approx_overview_kpis(spark, data_dir, as_of: datetime = DEFAULT_AS_OF, hours: float | None = None, exact_below: int = 1000) -> DataFrame:
-    """Headline figures with an approximate distinct channel count (hours None: whole collection).
+def approx_overview_kpis(spark, data_dir, as_of: datetime = DEFAULT_AS_OF, hours: float | None = None) -> DataFrame:
+    """Headline figures with an approximate distinct channel count, over any number of hours (None: all up to ``as_of``).
 
-    The count is a HyperLogLog++ estimate (1% standard error); when the estimate is below
-    ``exact_below`` the exact distinct count is computed instead, which is then cheap.
+    The count comes from one sketch in the same pass: exact for small numbers, within a few percent beyond.
     """
-    rows = _channel_stats(spark, data_dir)
-    if hours is None:
-        lookback = r.with_stored_ts(rows).where(F.col(r.STORED_TS) <= F.lit(as_of).cast("timestamp"))
-    else:
-        lookback = _lookback(spark, data_dir, as_of, hours)
-    approx = r.overview_kpis(lookback, approximate=True)
-    estimate = approx.select("total_channels").first()
-    if estimate is not None and estimate[0] < exact_below:
-        return r.overview_kpis(lookback)
-    return approx
+    until = F.lit(as_of).cast("timestamp")
+    rows = r.with_stored_ts(_channel_stats(spark, data_dir)).where(F.col(r.STORED_TS) <= until)
+    if hours is not None:
+        rows = rows.where(F.col(r.STORED_TS) >= until - F.make_dt_interval(mins=F.lit(round(hours * 60))))
+    return r.overview_kpis(rows, approximate=True)
 
 
 def top_channels(spark, data_dir, as_of: datetime = DEFAULT_AS_OF, hours: float = LOOKBACK_HOURS, k: int = TOP_K) -> DataFrame:

@@ -11,6 +11,7 @@ from viewpulse.operators.series import snapshot_growth
 from viewpulse.plans import common
 from viewpulse.session import run_dir, table_path, use_utc
 from viewpulse.sinks import store
+from viewpulse.sinks.batches import job_batch_id
 from viewpulse.sources.messages import snapshot_source as pick_topic
 from viewpulse.sources.messages import of_topic, stream_messages
 from viewpulse.streaming.control import stop_after_batches
@@ -45,21 +46,21 @@ def snapshot_source(
 def videos_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert raw-topic snapshots into the videos table; return the table."""
     path = table_dir or run_dir(spark, "videos")
-    store.write_videos(_decoded_raw(spark, data_dir, dedupe=False), path, 0)
+    store.write_videos(_decoded_raw(spark, data_dir, dedupe=False), path, job_batch_id())
     return store.read_videos(spark, path)
 
 
 def channels_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the channel part of raw-topic snapshots into the channels table; return the table."""
     path = table_dir or run_dir(spark, "channels")
-    store.write_channels(_decoded_raw(spark, data_dir, dedupe=False), path, 0)
+    store.write_channels(_decoded_raw(spark, data_dir, dedupe=False), path, job_batch_id())
     return store.read_channels(spark, path)
 
 
 def video_history_append(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Append raw-topic counters to video_history (partitioned by date); return the table."""
     path = table_dir or run_dir(spark, "video_history")
-    store.append_history(_decoded_raw(spark, data_dir, dedupe=True), path, 0)
+    store.append_history(_decoded_raw(spark, data_dir, dedupe=True), path, job_batch_id())
     return store.read_history(spark, path)
 
 

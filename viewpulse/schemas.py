@@ -43,10 +43,13 @@ SNAPSHOT_FIELDS = [
 ]
 SNAPSHOT_NAMES = [n for n, _ in SNAPSHOT_FIELDS]
 
-SNAPSHOT_WIRE_DDL = ", ".join(
-    f"`{n}` {'string' if n == 'timestamp' else t}" for n, t in SNAPSHOT_FIELDS
-)
-SNAPSHOT_DDL = ", ".join(f"`{n}` {t}" for n, t in SNAPSHOT_FIELDS)
+# Text fields are parsed as VARIANT, which tells a JSON string from a number or a boolean.
+_WIRE_TYPES = {
+    "string": "variant",
+    "timestamp": "string",
+    CHANNEL_INFO_DDL: CHANNEL_INFO_DDL.replace("string", "variant"),
+}
+SNAPSHOT_WIRE_DDL = ", ".join(f"`{n}` {_WIRE_TYPES.get(t, t)}" for n, t in SNAPSHOT_FIELDS)
 
 FLAT_COLUMNS = [
     "video_id",

@@ -13,13 +13,16 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Make the session compute and format times in UTC, as every job expects."""
+    """Make the session compute and format times in UTC, as every job expects.
+
+    JSON objects with a repeated key are valid; without the second setting they fail to parse.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
@@ -87,6 +90,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         path = tempfile.mkdtemp(prefix="viewpulse-")
         sc.setCheckpointDir(path)
     return path.rstrip("/")
@@ -105,16 +110,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged and Spark chooses a shuffle join.
-    The check costs one count of the (small, dimension-like) side.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Path of a stored table ``name`` under ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -1,14 +1,13 @@
 """The video_analytics and channel_analytics tables, upserted by document id.
 
 Each write stores the documents of one batch with their ``latest_event``; a reader
-keeps each group's newest version and then the winning group per id, so batch
+keeps each group's newest version (by latest event, then by write) and then the winning group per id, so batch
 boundaries never change which group wins.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewpulse.operators.documents import (
     CHANNEL_DOC_COLUMNS,
@@ -38,7 +37,7 @@ def write_documents(docs: DataFrame, path: str, batch_id: int) -> None:
 def _resolve(rows: DataFrame, tiebreak: list[str], columns: list[str]) -> DataFrame:
     # One shuffle by doc_id serves both steps; an id only ever has a few rows (one per
     # group and batch), so no id is large.
-    newest = latest_per_key(rows.repartition("doc_id"), ["doc_id", *tiebreak], [BATCH_COL]).drop(BATCH_COL)
+    newest = latest_per_key(rows.repartition("doc_id"), ["doc_id", *tiebreak], [LATEST_EVENT, BATCH_COL]).drop(BATCH_COL)
     return pick_winners(newest, tiebreak).select(*columns)
 
 
@@ -52,11 +51,6 @@ def read_channel_analytics(spark: SparkSession, path: str) -> DataFrame:
     return _resolve(read_batches(spark, path, CHANNEL_TABLE_DDL), CHANNEL_TIEBREAK, CHANNEL_DOC_COLUMNS)
 
 
-def with_write_time(docs: DataFrame, write_time) -> DataFrame:
-    """Stamp documents with the write time of their batch."""
-    return docs.withColumn("timestamp", F.date_format(F.lit(write_time).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss'Z'"))
-
-
 def compact_analytics(spark: SparkSession, path: str, new_path: str, *, video: bool = True) -> str:
     """Rewrite an analytics table's current documents as the single batch of ``new_path``.
 
@@ -66,6 +60,6 @@ def compact_analytics(spark: SparkSession, path: str, new_path: str, *, video: b
     """
     ddl, tiebreak = (VIDEO_TABLE_DDL, VIDEO_TIEBREAK) if video else (CHANNEL_TABLE_DDL, CHANNEL_TIEBREAK)
     rows = read_batches(spark, path, ddl)
-    newest = latest_per_key(rows, ["doc_id", *tiebreak], [BATCH_COL]).drop(BATCH_COL)
+    newest = latest_per_key(rows, ["doc_id", *tiebreak], [LATEST_EVENT, BATCH_COL]).drop(BATCH_COL)
     write_batch(pick_winners(newest, tiebreak), new_path, 0)
     return new_path

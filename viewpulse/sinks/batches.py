@@ -10,11 +10,20 @@ resolved rows into a new folder when the number of batches grows.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
+#: Micro-batches of a stream have ids below this, batch jobs have ids above it.
+FIRST_JOB_ID = 1 << 40
+
+
+def job_batch_id() -> int:
+    """A new id for a batch job's write: the time in microseconds, so that later writes have greater ids."""
+    return time.time_ns() // 1000
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -37,10 +46,13 @@ def rebuild_table(df: DataFrame, path: str) -> int:
     the new batch id.
     """
     spark = df.sparkSession
-    ids = [spark.read.parquet(path).agg(F.max(BATCH_COL)).first()[0]] if _has_data(spark, path) else []
-    batch_id = (ids[0] + 1) if ids and ids[0] is not None else 0
+    streamed = None
+    if _has_data(spark, path):
+        streamed = spark.read.parquet(path).where(F.col(BATCH_COL) < FIRST_JOB_ID).agg(F.max(BATCH_COL)).first()[0]
+    batch_id = job_batch_id()
     write_batch(df, path, batch_id)
-    spark.createDataFrame([(batch_id,)], f"{BATCH_COL} bigint").write.mode("append").parquet(f"{path}_rebuilds")
+    marker = (batch_id, -1 if streamed is None else streamed)
+    spark.createDataFrame([marker], f"{BATCH_COL} bigint, last_streamed bigint").write.mode("append").parquet(f"{path}_rebuilds")
     return batch_id
 
 
@@ -67,8 +79,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", path).parquet(path)
     if _has_data(spark, f"{path}_rebuilds"):
-        last = spark.read.parquet(f"{path}_rebuilds").agg(F.max(BATCH_COL)).first()[0]
-        df = df.where(F.col(BATCH_COL) >= F.lit(last))
+        last = spark.read.parquet(f"{path}_rebuilds").agg(F.max(F.struct(BATCH_COL, "last_streamed"))).first()[0]
+        streamed_since = (F.col(BATCH_COL) > last.last_streamed) & (F.col(BATCH_COL) < FIRST_JOB_ID)
+        df = df.where((F.col(BATCH_COL) >= last[BATCH_COL]) | streamed_since)
     return df.select(*[f.name for f in full.fields])
 
 

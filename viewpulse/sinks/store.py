@@ -21,7 +21,7 @@ CHANNELS_DDL = (
     "channel_id string, title string, subscriber_count bigint, video_count bigint, view_count bigint, "
     f"last_updated timestamp, _arrival {ARRIVAL_DDL}"
 )
-HISTORY_DDL = f"video_id string, timestamp timestamp, statistics {STATISTICS_DDL}, date date"
+HISTORY_DDL = f"video_id string, timestamp timestamp, statistics {STATISTICS_DDL}, date date, partition int, offset bigint"
 REJECTS_DDL = "topic string, partition int, offset bigint, timestamp timestamp, value binary, reason string"
 
 
@@ -35,7 +35,7 @@ def write_channels(decoded: DataFrame, path: str, batch_id: int) -> None:
 
 def append_history(decoded: DataFrame, path: str, batch_id: int) -> None:
     """Append a batch's history rows, partitioned by date."""
-    write_batch(state.video_history_rows(decoded), path, batch_id, partition_by=["date"])
+    write_batch(state.video_history_rows(decoded, position=True), path, batch_id, partition_by=["date"])
 
 def write_rejects(rejected: DataFrame, path: str, batch_id: int) -> None:
     """Store a batch's undecodable messages with their reason."""
@@ -52,12 +52,12 @@ def read_channels(spark: SparkSession, path: str) -> DataFrame:
     return state.last_arrival(rows, "channel_id").select(*state.CHANNEL_COLUMNS)
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The video_history table (date-partitioned, so date filters prune files)."""
-    return read_batches(spark, path, HISTORY_DDL).select(*state.HISTORY_COLUMNS)
+    """The video_history table, one row per message (date-partitioned, so date filters prune files)."""
+    return read_batches(spark, path, HISTORY_DDL).drop("batch_id").distinct().select(*state.HISTORY_COLUMNS)
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """Stored undecodable messages."""
-    return read_batches(spark, path, REJECTS_DDL).drop("batch_id")
+    """Stored undecodable messages, one row per message."""
+    return read_batches(spark, path, REJECTS_DDL).drop("batch_id").distinct()
 
 
 def compact_keyed(spark: SparkSession, path: str, new_path: str, *, table: str) -> str:

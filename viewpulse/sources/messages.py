@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.config import DEFAULT_EXCLUDED_TOPICS, PROCESSING_TOPIC, WATERMARK_DELAY
+from viewpulse.config import DEFAULT_EXCLUDED_TOPICS, PROCESSING_TOPIC
 from viewpulse.schemas import MESSAGE_DDL
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -45,11 +45,11 @@ def excluding_topics(messages: DataFrame, excluded: Iterable[str] = DEFAULT_EXCL
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message position.  Copies of a message are identical rows."""
-    if messages.isStreaming:
-        return messages.withWatermark("timestamp", WATERMARK_DELAY).dropDuplicatesWithinWatermark(
-            MESSAGE_KEY
-        )
+    """One row per message position.  Copies of a message are identical rows.
+
+    A stream remembers every position it has seen.  A watermark on broker time would bound
+    that, but it would also drop the first copy of messages from a partition that lags.
+    """
     return messages.dropDuplicates(MESSAGE_KEY)
 
 

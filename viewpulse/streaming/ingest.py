@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewpulse.config import RAW_TOPIC
 from viewpulse.operators.decode import decode_snapshots, rejected_messages
 from viewpulse.sinks import store
-from viewpulse.sources.messages import distinct_messages, of_topic
+from viewpulse.sources.messages import of_topic
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,9 @@ def start_ingest(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest over a streaming message DataFrame."""
-    stream = distinct_messages(of_topic(messages, topic))
+    # Copies of a message need no removal here: current rows are resolved by arrival, and
+    # history and rejects keep the message position, by which readers drop copies.
+    stream = of_topic(messages, topic)
     writer = (
         stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, layout))
         .option("checkpointLocation", layout.checkpoint)
