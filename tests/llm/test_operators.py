@@ -151,7 +151,9 @@ def test_language_models_prefer_target(spark, odd, empty):
     target = docs.where("doc_id % 8 = 0")
     rows = language_models.score_likeness(docs, target).collect()
     assert len(rows) == 240
-    assert [r for r in rows if (r.score > 0) != (r.doc_id % 4 == 0)] == []
+    # Both models know the target's phrases, so those texts score near 0; only the background knows the others.
+    scores = [[r.score for r in rows if (r.doc_id % 4 == 0) == near] for near in (True, False)]
+    assert min(scores[0]) > -1 and max(scores[1]) < -5
     rows = language_models.score_likeness(odd, odd.where("doc_id = 5")).collect()
     assert len(rows) == odd.count() and all(np.isfinite(r.score) for r in rows)
     assert {r.score for r in rows if r.n_words == 0} == {0.0}
