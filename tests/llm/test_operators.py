@@ -4,10 +4,12 @@ Texts, credentials and pages here are made up for the tests.
 """
 
 import itertools
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -160,6 +162,34 @@ def test_language_models_prefer_target(spark, odd, empty):
     assert language_models.score_likeness(empty, empty).count() == 0
 
 
+def plain_losses(texts, target):
+    """(target_loss, background_loss) of each text, by counters over all other texts."""
+    found = []
+    for i, text in enumerate(texts):
+        found.append([])
+        sizes = [sum(len(t.split()) for j, t in enumerate(texts) if j in chosen) for chosen in (target, range(len(texts)))]
+        for chosen, size, scale in ((target, sizes[0], 1), (range(len(texts)), sizes[1], sizes[0] / sizes[1])):
+            others = [t.split() for j, t in enumerate(texts) if j in chosen and j != i]
+            one, two = Counter(w for t in others for w in t), Counter(p for t in others for p in itertools.pairwise(t))
+            total = size - (len(text.split()) if i in chosen else 0)
+            own = text.split()
+            alone = {w: (one[w] * scale + 0.1) / (total * scale + 0.1 * language_models.VOCABULARY) for w in own}
+            logs = [math.log(alone[own[0]])] + [
+                math.log(0.3 * alone[b] + 0.7 * (two[a, b] * scale + alone[b]) / (one[a] * scale + 1)) for a, b in itertools.pairwise(own)
+            ]
+            found[-1].append(-sum(logs) / len(own))
+    return found
+
+
+def test_language_models_equal_plain_counts(spark, monkeypatch):
+    rng, known = random.Random(8), words(8, 30)
+    texts = [" ".join(rng.choices(known, k=rng.randint(1, 40))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(language_models, "BLOCK_CHARS", 1000)  # several blocks and ranges
+    rows = sorted(language_models.score_likeness(docs, docs.where("doc_id < 20")).collect())
+    assert np.allclose([(r.target_loss, r.background_loss) for r in rows], plain_losses(texts, range(20)))
+
+
 def splits(word):
     return [[word[:i], *rest] for i in range(1, len(word) + 1) for rest in (splits(word[i:]) if i < len(word) else [[]])]
 

@@ -1,15 +1,19 @@
 """Document scores by the cross-entropy difference of two n-gram models.
 
 A target model learns from the documents that training data should resemble, a background
-model from all documents.  Both count words and word pairs in tables of one fixed size, so
-that they share a vocabulary, every word of the corpus counts, and a model's size does not
-grow.  A document's score is how much less the target model is surprised by a word of it,
-on average.
+model from all documents.  Both count every word and word pair of the corpus, so that they
+share one vocabulary.  A document's score is how much less the target model is surprised by
+a word of it, on average.
+
+No machine holds a whole model.  Documents are dealt to blocks of bounded length and n-grams
+to ranges of their hashes.  Each block sends the counts of its distinct n-grams to their
+ranges and gets the corpus's counts back in the same order, which are all it needs to score
+its documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,66 +22,94 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm.words import WORD, WordHashes, ngrams
 
-#: Slots for words and for word pairs; words that fall in one slot are one entry of the vocabulary.
-WORD_SLOTS, PAIR_SLOTS = 1 << 18, 1 << 20
+#: Characters of a block on average.  There are as many ranges as blocks.
+BLOCK_CHARS = 8_000_000
+#: Words that smoothing assumes to exist.  As it is the same for both models, it moves losses but hardly scores.
+VOCABULARY = 1_000_000
+COUNTS = "block long, span long, grams binary, in_target binary, in_all binary"
+
+
+def grams(texts: list[str]) -> list[np.ndarray]:
+    """Per text the keys of its words, which are even, and then of its word pairs, which are odd."""
+    known, odd = WordHashes(), np.uint64(1)
+    found = []
+    for text in texts:
+        hashes = known.of(WORD.findall(text.lower()))
+        pairs = ngrams(hashes, 2) if len(hashes) > 1 else hashes[:0]
+        found.append(np.concatenate([hashes & ~odd, pairs | odd]))
+    return found
+
+
+def _count(spans: int) -> Callable[[pa.Table], pa.Table]:
+    """The counts of a block's distinct n-grams in ascending order, a row for each range of hashes."""
+
+    def run(block: pa.Table) -> pa.Table:
+        found = grams(block["text"].to_pylist())
+        keys, places = np.unique(np.concatenate(found), return_inverse=True)
+        target = np.repeat(np.array(block["target"].to_pylist()), [len(x) for x in found])
+        in_all = np.bincount(places, minlength=len(keys)).astype("<u4")
+        in_target = np.bincount(places[target], minlength=len(keys)).astype("<u4")
+        span = ((keys >> np.uint64(32)) * np.uint64(spans) >> np.uint64(32)).astype(np.int64)
+        used, first = np.unique(span, return_index=True)
+        cuts = list(zip(first, [*first[1:], len(keys)], strict=True)) if len(used) else []
+        return pa.table({
+            "block": pa.array([block["block"][0].as_py()] * len(used), pa.int64()),
+            "span": pa.array(used, pa.int64()),
+            **{name: pa.array([x[a:b].tobytes() for a, b in cuts], pa.binary())
+               for name, x in (("grams", keys), ("in_target", in_target), ("in_all", in_all))},
+        })
 
-
-def slots(text: str, known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of the words and of the word pairs of ``text``."""
-    hashes = known.of(WORD.findall(text.lower()))
-    pairs = ngrams(hashes, 2) if len(hashes) > 1 else hashes[:0]
-    return (hashes % np.uint64(WORD_SLOTS)).astype(np.int64), WORD_SLOTS + (pairs % np.uint64(PAIR_SLOTS)).astype(np.int64)
+    return run
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per task and slot, how often it occurs in target documents and in all."""
-    known = WordHashes()
-    counts = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.int64)
-    for batch in batches:
-        found = [np.concatenate(slots(text, known)) for text in batch.column("text").to_pylist()]
-        for row, wanted in enumerate((batch.column("target").to_pylist(), [True] * len(found))):
-            some = [x for x, take in zip(found, wanted, strict=True) if take]
-            if some:
-                counts[row] += np.bincount(np.concatenate(some), minlength=counts.shape[1])
-    used = np.flatnonzero(counts[1])
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])], ["slot", "in_target", "in_all"])
+def _total(span: pa.Table) -> pa.Table:
+    """The counts of a range's n-grams over all blocks, for each block in the order it sent them."""
+    sent = [np.frombuffer(x.as_py(), np.uint64) for x in span["grams"]]
+    keys, places = np.unique(np.concatenate(sent), return_inverse=True)
+    ends = np.cumsum([len(x) for x in sent])
+    columns = {"block": span["block"], "span": span["span"]}
+    for name in ("in_target", "in_all"):
+        counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in span[name]])
+        total = np.bincount(places, counts, len(keys)).astype("<f4")[places]
+        columns[name] = pa.array([x.tobytes() for x in np.split(total, ends[:-1])], pa.binary())
+    return pa.table(columns)
 
 
-def losses(words: np.ndarray, pairs: np.ndarray, counts: np.ndarray, total: float, scale: float, seen: bool, pair_weight: float = 0.7) -> float:
-    """Mean negative log probability of a text's words.
+def mean_loss(words: np.ndarray, pairs: np.ndarray, total: float, scale: float, pair_weight: float = 0.7) -> float:
+    """Mean negative log probability of a text's words, given the counts of its words and word pairs.
 
     ``scale`` brings both models to the same number of words, so that smoothing weighs the
-    same in each.  If the model has ``seen`` the text, the text's own counts are taken out.
+    same in each.
     """
-    word, pair = counts[words].astype(float), counts[pairs].astype(float)
-    if seen:
-        for values, found in ((word, words), (pair, pairs)):
-            _, places, own = np.unique(found, return_inverse=True, return_counts=True)
-            values -= own[places]
-        total -= len(words)
-    alone = (word * scale + 0.1) / (total * scale + 0.1 * WORD_SLOTS)
-    after = alone[1:] * (1 - pair_weight) + pair_weight * (pair * scale + alone[1:]) / (word[:-1] * scale + 1)
+    alone = (words * scale + 0.1) / (max(total, 1.0) * scale + 0.1 * VOCABULARY)
+    after = alone[1:] * (1 - pair_weight) + pair_weight * (pairs * scale + alone[1:]) / (words[:-1] * scale + 1)
     return float(-(np.log(alone[0]) + np.log(after).sum()) / len(words))
 
 
-def _score(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = WordHashes(), counts.value
-        totals = model[:, :WORD_SLOTS].sum(axis=1).astype(float)
-        scale = totals[0] / max(totals[1], 1.0)
-        for batch in batches:
-            out = []
-            for text, target in zip(batch.column("text").to_pylist(), batch.column("target").to_pylist(), strict=True):
-                words, pairs = slots(text, known)
-                if len(words):
-                    out.append((len(words), losses(words, pairs, model[0], totals[0], 1.0, target), losses(words, pairs, model[1], totals[1], scale, True)))
-                else:
-                    out.append((0, 0.0, 0.0))
-            n, near, far = zip(*out, strict=True) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(near, pa.float64()), pa.array(far, pa.float64())],
-                ["doc_id", "n_words", "target_loss", "background_loss"],
-            )
+def _score(target_words: int, all_words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    scale = target_words / max(all_words, 1)
+
+    def run(block: pa.Table, totals: pa.Table) -> pa.Table:
+        found = grams(block["text"].to_pylist())
+        places = np.unique(np.concatenate(found), return_inverse=True)[1] if found else np.zeros(0, np.int64)
+        totals = totals.sort_by("span")
+        near, far = (np.frombuffer(b"".join(totals[name].to_pylist()), "<f4")[places].astype(float) for name in ("in_target", "in_all"))
+        out, end = [], 0
+        for keys, target in zip(found, block["target"].to_pylist(), strict=True):
+            start, end = end, end + len(keys)
+            n = (len(keys) + 1) // 2
+            if not n:
+                out.append((0, 0.0, 0.0))
+                continue
+            _, own, times = np.unique(keys, return_inverse=True, return_counts=True)
+            own = times[own]  # each text is scored as if the models hadn't seen it
+            a, b = np.maximum(near[start:end] - own * target, 0), np.maximum(far[start:end] - own, 0)
+            out.append((n, mean_loss(a[:n], a[n:], target_words - n * target, 1.0), mean_loss(b[:n], b[n:], all_words - n, scale)))
+        n, target_loss, background_loss = zip(*out, strict=True) if out else ((), (), ())
+        return pa.table({
+            "doc_id": block["doc_id"], "n_words": pa.array(n, pa.int64()),
+            "target_loss": pa.array(target_loss, pa.float64()), "background_loss": pa.array(background_loss, pa.float64()),
+        })
 
     return run
 
@@ -90,17 +122,18 @@ def score_likeness(docs: DataFrame, target: DataFrame) -> DataFrame:
     the models had not seen it.  Null texts and texts without words have losses and score 0.
     Repeated rows count as often as they occur.
     """
-    spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    kind = docs.schema["doc_id"].dataType.simpleString()
     wanted = target.select("doc_id").where("doc_id is not null").distinct().withColumn("target", F.lit(True))
     marked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, "doc_id", "left")
     marked = marked.withColumn("target", F.coalesce("target", F.lit(False)))
-    rows = (
-        marked.select("text", "target").mapInArrow(_count, "slot long, in_target long, in_all long")
-        .groupBy("slot").agg(F.sum("in_target"), F.sum("in_all")).toArrow()
-    )  # a row for each slot at most
-    counts = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.int64)
-    for i in range(2):
-        counts[i, rows.column(0).to_numpy()] = rows.column(i + 1).to_numpy()
-    shared = spark.sparkContext.broadcast(counts)
-    scored = marked.mapInArrow(_score(shared), f"doc_id {kind}, n_words long, target_loss double, background_loss double")
+    words = F.regexp_count("text", F.lit(r"(?U)\w+")).cast("long")
+    chars, target_words, all_words = (x or 0 for x in marked.agg(F.sum(F.length("text")), F.sum(F.when(F.col("target"), words)), F.sum(words)).first())
+    n = chars // BLOCK_CHARS + 1
+    # Dealt once: Spark reuses this exchange for counting and scoring.
+    blocks = marked.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n))).repartition("block")
+    counts = blocks.groupBy("block").applyInArrow(_count(n), COUNTS)
+    totals = counts.groupBy("span").applyInArrow(_total, "block long, span long, in_target binary, in_all binary")
+    scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+        _score(target_words, all_words), f"doc_id {kind}, n_words long, target_loss double, background_loss double"
+    )
     return scored.withColumn("score", F.col("background_loss") - F.col("target_loss"))
