@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from viewpulse.llm.words import WORD, WordHashes, ngrams
 BLOCK_CHARS = 8_000_000
 #: Words that smoothing assumes to exist.  As it is the same for both models, it moves losses but hardly scores.
 VOCABULARY = 1_000_000
+NONE = np.zeros(0, np.uint64)
 COUNTS = "block long, span long, grams binary, in_target binary, in_all binary"
 
 
@@ -40,13 +42,21 @@ def grams(texts: list[str]) -> list[np.ndarray]:
     return found
 
 
+def _documents(block: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a block and whether each is a target; a row without text names a target."""
+    named = pc.is_null(block["text"])
+    docs = block.filter(pc.invert(named))
+    return docs, pc.is_in(docs["doc_id"], value_set=block.filter(named)["doc_id"].combine_chunks()).to_numpy()
+
+
 def _count(spans: int) -> Callable[[pa.Table], pa.Table]:
     """The counts of a block's distinct n-grams in ascending order, a row for each range of hashes."""
 
     def run(block: pa.Table) -> pa.Table:
-        found = grams(block["text"].to_pylist())
-        keys, places = np.unique(np.concatenate(found), return_inverse=True)
-        target = np.repeat(np.array(block["target"].to_pylist()), [len(x) for x in found])
+        docs, is_target = _documents(block)
+        found = grams(docs["text"].to_pylist())
+        keys, places = np.unique(np.concatenate([NONE, *found]), return_inverse=True)
+        target = np.repeat(is_target, [len(x) for x in found])
         in_all = np.bincount(places, minlength=len(keys)).astype("<u4")
         in_target = np.bincount(places[target], minlength=len(keys)).astype("<u4")
         span = ((keys >> np.uint64(32)) * np.uint64(spans) >> np.uint64(32)).astype(np.int64)
@@ -90,12 +100,13 @@ def _score(target_words: int, all_words: int) -> Callable[[pa.Table, pa.Table],
     scale = target_words / max(all_words, 1)
 
     def run(block: pa.Table, totals: pa.Table) -> pa.Table:
-        found = grams(block["text"].to_pylist())
-        places = np.unique(np.concatenate(found), return_inverse=True)[1] if found else np.zeros(0, np.int64)
+        docs, is_target = _documents(block)
+        found = grams(docs["text"].to_pylist())
+        places = np.unique(np.concatenate([NONE, *found]), return_inverse=True)[1]
         totals = totals.sort_by("span")
         near, far = (np.frombuffer(b"".join(totals[name].to_pylist()), "<f4")[places].astype(float) for name in ("in_target", "in_all"))
         out, end = [], 0
-        for keys, target in zip(found, block["target"].to_pylist(), strict=True):
+        for keys, target in zip(found, is_target.tolist(), strict=True):
             start, end = end, end + len(keys)
             n = (len(keys) + 1) // 2
             if not n:
@@ -107,7 +118,7 @@ def _score(target_words: int, all_words: int) -> Callable[[pa.Table, pa.Table],
             out.append((n, mean_loss(a[:n], a[n:], target_words - n * target, 1.0), mean_loss(b[:n], b[n:], all_words - n, scale)))
         n, target_loss, background_loss = zip(*out, strict=True) if out else ((), (), ())
         return pa.table({
-            "doc_id": block["doc_id"], "n_words": pa.array(n, pa.int64()),
+            "doc_id": docs["doc_id"], "n_words": pa.array(n, pa.int64()),
             "target_loss": pa.array(target_loss, pa.float64()), "background_loss": pa.array(background_loss, pa.float64()),
         })
 
@@ -123,14 +134,15 @@ def score_likeness(docs: DataFrame, target: DataFrame) -> DataFrame:
     Repeated rows count as often as they occur.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    wanted = target.select("doc_id").where("doc_id is not null").distinct().withColumn("target", F.lit(True))
-    marked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, "doc_id", "left")
-    marked = marked.withColumn("target", F.coalesce("target", F.lit(False)))
-    words = F.regexp_count("text", F.lit(r"(?U)\w+")).cast("long")
-    chars, target_words, all_words = (x or 0 for x in marked.agg(F.sum(F.length("text")), F.sum(F.when(F.col("target"), words)), F.sum(words)).first())
+    wanted = target.select("doc_id").where("doc_id is not null").distinct()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sizes = texts.select("doc_id", F.length("text").alias("chars"), F.regexp_count("text", F.lit(r"(?U)\w+")).cast("long").alias("words"))
+    sizes = sizes.join(wanted.withColumn("target", F.lit(True)), "doc_id", "left")
+    chars, all_words, target_words = (x or 0 for x in sizes.agg(F.sum("chars"), F.sum("words"), F.sum(F.when(F.col("target"), F.col("words")))).first())
     n = chars // BLOCK_CHARS + 1
-    # Dealt once: Spark reuses this exchange for counting and scoring.
-    blocks = marked.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n))).repartition("block")
+    # Targets go to the blocks as rows without text, so that texts move once: Spark reuses this exchange for counting and scoring.
+    rows = texts.union(wanted.select("doc_id", F.lit(None).cast("string")))
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")), F.lit(n))).repartition("block")
     counts = blocks.groupBy("block").applyInArrow(_count(n), COUNTS)
     totals = counts.groupBy("span").applyInArrow(_total, "block long, span long, in_target binary, in_all binary")
     scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
