@@ -39,7 +39,8 @@ class ChunkIds(dict):
         plain = [x for x in new if "<|" not in x]
         for i in range(0, len(plain), 500):
             some = plain[i : i + 500]
-            ids = np.array(self.tokenizer.encode(self.part.join(some), add_special_tokens=False).ids, "<u2")
+            # Only the batch call can leave out the places of tokens, which take half of the time.
+            ids = np.array(self.tokenizer.encode_batch_fast([self.part.join(some)], add_special_tokens=False)[0].ids, "<u2")
             cuts = np.flatnonzero(ids == self.part_id)
             for chunk, start, end in zip(some, [0, *(cuts + 1)], [*cuts, len(ids)], strict=True):
                 self[chunk] = ids[start:end].tobytes()
