@@ -198,7 +198,7 @@ def test_discover_matches_brute_force(spark, data):
 def test_title_search_modes(spark, sf001):
     any_hits = {r.video_id for r in C.title_search(spark, sf001, query="  VEGAN Café ", mode="any").collect()}
     all_hits = {r.video_id for r in C.title_search(spark, sf001, query="vegan cafe", mode="all").collect()}
-    assert all_hits <= any_hits
+    assert all_hits and all_hits < any_hits
     assert C.title_search(spark, sf001, query=" !! ", mode="any").count() == 0
 
 

@@ -34,8 +34,15 @@ def check_lookback_hours(hours: float) -> float:
     return hours
 
 
-def _window_bounds(as_of: datetime, hours: float) -> tuple[Column, Column]:
-    return _ts_lit(as_of - timedelta(hours=hours)), _ts_lit(as_of)
+def recent(rows: DataFrame, as_of: datetime, hours: float) -> DataFrame:
+    """Stats rows with ``ts`` in ``[as_of - hours, as_of]``.
+
+    Parsed times can't reach the scan, so whole dates bound the stored text too.  They leave
+    two days of slack at both ends, more than any offset from UTC.
+    """
+    since = as_of - timedelta(hours=hours)
+    near = F.col("timestamp").between((since - timedelta(days=2)).date().isoformat(), (as_of + timedelta(days=3)).date().isoformat())
+    return with_stored_ts(rows.where(near)).where(F.col(STORED_TS).between(_ts_lit(since), _ts_lit(as_of)))
 
 
 def with_stored_ts(rows: DataFrame) -> DataFrame:
@@ -44,40 +51,15 @@ def with_stored_ts(rows: DataFrame) -> DataFrame:
 
 
 def channel_stats_lookback(valid_channel_stats: DataFrame, as_of: datetime, hours: float = LOOKBACK_HOURS) -> DataFrame:
-    """Channel stats rows with ``ts`` in ``[as_of - hours, as_of]``, oldest first."""
-    lo, hi = _window_bounds(as_of, check_lookback_hours(hours))
-    rows = with_stored_ts(valid_channel_stats)
-    return rows.where(F.col(STORED_TS).between(lo, hi)).orderBy(STORED_TS)
+    """Channel stats rows with ``ts`` in ``[as_of - hours, as_of]``."""
+    return recent(valid_channel_stats, as_of, check_lookback_hours(hours))
 
 
 def video_stats_lookback(
     valid_video_stats: DataFrame, channel_id: str, as_of: datetime, hours: float = LOOKBACK_HOURS
 ) -> DataFrame:
-    """One channel's video stats rows with ``ts`` in ``[as_of - hours, as_of]``, oldest first."""
-    lo, hi = _window_bounds(as_of, check_lookback_hours(hours))
-    rows = with_stored_ts(valid_video_stats.where(F.col("channel_id") == F.lit(channel_id)))
-    return rows.where(F.col(STORED_TS).between(lo, hi)).orderBy(STORED_TS)
-
-
-def channel_by_title(lookback: DataFrame, title: str) -> DataFrame:
-    """The channel id of the earliest look-back row with exactly this title (no row if none)."""
-    return (
-        lookback.where(F.col("channel_title") == F.lit(title))
-        .orderBy(STORED_TS, "channel_id")
-        .limit(1)
-        .select("channel_id")
-    )
-
-
-def channel_drilldown(lookback: DataFrame, valid_video_stats: DataFrame, title: str, as_of: datetime, hours: float) -> DataFrame:
-    """Recent video stats rows of the channel chosen by title."""
-    chosen = channel_by_title(lookback, title)
-    lo, hi = _window_bounds(as_of, hours)
-    rows = with_stored_ts(valid_video_stats).where(F.col(STORED_TS).between(lo, hi))
-    return rows.join(F.broadcast(chosen), "channel_id", "left_semi").select(
-        "video_id", "title", "channel_id", "channel_title", "publish_date", "view_count", "like_count",
-        "timestamp", STORED_TS,
-    ).orderBy(STORED_TS)
+    """One channel's video stats rows with ``ts`` in ``[as_of - hours, as_of]``."""
+    return recent(valid_video_stats.where(F.col("channel_id") == F.lit(channel_id)), as_of, check_lookback_hours(hours))
 
 
 def engagement_series(lookback: DataFrame) -> DataFrame:
@@ -213,7 +195,7 @@ def trending_videos(video_rows: DataFrame, as_of: datetime, hours: float = LOOKB
     Groups of one video (renames, several channels) are summed per video_id; the title
     and channel title shown are those of the video's newest window.  Ties by video_id.
     """
-    lo, hi = _window_bounds(as_of, hours)
+    lo, hi = _ts_lit(as_of - timedelta(hours=hours)), _ts_lit(as_of)
     inside = video_rows.where((F.col("window_start") >= lo) & (F.col("window_end") <= hi) & F.col("video_id").isNotNull())
     per_video = inside.groupBy("video_id").agg(
         F.sum("views_growth").alias("views_growth"),

@@ -44,7 +44,8 @@ def _chosen_title(lookback: DataFrame, title: str | None) -> DataFrame:
     """One-row DataFrame with the chosen title (the first listed one by default)."""
     if title is not None:
         return lookback.sparkSession.createDataFrame([(title,)], "channel_title string")
-    return r.channel_titles(lookback).where(F.col("position") == 1).select("channel_title")
+    first = F.min(F.struct(r.STORED_TS, "channel_title")).alias("first")
+    return lookback.where(F.col("channel_title").isNotNull()).agg(first).select("first.channel_title")
 
 
 def _chosen_channel(lookback: DataFrame, title: str | None) -> DataFrame:
@@ -58,12 +59,10 @@ def _video_lookback(spark, data_dir, channel_id, as_of, hours, title=None) -> Da
     if channel_id is not None:
         return r.video_stats_lookback(videos, channel_id, as_of, hours)
     chosen = _chosen_channel(_lookback(spark, data_dir, as_of, hours), title)
-    lo, hi = r._window_bounds(as_of, hours)
-    rows = r.with_stored_ts(videos).where(F.col(r.STORED_TS).between(lo, hi))
-    return rows.join(F.broadcast(chosen), "channel_id", "left_semi").select(
+    return r.recent(videos, as_of, hours).join(F.broadcast(chosen), "channel_id", "left_semi").select(
         "video_id", "title", "channel_id", "channel_title", "publish_date", "view_count", "like_count",
         "timestamp", r.STORED_TS,
-    ).orderBy(r.STORED_TS)
+    )
 
 
 def validate_video_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,14 +83,14 @@ def validate_channel_stats(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def channel_stats_lookback(spark, data_dir, as_of: datetime = DEFAULT_AS_OF, hours: float = LOOKBACK_HOURS) -> DataFrame:
     """Valid channel stats rows of the last ``hours`` before ``as_of``, oldest first."""
-    return _lookback(spark, data_dir, as_of, hours)
+    return _lookback(spark, data_dir, as_of, hours).orderBy(r.STORED_TS)
 
 
 def video_stats_lookback(
     spark, data_dir, channel_id: str | None = None, as_of: datetime = DEFAULT_AS_OF, hours: float = LOOKBACK_HOURS
 ) -> DataFrame:
     """One channel's valid video stats rows of the last ``hours``, oldest first."""
-    return _video_lookback(spark, data_dir, channel_id, as_of, hours)
+    return _video_lookback(spark, data_dir, channel_id, as_of, hours).orderBy(r.STORED_TS)
 
 
 def channel_by_title(spark, data_dir, title: str | None = None, as_of: datetime = DEFAULT_AS_OF, hours: float = LOOKBACK_HOURS) -> DataFrame:
@@ -101,7 +100,7 @@ def channel_by_title(spark, data_dir, title: str | None = None, as_of: datetime
 
 def channel_drilldown(spark, data_dir, title: str | None = None, as_of: datetime = DEFAULT_AS_OF, hours: float = LOOKBACK_HOURS) -> DataFrame:
     """Recent video stats rows of the channel a title resolves to."""
-    return _video_lookback(spark, data_dir, None, as_of, hours, title)
+    return _video_lookback(spark, data_dir, None, as_of, hours, title).orderBy(r.STORED_TS)
 
 
 def engagement_series(spark, data_dir, as_of: datetime = DEFAULT_AS_OF, hours: float = LOOKBACK_HOURS) -> DataFrame:
@@ -200,9 +199,7 @@ def dashboard_report(
         r.engagement_series(lookback).write.mode("errorifexists").parquet(f"{base}/engagement_series")
         r.top_channels(lookback).write.mode("errorifexists").parquet(f"{base}/top_channels")
         chosen = _chosen_channel(lookback, title)
-        lo, hi = r._window_bounds(as_of, hours)
-        videos = r.with_stored_ts(_video_stats(spark, data_dir)).where(F.col(r.STORED_TS).between(lo, hi))
-        drill = videos.join(F.broadcast(chosen), "channel_id", "left_semi").persist()
+        drill = r.recent(_video_stats(spark, data_dir), as_of, hours).join(F.broadcast(chosen), "channel_id", "left_semi").persist()
         try:
             r.video_metric_series(drill).write.mode("errorifexists").parquet(f"{base}/video_metric_series")
             r.video_details(drill).write.mode("errorifexists").parquet(f"{base}/video_details")
