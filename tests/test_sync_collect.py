@@ -30,7 +30,7 @@ def _video_doc(**over):
 def sync_dir(spark, tmp_path_factory):
     d = str(tmp_path_factory.mktemp("sync"))
     docs = [
-        ("k1", "video_analytics", _video_doc(total_views=3.7)),
+        ("k1", "video_analytics", _video_doc(total_views=3.7, region={"code": "AT"}, tags=[1, "b"], note=None)),
         ("k2", "video_analytics", _video_doc(total_views="12", window_start="2024-01-01T14:00:00Z")),
         ("k3", "video_analytics", _video_doc(total_views="3.7")),
         ("k4", "video_analytics", _video_doc(total_views=None)),
@@ -68,6 +68,12 @@ def test_sync_inserts_once_per_id_and_never_overwrites(spark, sync_dir, tmp_path
     assert ("video_analytics", "v1_2024-01-01T14:00:00Z") not in inserted
     assert inserted[("video_analytics", "v1_2024-01-01T15:00:00Z")] == "k8"
     assert inserted[("video_analytics", "v1_2024-01-01T12:00:00Z")] == "k1"
+    bodies = {r.doc_key: json.loads(r.body) for r in spark.read.parquet(out).collect()}
+    assert bodies["k1"] == json.loads(_video_doc(
+        _id=..., total_views=3, region={"code": "AT"}, tags=[1, "b"], note=None,
+        window_start="2024-01-01T12:00:00Z", window_end="2024-01-01T13:00:00Z",
+    ))
+    assert "_id" not in bodies["k8"] and len(bodies["k8"]) == 18
     counts = {r.index_name: r for r in Y.sync_counts(spark, sync_dir, out).collect()}
     assert counts["video_analytics"].missing == 0 and counts["video_analytics"].inserted == 0
     assert counts["channel_analytics"].source_rows == 0

@@ -40,6 +40,12 @@ def _typed(member: str, kind: str, text: str, typ: str, time_field: bool) -> Col
     )
 
 
+def _others(body: Column, names: list[str]) -> Column:
+    """The members of a body but for ``names`` and the source's own ``_id``, as JSON text."""
+    members = F.try_variant_get(body, "$", "map<string, variant>")
+    return F.to_json(F.map_filter(members, lambda name, _: ~name.isin("_id", *names)))
+
+
 def prepare_documents(docs: DataFrame, fields: list[tuple[str, str]], *, with_entity: bool = False) -> DataFrame:
     """Typed documents with ``valid`` and ``reason`` (the first field that failed).
 
@@ -47,14 +53,15 @@ def prepare_documents(docs: DataFrame, fields: list[tuple[str, str]], *, with_en
     the verdict are computed in successive projections, so no expression repeats
     another's subtree.  ``with_entity`` adds ``has_video_id``: whether the body holds a
     non-null ``video_id`` member, which decides the entity of the document id, and
-    ``entity_id``, that member as text.
+    ``entity_id``, that member as text, and ``others``, all members beyond ``fields`` and
+    ``_id`` as a JSON object.
     """
     names = [n for n, _ in fields]
     v = strict_variant(F.col("body"))
     stage = docs.select("doc_key", v.alias("_v"))
     vid = F.try_variant_get(F.col("_v"), '$["video_id"]', "variant")
-    extra = [(vid.isNotNull() & ~F.is_variant_null(vid)).alias("has_video_id"), F.try_variant_get(vid, "$", "string").alias("entity_id")] if with_entity else []
-    keep = ["has_video_id", "entity_id"] if with_entity else []
+    extra = [(vid.isNotNull() & ~F.is_variant_null(vid)).alias("has_video_id"), F.try_variant_get(vid, "$", "string").alias("entity_id"), _others(F.col("_v"), names).alias("others")] if with_entity else []
+    keep = ["has_video_id", "entity_id", "others"] if with_entity else []
     stage = stage.select(
         "doc_key",
         *extra,

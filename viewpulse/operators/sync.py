@@ -37,10 +37,16 @@ def one_per_id(missing: DataFrame) -> DataFrame:
 
 
 def index_rows(winners: DataFrame, fields: list[str], indexed_at) -> DataFrame:
-    """Index documents (doc_id, index_name, body, indexed_at) of the chosen documents."""
+    """Index documents (doc_id, index_name, body, indexed_at, doc_key) of the chosen documents.
+
+    The body holds the prepared ``fields`` and, unchanged, all other members of the source but its ``_id``.
+    """
+    prepared = F.to_json(F.struct(*[F.col(f) for f in fields]))
+    whole = F.concat(F.regexp_replace(prepared, r"\}$", ","), F.expr("substr(others, 2)"))
     return winners.select(
         "doc_id",
         "index_name",
-        F.to_json(F.struct(*[F.col(f) for f in fields])).alias("body"),
+        F.when(F.col("others") != "{}", whole).otherwise(prepared).alias("body"),
         F.lit(indexed_at).cast("timestamp").alias("indexed_at"),
+        "doc_key",
     )

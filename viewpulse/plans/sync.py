@@ -64,7 +64,7 @@ def _candidates(documents: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]
         src = scan_collection(documents, index_name)
         prepared = prep.prepare_documents(src, fields, with_entity=True)
         keyed = s.target_ids(prepared).withColumn("index_name", F.lit(index_name))
-        keyed_all.append(keyed.select("index_name", "doc_id", "doc_key", *[n for n, _ in fields]))
+        keyed_all.append(keyed.select("index_name", "doc_id", "doc_key", "others", *[n for n, _ in fields]))
         counts.append(
             prepared.agg(
                 F.count(F.lit(1)).alias("source_rows"), F.count_if(~F.col("valid")).alias("rejected")
@@ -108,10 +108,7 @@ class SyncRun:
         self.before = before
         self.missing = [s.missing_documents(k, before) for k in keyed]
         self.winners = [
-            s.index_rows(s.one_per_id(m), [n for n, _ in fields], indexed_at).join(
-                s.one_per_id(m).select("index_name", "doc_id", "doc_key"), ["index_name", "doc_id"]
-            )
-            for m, (_, fields) in zip(self.missing, INDEXES)
+            s.index_rows(s.one_per_id(m), [n for n, _ in fields], indexed_at) for m, (_, fields) in zip(self.missing, INDEXES)
         ]
 
     def insert(self) -> None:
