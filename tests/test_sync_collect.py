@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 import pytest
@@ -216,3 +216,17 @@ def test_payloads_without_optional_parts(spark, payload_dir, tmp_path):
     spark.read.parquet(f"{payload_dir}/channel_payloads.parquet").write.parquet(f"{d}/channel_payloads.parquet")
     snaps = C.build_snapshots(spark, d).collect()
     assert snaps and all(s.topic_categories == [] and s.embeddable is True and s.privacy_status == "" for s in snaps)
+
+
+def test_collect_cycle_publishes_the_latest_fetch_of_each_entry(spark, sf0001):
+    as_of = datetime(2026, 3, 31, tzinfo=UTC)
+    until = as_of.replace(tzinfo=None)
+    latest = {}
+    for id_, fetched in spark.read.parquet(f"{sf0001}/video_payloads.parquet").select("id", "fetched_at").collect():
+        if fetched <= until:
+            latest[id_] = max(latest.get(id_, fetched), fetched)
+    built = {r.video_id for r in C.build_snapshots(spark, sf0001).collect() if r.timestamp == latest.get(r.video_id)}
+    work = C.collection_worklist(spark, sf0001, published_after=as_of - timedelta(hours=24)).collect()
+    want = sorted(r.video_id for r in work if r.video_id in built)
+    sent = C.collect_cycle(spark, sf0001, as_of=as_of).collect()
+    assert want and sorted(r.video_id for r in sent) == sorted(want * 2)

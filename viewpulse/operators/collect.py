@@ -110,7 +110,8 @@ def attach_channel_counters(payloads: DataFrame, channels: DataFrame, bucket: st
 
 def enrich_with_channel(payloads: DataFrame, channels: DataFrame, bucket: str = "1 hour") -> DataFrame:
     """id, fetched_at, channel id and title (from the video payload) and the current channel counters."""
-    return attach_channel_counters(payloads, channels, bucket).select(
+    names = F.struct("snippet.channelId", "snippet.channelTitle").alias("snippet")
+    return attach_channel_counters(payloads.select("id", "fetched_at", names), channels, bucket).select(
         "id", "fetched_at", F.col("snippet.channelId").alias("channel_id"),
         F.col("snippet.channelTitle").alias("channel_title"), "subscriber_count", "video_count",
         F.col("channel_view_count").alias("view_count"),
