@@ -330,6 +330,27 @@ def test_packing_puts_neighbours_together():
     assert [{doc % 2 for doc, _, _, sequence, _ in pieces if sequence == s} for s in (0, 1)] == [{0}, {1}]
 
 
+def test_packing_deals_related_documents_to_one_shard(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 8000)
+    rng, topics, common = random.Random(4), [words(100 + i, 60) for i in range(30)], words(99, 200)
+    texts = [(i, " ".join(rng.choices(topics[i % 30], k=40) + rng.choices(common, k=40))) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    rows = packing.pack_documents(docs, window=1024).collect()
+    assert len({r.sequence_id >> 32 for r in rows}) > 10
+    assert {r.doc_id for r in rows} == set(range(600))
+    windows = {}
+    for r in rows:
+        windows.setdefault(r.sequence_id, []).append(r.doc_id % 30)
+    pairs = [a == b for x in windows.values() for a, b in itertools.combinations(x, 2)]
+    assert sum(pairs) > 0.5 * len(pairs)  # a thirtieth if dealt at random
+
+
+def test_packing_splits_copies_by_size():
+    vectors = np.ones((50, packing.DIMENSIONS), np.float32)
+    tree = packing.shard_tree(vectors, np.full(50, 100.0), 1000)
+    assert tree.parts.tolist() == [5] and set(tree.leaves(vectors)) == {0}
+
+
 def test_held_out_quality(spark, sf001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     rows = [r for r in queries.document_quality(spark, sf001).collect() if r.held_out and r.doc_id in labels]

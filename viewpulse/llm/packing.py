@@ -1,7 +1,8 @@
 """Pack documents into fixed token windows, neighbours by content together.
 
 Token ids are computed once and stored.  Documents are then dealt to shards of bounded
-token count.  Each shard builds a BM25 inverted index over its token ids, with document
+token count by content: a tree of two-way splits, learned from a sample, leads documents
+with the same rare terms to the same shard.  Each shard builds a BM25 inverted index over its token ids, with document
 frequencies of the whole corpus; a seed document's best unused neighbours fill the rest of
 its window.  The document that no longer fits is cut and seeds the next window, so that
 only a shard's last window can stay short.
@@ -9,9 +10,11 @@ only a shard's last window can stay short.
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,93 @@ from viewpulse.session import run_dir
 WINDOW = 2048
 #: Tokens of a shard on average: its index then takes a few tens of MB.
 SHARD_TOKENS = 2_000_000
+#: Documents sampled for each shard, and at least: 256 bytes each on the driver.
+SHARD_SAMPLE, LEAST_SAMPLE = 64, 4000
+#: Length of the vectors that documents are compared by when they are dealt to shards.
+DIMENSIONS = 64
 PIECES = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+class ContentVectors:
+    """Unit vectors of documents: random projections of their terms' weights."""
+
+    def __init__(self, idf: np.ndarray):
+        signs = np.random.default_rng(0).integers(0, 2, (len(idf), DIMENSIONS), np.int8)
+        self.terms = (signs * 2 - 1) * idf.astype(np.float32)[:, None]
+
+    def of(self, docs: list[np.ndarray]) -> np.ndarray:
+        out = np.zeros((len(docs), DIMENSIONS), np.float32)
+        for row, ids in zip(out, docs, strict=True):
+            row += self.terms[np.unique(ids)].sum(0)
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+class ShardTree(NamedTuple):
+    """Two-way splits by a plane each; a child below 0 is the leaf ``-1 - child``."""
+
+    planes: np.ndarray
+    limits: np.ndarray
+    children: np.ndarray
+    first: np.ndarray  # of each leaf's shards
+    parts: np.ndarray  # their number: more than one if a leaf's documents are too much for a shard
+
+    def leaves(self, vectors: np.ndarray) -> np.ndarray:
+        at = np.zeros(len(vectors), np.int64) if len(self.planes) else np.full(len(vectors), -1)
+        while len(rows := np.flatnonzero(at >= 0)):
+            nodes = at[rows]
+            side = np.einsum("ij,ij->i", vectors[rows], self.planes[nodes]) > self.limits[nodes]
+            at[rows] = self.children[nodes, side.astype(int)]
+        return -1 - at
+
+
+def _halves(vectors: np.ndarray) -> tuple[np.ndarray, float] | None:
+    """The plane between the two clusters of ``vectors``; None if they are all alike."""
+    a = vectors[np.argmin(vectors @ vectors[0])]
+    b = vectors[np.argmin(vectors @ a)]
+    for _ in range(8):
+        plane, limit = b - a, float((b - a) @ (a + b)) / 2
+        side = vectors @ plane > limit
+        if side.all() or not side.any():
+            return None
+        a, b = vectors[~side].mean(0), vectors[side].mean(0)
+    return plane, limit
+
+
+def shard_tree(vectors: np.ndarray, tokens: np.ndarray, shard_tokens: float) -> ShardTree:
+    """Shards of at most about ``shard_tokens`` for documents like the sampled ones, which stand for ``tokens`` each.
+
+    Groups are split until they fit; small neighbouring ones then share a shard.
+    """
+    planes, limits, children, sizes = [], [], [], []
+    todo = [(np.arange(len(vectors)), None)]
+    while todo:
+        rows, parent = todo.pop()
+        size = float(tokens[rows].sum())
+        split = _halves(vectors[rows]) if size > shard_tokens else None
+        here = len(planes) if split else -1 - len(sizes)
+        if parent:
+            children[parent[0]][parent[1]] = here
+        if split:
+            side = vectors[rows] @ split[0] > split[1]
+            planes.append(split[0])
+            limits.append(split[1])
+            children.append([0, 0])
+            todo += [(rows[side], (here, 1)), (rows[~side], (here, 0))]
+        else:
+            sizes.append(size)
+    first, parts, shard, filled = [], [], 0, 0.0
+    for size in sizes:
+        if filled and filled + size > shard_tokens:
+            shard, filled = shard + 1, 0.0
+        first.append(shard)
+        parts.append(max(1, math.ceil(size / shard_tokens)))
+        shard, filled = shard + parts[-1] - 1, filled + size / parts[-1]
+    return ShardTree(
+        np.array(planes, np.float32).reshape(-1, vectors.shape[1]), np.array(limits, np.float32),
+        np.array(children, np.int64).reshape(-1, 2), np.array(first), np.array(parts),
+    )
+
+
 class ShardIndex:
     """BM25 over the token ids of a shard's documents."""
 
@@ -99,6 +186,47 @@ def _document_frequencies(size: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
+def _sample_vectors(idf: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = ContentVectors(idf)
+        for batch in batches:
+            docs = [np.frombuffer(ids, "<u2") for ids in batch.column("ids").to_pylist()]
+            rows = [row.tobytes() for row in vectors.of(docs)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(map(len, docs), pa.int64())], ["vector", "tokens"])
+
+    return run
+
+
+def _deal(idf: np.ndarray, tree: ShardTree) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds each document's shard; those of a leaf with several shards are spread by ``mark``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = ContentVectors(idf)
+        for batch in batches:
+            leaves = tree.leaves(vectors.of([np.frombuffer(ids, "<u2") for ids in batch.column("ids").to_pylist()]))
+            shards = tree.first[leaves] + batch.column("mark").to_numpy() % tree.parts[leaves]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(shards, pa.int32())], ["doc_id", "ids", "shard"])
+
+    return run
+
+
+def deal_to_shards(stored: DataFrame, idf: np.ndarray, total: int, count: int) -> DataFrame:
+    """``stored`` (doc_id, ids) with one partition for each shard of documents alike."""
+    # Hashing the ids too spreads documents that share a doc_id.
+    marked = stored.withColumn("mark", F.xxhash64("doc_id", "ids"))
+    wanted = max(LEAST_SAMPLE, SHARD_SAMPLE * total / SHARD_TOKENS)
+    share = min(1.0, wanted / count)
+    sample = marked.where(F.pmod("mark", F.lit(1_000_003)) < share * 1_000_003).select("ids")
+    rows = sample.mapInArrow(_sample_vectors(idf), "vector binary, tokens long").toArrow()
+    vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
+    tokens = rows["tokens"].to_numpy()
+    order = np.lexsort([*vectors.T[:4], tokens])
+    tree = shard_tree(vectors[order], tokens[order] * (total / max(1, tokens.sum())), SHARD_TOKENS)
+    kind = stored.schema["doc_id"].dataType.simpleString()
+    dealt = marked.mapInArrow(_deal(idf, tree), f"doc_id {kind}, ids binary, shard int")
+    return dealt.repartitionById(int((tree.first + tree.parts).max()), "shard").drop("shard")
+
+
 def _pack(idf: np.ndarray, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -143,8 +271,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
         df[row[0]] = row[1]
     idf = np.log1p((count - df + 0.5) / (df + 0.5))
     kind = docs.schema["doc_id"].dataType
-    shards = max(1, round(total / SHARD_TOKENS))
-    # Hashing the ids too spreads documents that share a doc_id.
-    return stored.repartition(shards, F.xxhash64("doc_id", "ids")).mapInArrow(
-        _pack(idf, window), PIECES.format(id=kind.simpleString())
-    )
+    # What fits in one shard needs no dealing.
+    sharded = stored.repartition(1) if total < 1.5 * SHARD_TOKENS else deal_to_shards(stored, idf, int(total), count)
+    return sharded.mapInArrow(_pack(idf, window), PIECES.format(id=kind.simpleString()))
