@@ -278,6 +278,19 @@ def test_benchmark_leaks(spark, odd, empty):
     assert decontamination.benchmark_leaks(empty, benchmark).count() == 0 and decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_leaks_with_words_inserted_or_left_out(spark):
+    item = "the old train leaves our small station with forty people for Paris and then carries them along the river before noon"
+    texts = [
+        item.replace("for Paris", "bound for Paris"), item.replace("forty ", ""), item.replace("Paris", "New York"), item.replace("for Paris and", "and"),
+        "Then " + item.replace("people", "people and their two very old dogs"), " ".join(item.split()[:9]),
+    ]
+    docs = spark.createDataFrame([(i, f"so {t} it is") for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = {r.doc_id: r for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert sorted(rows) == [0, 1, 2, 3, 4] and rows[2].changed_values == 1 and rows[0].start == 1
+    assert [r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()] == [5]
+
+
 def page(body: str) -> str:
     return f"<!doctype html><html><head><title>T</title><style>p {{}}</style></head><body>{body}<footer>&copy; us</footer></body></html>"
 

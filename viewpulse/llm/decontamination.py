@@ -2,9 +2,9 @@
 
 Numbers, names and units are replaced by typed placeholders, so that a question asked with
 other values keeps its template.  Windows of template words are joined by hash.  Windows
-that lie at the same distance in document and item form one passage; it counts if it covers
-enough of the item and if each value of the item stands for one value in the document
-throughout.
+that lie at about the same distance in document and item form one passage, so that words
+may be inserted or left out.  It counts if it covers enough of the item and if each value
+of the item stands for one value in the document throughout.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.llm.words import WordHashes, ngrams
@@ -28,10 +28,30 @@ UNITS = frozenset(
     "liter liters litre litres dollar dollars cent cents euro euros pound pounds percent degree degrees".split()
 ) | frozenset("%€$£°")
 WORD_KIND, NAME, NUMBER, UNIT, END = range(5)
+#: Words by which the distance between document and item may change within a passage.
+APART = 8
 #: Bits of the filter that tells which windows can occur in an item at all: 2 MB, whatever the benchmark's size.
 FILTER_BITS = 1 << 24
 
 
+#: Whether each value of the item stands for one in the document.  A name may come with more or fewer of its words.
+CONSISTENT = """forall({0}, x -> forall({0}, y -> x.slots <> y.slots or x.doc_slots = y.doc_slots
+    or arrays_overlap(split(x.doc_slots, ' '), split(y.doc_slots, ' '))))"""
+#: Joins the runs of matching words at neighbouring distances, the longest first, as far as their values agree.
+JOINED_RUNS = f"""aggregate(
+    array_sort(runs),
+    struct(cast(null as bigint) as start, cast(array() as array<bigint>) as places, filter(runs[0].values, x -> false) as values),
+    (done, run) -> if(
+        {CONSISTENT.format("array_union(done.values, run.values)")},
+        struct(
+            if(done.start is null or array_min(run.places) < array_min(done.places), run.start, done.start) as start,
+            array_union(done.places, run.places) as places,
+            array_union(done.values, run.values) as values),
+        done))"""
+CHANGED_VALUES = """size(array_distinct(passage.values.slots))
+    - size(array_distinct(filter(passage.values, x -> x.slots = x.doc_slots).slots))"""
+
+
 class PieceCodes(WordHashes):
     """A piece's hash with its kind in the low three bits."""
 
@@ -55,7 +75,8 @@ def template(text: str, codes: PieceCodes) -> tuple[np.ndarray, np.ndarray, list
     """(codes, kinds, pieces) of the words of ``text``.
 
     A capitalised word is a name unless it starts a sentence or a line; a unit is one only
-    next to a number.  Placeholders of a type share one code.
+    next to a number.  Placeholders of a type share one code.  The piece of each word of a
+    name is the whole name.
     """
     pieces = PIECE.findall(text)
     values = codes.of(pieces)
@@ -65,6 +86,10 @@ def template(text: str, codes: PieceCodes) -> tuple[np.ndarray, np.ndarray, list
     kinds[(kinds == NAME) & (before == END)] = WORD_KIND
     kinds[(kinds == UNIT) & (before != NUMBER) & (after != NUMBER)] = WORD_KIND
     values = np.where(kinds == WORD_KIND, values | np.uint64(7), kinds.astype(np.uint64))
+    named = np.flatnonzero(kinds == NAME)
+    for run in np.split(named, np.flatnonzero(np.diff(named) > 1) + 1):
+        if len(run) > 1:
+            pieces[run[0] : run[-1] + 1] = [" ".join(pieces[run[0] : run[-1] + 1])] * len(run)
     kept = np.flatnonzero(kinds != END)
     return values[kept], kinds[kept], [pieces[i] for i in kept] if (kinds[kept] != WORD_KIND).any() else []
 
@@ -122,16 +147,24 @@ def _passages(docs: DataFrame, benchmark: DataFrame, size: int, min_words: int,
         F.col("id").alias("doc_id"), "mark", F.col("at").alias("doc_at"), "window", F.col("slots").alias("doc_slots")
     )
     items = items.select(F.col("id").alias("item_id"), F.col("mark").alias("item_mark"), F.col("words").alias("item_words"), "at", "window", "slots")
-    return (
+    pair = ["doc_id", "mark", "item_id", "item_mark", "item_words"]
+    runs = (
         found.join(items, "window")
-        .groupBy("doc_id", "mark", "item_id", "item_mark", "item_words", (F.col("doc_at") - F.col("at")).alias("start"))
+        .groupBy(*pair, (F.col("doc_at") - F.col("at")).alias("start"))
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_set(F.expr(f"sequence(at, at + {size - 1})"))))).cast("long").alias("matched_words"),
+            F.array_distinct(F.flatten(F.collect_set(F.expr(f"sequence(at, at + {size - 1})")))).alias("places"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "doc_slots")))).alias("values"),
         )
-        .where(F.col("matched_words") >= F.least(F.lit(min_words), F.ceil(F.col("item_words") * min_share)))
-        .where(F.size("values") == F.size(F.array_distinct(F.col("values.slots"))))
-        .withColumn("changed_values", F.expr("size(filter(values, x -> x.slots <> x.doc_slots))").cast("long"))
+    )
+    near = Window.partitionBy(*pair).orderBy("start").rangeBetween(0, APART)
+    needed = F.least(F.lit(min_words), F.ceil(F.col("item_words") * min_share))
+    return (
+        runs.withColumn("most", F.sum(F.size("places")).over(near))
+        .withColumn("runs", F.collect_list(F.struct((-F.size("places")).alias("order"), "start", "places", "values")).over(near))
+        .where(F.col("most") >= needed)
+        .select(*pair, F.expr(JOINED_RUNS).alias("passage"))
+        .select(*pair, "passage.start", F.size("passage.places").cast("long").alias("matched_words"), F.expr(CHANGED_VALUES).cast("long").alias("changed_values"))
+        .where(F.col("matched_words") >= needed)
     )
 
 
@@ -141,7 +174,8 @@ def benchmark_leaks(
     """Benchmark items found in ``docs`` (doc_id, text): one row per document and item of ``benchmark`` (item_id, text).
 
     An item is found if a passage matches ``min_words`` of its words, or ``min_share`` of a
-    shorter item, by windows of ``window`` words.  Returns doc_id, item_id, start (the word
+    shorter item, by windows of ``window`` words; up to APART words may be inserted or left
+    out between these.  Returns doc_id, item_id, start (the word
     of the document where the item's first would stand), matched_words, item_words and
     changed_values, the number of values that differ between item and document; of several
     passages, the one with most matched words, then the first.
