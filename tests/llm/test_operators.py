@@ -291,6 +291,16 @@ def test_benchmark_leaks_with_words_inserted_or_left_out(spark):
     assert [r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()] == [5]
 
 
+def test_benchmark_leaks_with_other_names_at_sentence_starts(spark):
+    item = "Tom has 5 apples. Anna gives him 3 more. Tom eats 2 of them. How many apples does Tom have now?"
+    other = item.replace("Tom", "Ravi").replace("Anna", "Mei")
+    texts = [other, item, item.replace("How", "So how"), other.replace("Ravi eats", "Ken eats")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "Tell how it is")], "item_id long, text string")
+    rows = {r.doc_id: (r.matched_words, r.changed_values) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert rows == {0: (21, 2), 1: (21, 0), 2: (14, 0)}  # the 7 words after "So" are less than a window
+
+
 def page(body: str) -> str:
     return f"<!doctype html><html><head><title>T</title><style>p {{}}</style></head><body>{body}<footer>&copy; us</footer></body></html>"
 

@@ -27,7 +27,7 @@ UNITS = frozenset(
     "hour hours minute minutes second seconds meter meters metre metres mile miles foot feet inch inches gram grams "
     "liter liters litre litres dollar dollars cent cents euro euros pound pounds percent degree degrees".split()
 ) | frozenset("%€$£°")
-WORD_KIND, NAME, NUMBER, UNIT, END = range(5)
+WORD_KIND, NAME, NUMBER, UNIT, END, CAPITAL = range(6)
 #: Words by which the distance between document and item may change within a passage.
 APART = 8
 #: Bits of the filter that tells which windows can occur in an item at all: 2 MB, whatever the benchmark's size.
@@ -53,7 +53,11 @@ CHANGED_VALUES = """size(array_distinct(passage.values.slots))
 
 
 class PieceCodes(WordHashes):
-    """A piece's hash with its kind in the low three bits."""
+    """A piece's hash with its kind in the low three bits; CAPITAL if it is one of ``ordinary`` words but for its capital."""
+
+    def __init__(self, ordinary: frozenset[str] = frozenset()):
+        super().__init__()
+        self.ordinary = ordinary
 
     def __missing__(self, piece: str) -> int:
         if len(self) >= self.limit:
@@ -66,16 +70,16 @@ class PieceCodes(WordHashes):
         elif first.isdigit():
             kind = NUMBER
         else:
-            kind = NAME if first.isupper() else WORD_KIND
+            kind = WORD_KIND if not first.isupper() else CAPITAL if piece.lower() in self.ordinary else NAME
         self[piece] = value = (xxhash.xxh3_64_intdigest(piece.lower()) & ~7) | kind
         return value
 
 
-def template(text: str, codes: PieceCodes) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def template(text: str, codes: PieceCodes, names_first: bool = True) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """(codes, kinds, pieces) of the words of ``text``.
 
-    A capitalised word is a name unless it starts a sentence or a line; a unit is one only
-    next to a number.  Placeholders of a type share one code.  The piece of each word of a
+    A capitalised word is a name; at the start of a sentence or a line only if it is no
+    ordinary word, and never without ``names_first``.  A unit is one only next to a number.  Placeholders of a type share one code.  The piece of each word of a
     name is the whole name.
     """
     pieces = PIECE.findall(text)
@@ -83,7 +87,8 @@ def template(text: str, codes: PieceCodes) -> tuple[np.ndarray, np.ndarray, list
     kinds = (values & np.uint64(7)).astype(np.int8)
     before = np.concatenate([[END], kinds[:-1]])
     after = np.concatenate([kinds[1:], [END]])
-    kinds[(kinds == NAME) & (before == END)] = WORD_KIND
+    kinds[((kinds == CAPITAL) | (kinds == NAME) & (not names_first)) & (before == END)] = WORD_KIND
+    kinds[kinds == CAPITAL] = NAME
     kinds[(kinds == UNIT) & (before != NUMBER) & (after != NUMBER)] = WORD_KIND
     values = np.where(kinds == WORD_KIND, values | np.uint64(7), kinds.astype(np.uint64))
     named = np.flatnonzero(kinds == NAME)
@@ -94,15 +99,26 @@ def template(text: str, codes: PieceCodes) -> tuple[np.ndarray, np.ndarray, list
     return values[kept], kinds[kept], [pieces[i] for i in kept] if (kinds[kept] != WORD_KIND).any() else []
 
 
-def _windows(size: int, wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(id, mark, words, at, window, slots) of each window; with ``wanted`` only of those its filter holds."""
+def _lower_case_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = {x for text in batch.column("text").to_pylist() for x in PIECE.findall(text) if x[0].islower()}
+        yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["word"])
+
+
+def _windows(size: int, ordinary: frozenset[str], wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(id, mark, words, at, window, slots) of each window; with ``wanted`` only of those its filter holds.
+
+    Without ``wanted``, windows also come with the first words of sentences as they are, for
+    texts that have these in lower case.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = PieceCodes()
+        codes = PieceCodes(ordinary)
         for batch in batches:
             rows, words, at, windows, slots = [], [], [], [], []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                values, kinds, pieces = template(text, codes)
+            texts = batch.column("text").to_pylist()
+            for row, text, names_first in [(i, x, first) for first in ((True, False) if wanted is None else (True,)) for i, x in enumerate(texts)]:
+                values, kinds, pieces = template(text, codes, names_first)
                 if len(values) < size:
                     continue
                 hashes = ngrams(values, size)
@@ -127,15 +143,17 @@ def _windows(size: int, wanted: np.ndarray | None) -> Callable[[Iterator[pa.Reco
     return run
 
 
-def _windows_of(table: DataFrame, key: str, size: int, wanted: np.ndarray | None = None) -> DataFrame:
+def _windows_of(table: DataFrame, key: str, size: int, ordinary: frozenset[str], wanted: np.ndarray | None = None) -> DataFrame:
     kind = table.schema[key].dataType.simpleString()
     return table.select(F.col(key).alias("id"), F.coalesce("text", F.lit("")).alias("text")).select(
         "id", F.xxhash64("text").alias("mark"), "text"
-    ).mapInArrow(_windows(size, wanted), f"id {kind}, mark long, words long, at long, window long, slots array<string>")
+    ).mapInArrow(_windows(size, ordinary, wanted), f"id {kind}, mark long, words long, at long, window long, slots array<string>")
 
 
 def _passages(docs: DataFrame, benchmark: DataFrame, size: int, min_words: int, min_share: float) -> DataFrame:
-    items = _windows_of(benchmark, "item_id", size)
+    lower = benchmark.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_lower_case_words, "word string").distinct()
+    ordinary = frozenset(row.word for row in lower.collect())  # the benchmark's vocabulary
+    items = _windows_of(benchmark, "item_id", size, ordinary).distinct()
     bits = np.zeros(FILTER_BITS >> 6, np.uint64)
     spot = F.pmod(F.expr(f"window & {FILTER_BITS - 1}"), F.lit(FILTER_BITS))
     words = items.select(spot.alias("spot")).groupBy(F.expr("spot >> 6").alias("word")).agg(
@@ -143,7 +161,7 @@ def _passages(docs: DataFrame, benchmark: DataFrame, size: int, min_words: int,
     )
     for word, value in words.collect():  # FILTER_BITS / 64 rows at most
         bits[word] = value & (2**64 - 1)
-    found = _windows_of(docs, "doc_id", size, bits).select(
+    found = _windows_of(docs, "doc_id", size, ordinary, bits).select(
         F.col("id").alias("doc_id"), "mark", F.col("at").alias("doc_at"), "window", F.col("slots").alias("doc_slots")
     )
     items = items.select(F.col("id").alias("item_id"), F.col("mark").alias("item_mark"), F.col("words").alias("item_words"), "at", "window", "slots")
