@@ -260,6 +260,21 @@ def test_secrets(spark, odd, empty, tmp_path):
     assert secrets.scan_secrets(empty).count() == 0
 
 
+def test_whole_private_keys_are_found():
+    # Made up for the test: no real keys.
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", ["MIIEabc+/123", "n0tAkey=="]
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    for lines in ([begin, *body], [begin, *headers, *body]):
+        for line_break in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n"):
+            for key in (line_break.join([*lines, end]), line_break.join(lines)):
+                assert secrets.find_secrets(f'{{"key": "{key}"}}') == [("private_key", 9, 9 + len(key))]
+    quoted = f'"{begin}\\n" +\n  "{body[0]}\\n" +\n  "{end}"'
+    assert secrets.find_secrets(quoted) == [("private_key", 1, len(quoted) - 1)]
+    cut = f"{begin}\n{body[0]}\n... some prose. "
+    found = secrets.find_secrets(f"{cut}{begin}\n{body[1]}\n{end}")
+    assert [start for _, start, _ in found] == [0, len(cut)] and found[0][2] < len(cut) - 10
+
+
 def test_benchmark_leaks(spark, odd, empty):
     item = "A train leaves the old station with 40 passengers and carries them 12 km to Paris before 40 of them leave the last coach"
     other = item.replace("40", "75").replace("12", "9").replace("Paris", "Oslo")

@@ -17,13 +17,20 @@ from pyspark.sql import functions as F
 
 from viewpulse.session import run_dir
 
+#: All from the BEGIN line to its END line.  Where that is missing, header lines and the
+#: base64 text after BEGIN; line breaks may be escaped, as in JSON and source code.
+PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END \1PRIVATE KEY-----"
+    r"|(?:(?:\s|\\+[nrt])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:[A-Za-z0-9+/=\s]|\\+[nrt/])*+)"
+)
 #: Kinds in the order in which findings at the same place are listed: (pattern, least
 #: length, group that the length is of).  The first three are general, the others name an issuer or format.
 RULES = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 6, 2),
     "access": (r"AKIA[A-Z0-9]+", 20, 0),
     "hex": (r"[0-9a-f]{24,}", 24, 0),
-    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", 0, 0),
+    "private_key": (PRIVATE_KEY, 0, 0),
     "code_host": (r"gh[pousr]_[A-Za-z0-9]+", 40, 0),
     "chat": (r"xox[abprs]-[A-Za-z0-9-]+", 15, 0),
     "signed_token": (r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30, 0),
