@@ -339,6 +339,20 @@ def test_page_texts(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_page_texts_keep_all_parts():
+    long, short = "Long text of the first part. " * 20, "The second part is shorter. " * 3
+    items = "".join(f"<li>Entry {i} of a long list</li>" for i in range(40))
+    menu = "<div class='links'><ul><li><a href='/a'>Another page of this site</a></li></ul></div><div class='box'>Box</div>"
+    for body in (
+        f"<div class='post'><h1>Headline</h1><div class='text'><p>{long}</p></div></div>",
+        f"<h1>Headline</h1><div class='one'><p>{long}</p></div><div class='two'><h2>More</h2><p>{short}</p></div>",
+        f"<div class='post'><div class='top'><h1>Headline</h1></div><p>{short}</p><ul>{items}</ul><p>The end.</p></div>",
+    ):
+        found = html_text.blocks(page(menu + body))
+        expected = [x for x in (" ".join(x.split()) for x in re.split(r"<[^>]*>", body)) if x]
+        assert html_text.text_at(found, html_text.best_path(found)[0]).split("\n") == expected
+
+
 def check_packing(rows, docs, window=2048):
     from tokenizers import Tokenizer
 

@@ -1,13 +1,15 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
-On each page the containers are scored by the text they hold outside links.  Every page
-votes for the path of its best container, tag and class names without their numbers, and
-the votes are summed for each host.  All pages are then read again by their host's path; a
+On each page the containers are scored by the text they hold outside links.  The best is
+widened to the one around all headings, paragraphs and lists that aren't beside the
+content.  Every page votes for the path of that container, tag and class names without
+their numbers, and the votes are summed for each host.  All pages are then read again by their host's path; a
 page without that path falls back to its own best container.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -29,6 +31,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 #: Elements that run on within a block; a line break counts as a blank.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article aside blockquote body center dialog div dl fieldset figure footer form header li main nav ol section table tbody td tr ul".split())
+WHOLE = re.compile(r".*?/(?:article|main)(?=[./]|$)[^/]*")
 #: Elements, and words in class names, of what surrounds a page's text.
 BESIDE = frozenset("aside dialog footer form nav head".split())
 BESIDE_NAMES = re.compile(
@@ -37,10 +40,19 @@ BESIDE_NAMES = re.compile(
 )
 
 
+#: Elements whose text is content, however short; elsewhere short texts are labels.
+PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+LABEL_CHARS = 40
+
+
 class Block(NamedTuple):
     path: str
     text: str
     linked: int  # characters within links
+    element: str = ""
+
+    def is_content(self) -> bool:
+        return 2 * self.linked < len(self.text) and (self.element in PROSE or len(self.text) >= LABEL_CHARS)
 
 
 def blocks(html: str) -> list[Block]:
@@ -48,12 +60,12 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # open containers: tag, path, whether beside the content
     parts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, at, element = 0, False, 0, ""
 
     def end_block() -> None:
         nonlocal linked
         if parts and not stack[-1][2] and (text := " ".join(unescape("".join(parts)).split())):
-            found.append(Block(stack[-1][1], text, min(linked, len(text))))
+            found.append(Block(stack[-1][1], text, min(linked, len(text)), element))
         parts.clear()
         linked = 0
 
@@ -72,6 +84,7 @@ def blocks(html: str) -> list[Block]:
                 parts.append(" ")
             continue
         end_block()
+        element = "" if closing else tag
         if tag not in CONTAINERS and tag != "head":
             continue
         if closing:
@@ -92,8 +105,8 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def best_path(found: list[Block]) -> tuple[str, float]:
-    """The path of the container that holds most text outside links, and its share of the page's.
+def densest_path(found: list[Block]) -> str:
+    """The path of the container that holds most text outside links.
 
     A block counts for its container and half for the one around it.  A container within an
     article or the main element stands for the whole of that.
@@ -101,24 +114,37 @@ def best_path(found: list[Block]) -> tuple[str, float]:
     scores: dict[str, float] = defaultdict(float)
     for block in found:
         weight = len(block.text) - block.linked
-        whole = re.match(r".*?/(?:article|main)(?=[./]|$)[^/]*", block.path)
+        whole = WHOLE.match(block.path)
         path = whole[0] if whole else block.path
         scores[path] += weight
         if not whole:
             scores[path.rpartition("/")[0]] += weight / 2
-    if not scores:
-        return "", 0.0
-    path = max(sorted(scores), key=scores.__getitem__)
-    return path, scores[path] / max(1, sum(scores.values()))
+    return max(sorted(scores), key=scores.__getitem__, default="")
+
+
+def below(found: list[Block], path: str) -> list[Block]:
+    return [x for x in found if x.path == path or x.path.startswith(path + "/")]
+
+
+def best_path(found: list[Block]) -> tuple[str, float]:
+    """The path of the container around the page's content, and its share of the text outside links."""
+    path = densest_path(found)
+    if not WHOLE.match(path):
+        steps = [x.path.split("/") for x in found if x.is_content()] + [path.split("/")]
+        path = "/".join(os.path.commonprefix(steps))
+    held, total = (sum(len(x.text) - x.linked for x in part) for part in (below(found, path), found))
+    return path, held / max(1, total)
 
 
 def text_at(found: list[Block], path: str | None) -> str:
-    """The blocks in and below ``path``, one to a line; if there are none, those of the page's own best container."""
+    """The blocks in and below ``path``, one to a line; if there are none, those of the page's own best container.
+
+    Labels and links count only within the densest container there.
+    """
     for wanted in (path, best_path(found)[0]):
-        if wanted is not None:
-            lines = [x.text for x in found if x.path == wanted or x.path.startswith(wanted + "/")]
-            if lines:
-                return "\n".join(lines)
+        if wanted is not None and (inside := below(found, wanted)):
+            dense = {id(x) for x in below(inside, densest_path(inside))}
+            return "\n".join(x.text for x in inside if id(x) in dense or x.is_content())
     return ""
 
 
