@@ -353,6 +353,19 @@ def test_page_texts_keep_all_parts():
         assert html_text.text_at(found, html_text.best_path(found)[0]).split("\n") == expected
 
 
+def test_page_texts_within_containers_named_like_others():
+    text, form = f"<h1>Headline</h1><p>{'Text of the page. ' * 20}</p>", "<form><p>Your name</p></form>"
+    comments = f"<div class='comments'><p>{'A comment. ' * 50}</p></div>"
+    expected = "Headline\n" + ("Text of the page. " * 20).strip()
+    for html in (
+        f"<body class='has-sidebar'>{text}{form}</body>", f"<body class='right-sidebar'><div>{text}</div>{comments}</body>",
+        f"<body><form id='page'>{text}{comments}</form></body>", f"<body><div class='widget'>{text}</div>{form}</body>",
+        f"<body><main class='share'>{text}</main>{comments}</body>", f"<body><form><article class='comments-open'>{text}</article></form></body>",
+    ):
+        found = html_text.blocks(html)
+        assert html_text.text_at(found, html_text.best_path(found)[0]) == expected
+
+
 def check_packing(rows, docs, window=2048):
     from tokenizers import Tokenizer
 

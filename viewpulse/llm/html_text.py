@@ -33,7 +33,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins
 CONTAINERS = frozenset("article aside blockquote body center dialog div dl fieldset figure footer form header li main nav ol section table tbody td tr ul".split())
 WHOLE = re.compile(r".*?/(?:article|main)(?=[./]|$)[^/]*")
 #: Elements, and words in class names, of what surrounds a page's text.
-BESIDE = frozenset("aside dialog footer form nav head".split())
+BESIDE = frozenset("aside dialog footer nav head".split())
 BESIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter"
     r"|notices?|popup|promo\w*|recommended|related|replies|reply|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_\d-])", re.I
@@ -43,6 +43,8 @@ BESIDE_NAMES = re.compile(
 #: Elements whose text is content, however short; elsewhere short texts are labels.
 PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 LABEL_CHARS = 40
+#: Names of what readers add, which is often longer than the page's own text.
+REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|reply|responses)(?=$|[\s_\d-])", re.I)
 
 
 class Block(NamedTuple):
@@ -55,17 +57,35 @@ class Block(NamedTuple):
         return 2 * self.linked < len(self.text) and (self.element in PROSE or len(self.text) >= LABEL_CHARS)
 
 
+def _content(found: list[tuple[Block, tuple[int, ...]]], shares: list[float]) -> list[Block]:
+    """The blocks outside doubtful containers, and those in ones that hold more than their share of the text outside links.
+
+    ``found`` has each block with the doubtful containers around it.  A page with text in an
+    article or main element outside these needs none of them.
+    """
+    if any(not around and WHOLE.match(block.path) for block, around in found):
+        return [block for block, around in found if not around]
+    held, total = [0] * len(shares), 0
+    for block, around in found:
+        weight = len(block.text) - block.linked
+        total += weight
+        for i in around:
+            held[i] += weight
+    return [block for block, around in found if all(held[i] > shares[i] * total for i in around)]
+
+
 def blocks(html: str) -> list[Block]:
     """The non-empty blocks of text of a page in order, but for those beside its content."""
-    found: list[Block] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # open containers: tag, path, whether beside the content
+    found: list[tuple[Block, tuple[int, ...]]] = []
+    shares: list[float] = []  # for each form or container named like something beside the content
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # open containers: tag, path, whether beside the content, doubtful ones around
     parts: list[str] = []
     linked, in_link, at, element = 0, False, 0, ""
 
     def end_block() -> None:
         nonlocal linked
         if parts and not stack[-1][2] and (text := " ".join(unescape("".join(parts)).split())):
-            found.append(Block(stack[-1][1], text, min(linked, len(text)), element))
+            found.append((Block(stack[-1][1], text, min(linked, len(text)), element), stack[-1][3]))
         parts.clear()
         linked = 0
 
@@ -96,13 +116,17 @@ def blocks(html: str) -> list[Block]:
                 del stack[1:]
             names = " ".join("".join(x) for x in NAMES.findall(m[4]))
             inside = "/article" in stack[-1][1] or "/main" in stack[-1][1]
-            beside = stack[-1][2] or tag in BESIDE or tag == "header" and not inside or bool(names and BESIDE_NAMES.search(names))
+            beside = stack[-1][2] or tag in BESIDE or tag == "header" and not inside
+            around = stack[-1][3]
+            if tag == "form" or names and tag not in ("body", "main", "article") and BESIDE_NAMES.search(names):
+                around = (*around, len(shares))
+                shares.append(0.8 if REPLIES.search(names) else 0.5)
             step = ".".join([tag, *re.sub(r"\d+", "", names).split()])
-            stack.append((tag, f"{stack[-1][1]}/{step}", beside))
+            stack.append((tag, f"{stack[-1][1]}/{step}", beside, around))
     if at < len(html):
         parts.append(html[at:])
     end_block()
-    return found
+    return _content(found, shares)
 
 
 def densest_path(found: list[Block]) -> str:
