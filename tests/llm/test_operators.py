@@ -224,11 +224,25 @@ def test_licenses(spark, odd, empty):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = sorted(licenses.scan_licenses(docs).collect())
     assert [(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows] == [plain_phrases(t) for t in texts]
-    assert [r.labels for r in rows] == ["mit", "mit", "apache-2", "", "cc-by-nc", "", "all-rights-reserved", "gpl-3", "", "", ""]
+    assert [r.labels for r in rows] == ["mit", "mit", "apache-2", "", "cc-by-nc", "", "all-rights-reserved", "gpl-3", "", "mit", ""]
     assert len(licenses.scan_licenses(odd).collect()) == odd.count()
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_plain_mentions_of_licenses(spark):
+    texts = {
+        "MIT License": "mit", "Licensed under the Mozilla Public License 2.0": "mpl-2", "Creative Commons Attribution 4.0 International": "cc-by",
+        "Text: CC BY-SA 3.0": "cc-by-sa", "the GNU Lesser General Public License v3": "lgpl", "GPLv2, BSD 3-Clause": "bsd,gpl-2", "Apache License 2.0": "apache-2",
+        "permit licenses, attribution and rights": "", "Mozilla and the public": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(licenses.scan_licenses(docs).collect())
+    assert [r.labels for r in rows] == list(texts.values()) and {r.base_labels for r in rows} == {""}
+    notices = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(licenses.ALL_NOTICES)], "doc_id long, text string")
+    found = sorted(licenses.scan_licenses(notices).collect())
+    assert all(label in r.labels.split(",") for r, (label, _, _) in zip(found, licenses.ALL_NOTICES, strict=True))
+
+
 def test_quality_rules_are_expressions(spark, odd, empty):
     texts = [" ".join(words(i, 50)) if i % 2 else " ".join(w + "***" for w in words(i, 50)) for i in range(60)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")

@@ -37,8 +37,28 @@ NOTICES = (
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 )
-#: Every phrase and notice holds one of these; documents without any aren't split into words.
-MENTION = r"(?i)licen[sc]e|permission|redistribution|unencumbered|rights|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by"
+#: Plain mentions of the licences: each is a notice of its own, known by its rarest word.
+MENTIONS = {
+    "mit": ("mit license", "mit licence", "mit licensed"),
+    "apache-2": ("apache license 2 0", "apache license v2", "apache license v 2", "apache 2 0 license", "apache 2 0 licence", "apache 2 license"),
+    "bsd": ("bsd license", "bsd licence", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd"),
+    "isc": ("isc license", "isc licence"),
+    "gpl-2": ("gnu general public license 2", "gnu general public license 2 0", "gnu general public license v2", "gnu general public license v 2", "gplv2", "gpl v2", "gpl 2", "gpl 2 0", "gpl version 2"),
+    "gpl-3": ("gnu general public license 3", "gnu general public license 3 0", "gnu general public license v3", "gnu general public license v 3", "gplv3", "gpl v3", "gpl 3", "gpl 3 0", "gpl version 3"),
+    "lgpl": ("lesser general public license", "lgpl", "lgplv2", "lgplv3"),
+    "agpl": ("affero general public license", "agpl", "agplv3"),
+    "mpl-2": ("mozilla public license 2", "mozilla public license version 2", "mozilla public license v 2", "mozilla public license v2", "mpl 2 0", "mplv2"),
+    "cc-by": ("creative commons attribution 4 0", "cc by 4 0"),
+    "cc-by-sa": ("creative commons attribution sharealike", "creative commons attribution share alike", "cc by sa"),
+    "cc-by-nc": ("creative commons attribution noncommercial", "creative commons attribution non commercial"),
+    "unlicense": ("the unlicense", "unlicense org"),
+}
+ALL_NOTICES = (*NOTICES, *((label, text, text) for label, texts in MENTIONS.items() for text in texts))
+#: Every phrase and notice holds one of these key phrases; documents without any aren't split into words.
+KEYS = {*PHRASES, *(key for _, _, key in ALL_NOTICES)}
+MENTION = r"(?i)(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?:" + "|".join(
+    key.replace(" ", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+") for key in sorted(KEYS) if not any(other != key and other in key for other in KEYS)
+) + ")"
 #: Rare words that each notice is looked up by, and the share of them that must be in place.
 RARE_WORDS, IN_PLACE = 4, 0.75
 
@@ -48,7 +68,11 @@ def rare_words() -> list[list[tuple[str, int]]]:
     texts = [text.split() for _, text, _ in NOTICES]
     df = Counter(word for words in texts for word in set(words))
     idf = {word: math.log(len(texts) / n) for word, n in df.items()}
-    return [[(word, words.index(word)) for word in sorted(set(words), key=lambda x: (-idf[x], words.index(x)))[:RARE_WORDS]] for words in texts]
+    rare = [[(word, words.index(word)) for word in sorted(set(words), key=lambda x: (-idf[x], words.index(x)))[:RARE_WORDS]] for words in texts]
+    mentions = [text.split() for _, text, _ in ALL_NOTICES[len(NOTICES) :]]
+    df = Counter(word for words in [*texts, *mentions] for word in set(words))
+    letters = [[word for word in words if len(word) > 2] for words in mentions]  # numbers and the like are rare in notices only
+    return rare + [[(word, words.index(word))] for words, known in zip(mentions, letters, strict=True) for word in [min(known or words, key=df.__getitem__)]]
 
 
 def _array(items: list[str]) -> str:
@@ -70,7 +94,7 @@ def _base_places() -> Column:
 def _notice_places() -> Column:
     """Places (label, start, share) of the notices found by their rare words."""
     notices, postings = [], []
-    for i, ((label, text, key), rare) in enumerate(zip(NOTICES, rare_words(), strict=True)):
+    for i, ((label, text, key), rare) in enumerate(zip(ALL_NOTICES, rare_words(), strict=True)):
         places = _array([f"struct('{word}' as word, {at} as at)" for word, at in rare])
         key_at = len(re.split(rf"\b{key}\b", text)[0].split())
         notices.append(f"struct('{label}' as label, {places} as rare, '{key}' as phrase, {key_at} as phrase_at, {len(key.split())} as phrase_words)")
