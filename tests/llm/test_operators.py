@@ -139,6 +139,13 @@ def test_anchors_do_not_depend_on_place(spark):
     assert second[-len(first) + 2 :] == first[2:] and len(first) > 40
 
 
+def test_fingerprints_of_shifted_text_without_blanks(spark):
+    text = "".join(random.Random(6).choices([chr(0x4E00 + i) for i in range(2000)], k=600))
+    docs = spark.createDataFrame([(text, "x" + text), (text, text[:300] + "x" + text[300:])], "a string, b string")
+    prints = fingerprints.with_sketch(fingerprints.with_sketch(docs, "a", "s"), "b", "t")
+    assert min(r[0] for r in prints.select(fingerprints.likeness("s", "t")).collect()) > 0.9
+
+
 def test_fingerprints_of_odd_rows(odd, empty):
     rows = fingerprints.fingerprint_edits(odd).collect()
     assert len(rows) == odd.count() and all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in rows)

@@ -1,6 +1,8 @@
 """Document fingerprints from closed syncmers, in built-in expressions only.
 
-A text is read as short chunks that start anew after every blank.  A run of SPAN chunks is
+A text is read as short chunks that start anew after every blank.  In long runs without
+blanks, as in Chinese, code or encoded data, a chunk starts at every character, so that an
+insertion shifts none of the others.  A run of SPAN chunks is
 an anchor if its chunk with the least hash stands at one of the run's edges.  That depends
 on the run alone, so that a passage keeps its anchors wherever it stands.  The fingerprint
 keeps the least anchor hashes, and the likeness of two texts is estimated from these.
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 
 from viewpulse.session import cut_lineage
 
-CHUNK = r"\S{1,4}"
+#: Group 1 is the chunk.  While 16 characters without a blank follow, the next one starts a character later.
+CHUNK = r"(?=(\S{1,4}))(?:(?=\S{16})\S|\S{1,4})"
 SPAN = 3
 #: Anchors that a fingerprint keeps: the likeness then has a standard error of at most 0.045.
 KEPT = 128
@@ -25,7 +28,7 @@ def with_anchors(df: DataFrame, text: str, name: str) -> DataFrame:
     The text's edges count as chunks, so that short texts have anchors too.
     """
     edge = F.array(F.lit(""))
-    chunks = F.concat(edge, F.regexp_extract_all(F.col(text), F.lit(CHUNK), F.lit(0)), edge)
+    chunks = F.concat(edge, F.regexp_extract_all(F.col(text), F.lit(CHUNK), F.lit(1)), edge)
     df = df.withColumn("__hashes", F.transform(chunks, lambda x: F.hash(x)))
     after = [f"get(__hashes, i + {k})" for k in range(1, SPAN)]
     anchor = f"""transform(__hashes, (x, i) ->
