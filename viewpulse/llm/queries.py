@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm import (
     decontamination,
+    exact_copies,
     fingerprints,
     html_text,
     language_models,
@@ -15,6 +16,7 @@ from viewpulse.llm import (
     packing,
     quality,
     secrets,
+    source_divergence,
     token_counts,
 )
 from viewpulse.session import table_path
@@ -91,3 +93,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = html_text.extract_text(_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of equal texts and the one of them that stays."""
+    return exact_copies.exact_copies(_table(spark, data_dir, "documents"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of a language differ, and the terms that set each apart."""
+    return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
