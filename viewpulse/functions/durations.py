@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Weeks, days, hours, minutes and whole seconds; a fraction of a second is truncated.
 DURATION_PATTERN = (
-    r"^P(?:(\d+)W)?(?:(\d+)D)?(?:(T)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.\d+)?S)?)?$"
+    r"^P(?:(\d+)W)?(?:(\d+)D)?(?:(T)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.\d+)?S)?)?\z"
 )
 _UNIT_SECONDS = {1: 604800, 2: 86400, 4: 3600, 5: 60, 6: 1}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT_PATTERN = r"^[+-]?\d+$"
+INTEGER_TEXT_PATTERN = r"^[+-]?\d+\z"
 
 
 def integer_text(text: Column) -> Column:

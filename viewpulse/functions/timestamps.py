@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 ISO_SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 # Snapshot collection time: naive or Z-suffixed ISO text with up to six fraction digits.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?\z"
 
 # Stored stats time: as above, also with a +hh:mm or -hh:mm offset.
-STORED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+STORED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Document time normalisation: the four shapes rewritten to whole seconds plus Z.
-NORMALIZE_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2})(\.\d{1,6})?Z?$"
+NORMALIZE_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2})(\.\d{1,6})?Z?\z"
 
 
 def parse_event_time(text: Column) -> Column:
     """Collection time of a snapshot; null for any other shape or an impossible date."""
-    naive = F.regexp_replace(text, "Z$", "")
+    naive = F.regexp_replace(text, r"Z\z", "")
     return F.when(text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(naive))
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.jsontext import decode_reason, is_json_object_text, message_text
 from viewpulse.functions.timestamps import parse_event_time
-from viewpulse.schemas import SNAPSHOT_FIELDS, SNAPSHOT_WIRE_DDL
+from viewpulse.schemas import FLAT_SOURCE_FIELDS, SNAPSHOT_FIELDS, SNAPSHOT_NAMES, snapshot_wire_ddl
 from viewpulse.sources.messages import MESSAGE_KEY, distinct_messages
 
 # Strict parsing: no single quotes, no NaN; a wrong-typed field yields null for that field only.
@@ -59,8 +61,8 @@ def _text(value: Column) -> Column:
 
 
 def _field(name: str, kind: str) -> Column:
-    """A snapshot field from the parsed message ``_s``."""
-    value = F.col(f"_s.`{name}`")
+    """A snapshot field from its parsed value of the same name."""
+    value = F.col(f"`{name}`")
     if name == "timestamp":
         return parse_event_time(value)
     if name == "channel_info":
@@ -68,29 +70,32 @@ def _field(name: str, kind: str) -> Column:
     return _text(value) if kind == "string" else value
 
 
-def _typed(messages: DataFrame) -> DataFrame:
-    parsed = F.from_json(message_text("value"), SNAPSHOT_WIRE_DDL, JSON_OPTIONS)
-    decoded = decodable_objects(messages).select(
-        *MESSAGE_KEY, F.col("timestamp").alias("broker_timestamp"), parsed.alias("_s")
-    )
-    fields = [_field(name, kind).alias(name) for name, kind in SNAPSHOT_FIELDS]
-    return decoded.select(*MESSAGE_KEY, "broker_timestamp", *fields)
+def typed_snapshots(messages: DataFrame, fields: Sequence[str] = SNAPSHOT_NAMES, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """The message position, ``broker_timestamp``, ``keep`` and typed snapshot ``fields`` of every message.
+
+    Each text is parsed once, for these fields alone: the parsed value leaves through a
+    generator, so that conditions on a field aren't moved below it, where they would parse again.
+    """
+    parsed = F.from_json(message_text("value"), snapshot_wire_ddl(fields), JSON_OPTIONS)
+    rows = messages.select(*MESSAGE_KEY, F.col("timestamp").alias("broker_timestamp"), *keep, F.inline(F.array(parsed)))
+    kept = rows.columns[: len(rows.columns) - len(fields)]
+    return rows.select(*kept, *[_field(name, kind).alias(name) for name, kind in SNAPSHOT_FIELDS if name in fields])
 
 
-def decode_snapshots(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
+def decode_snapshots(messages: DataFrame, *, fields: Sequence[str] = SNAPSHOT_NAMES, dedupe: bool = True) -> DataFrame:
     """Messages holding one JSON object, parsed with the fixed 21-field snapshot schema.
 
     Absent, null or wrong-typed fields are null; counters are 64-bit; ``timestamp`` is the
     collection time parsed from naive or Z-suffixed ISO text.  Parsing happens before copy
-    removal, so only the typed columns a caller uses cross the shuffle.
+    removal, so only the typed columns cross the shuffle; ``fields`` names those a caller needs.
     """
-    decoded = _typed(messages)
+    decoded = typed_snapshots(decodable_objects(messages), fields)
     if dedupe:
         decoded = _distinct_decoded(decoded)
     return decoded.drop("topic")
 
 
-def _flat_columns() -> list:
+def flat_columns() -> list:
     """The nine flat columns of a decoded snapshot."""
     return [
         "video_id",
@@ -107,7 +112,7 @@ def _flat_columns() -> list:
 
 def flatten_snapshots(decoded: DataFrame) -> DataFrame:
     """The nine flat columns used by the hourly metrics, keeping partition and offset."""
-    return decoded.select("partition", "offset", *_flat_columns())
+    return decoded.select("partition", "offset", *flat_columns())
 
 
 def flat_snapshots(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
@@ -117,10 +122,10 @@ def flat_snapshots(messages: DataFrame, *, dedupe: bool = True) -> DataFrame:
     copies are identical rows, so this equals de-duplicating by message position
     while hashing only the nine flat columns.  A stream de-duplicates by position.
     """
-    decoded = _typed(messages)
+    decoded = typed_snapshots(decodable_objects(messages), FLAT_SOURCE_FIELDS)
     if dedupe and decoded.isStreaming:
         decoded = _distinct_decoded(decoded)
-    flat = decoded.select("topic", "partition", "offset", *_flat_columns())
+    flat = decoded.select("topic", "partition", "offset", *flat_columns())
     if dedupe and not decoded.isStreaming:
         flat = flat.distinct()
     return engagement_ratio(flat.drop("topic"))

@@ -1,7 +1,7 @@
 """Hourly video and channel metrics over flat snapshots (batch or streaming).
 
 Growth is max minus min of the cumulative counters inside one window, so it is
-never negative and is 0 for a single snapshot.  All aggregates are algebraic
+never negative and is 0 for a single snapshot; it is null where it exceeds 64 bits.  All aggregates are algebraic
 (max, min, avg, count), so Spark combines them map-side before the shuffle and
 a video holding a large share of the snapshots costs no more than any other.
 """
@@ -52,7 +52,7 @@ def video_hourly(flat: DataFrame, window: str = WINDOW, *, keep_latest: bool = F
     """
     aggs = []
     for metric, counter in (("views", "view_count"), ("likes", "like_count"), ("comments", "comment_count")):
-        aggs.append((F.max(counter) - F.min(counter)).alias(f"{metric}_growth"))
+        aggs.append(F.try_subtract(F.max(counter), F.min(counter)).alias(f"{metric}_growth"))
     for metric, counter in (("views", "view_count"), ("likes", "like_count"), ("comments", "comment_count")):
         aggs.append(F.max(counter).alias(f"total_{metric}"))
     aggs += [F.avg("engagement_ratio").alias("engagement_rate"), F.count("video_id").alias("data_points")]
@@ -112,13 +112,13 @@ def channel_daily(flat: DataFrame) -> DataFrame:
         F.count("video_id").alias("_snapshots"),
         F.sum("engagement_ratio").alias("_ratio_sum"),
         F.count("engagement_ratio").alias("_ratio_n"),
-        (F.max("view_count") - F.min("view_count")).alias("_views"),
-        (F.max("like_count") - F.min("like_count")).alias("_likes"),
+        F.try_subtract(F.max("view_count"), F.min("view_count")).alias("_views"),
+        F.try_subtract(F.max("like_count"), F.min("like_count")).alias("_likes"),
     )
     return per_video.groupBy("day", "channel_id", "channel_title").agg(
         F.count("video_id").alias("videos"),
         F.sum("_snapshots").alias("snapshots"),
         (F.sum("_ratio_sum") / F.sum("_ratio_n")).alias("avg_engagement"),
-        F.sum("_views").alias("views_growth"),
-        F.sum("_likes").alias("likes_growth"),
+        F.try_sum("_views").alias("views_growth"),
+        F.try_sum("_likes").alias("likes_growth"),
     )

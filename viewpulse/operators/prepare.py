@@ -16,7 +16,7 @@ from viewpulse.schemas import CHANNEL_DOC_FIELDS, DOCUMENT_TIME_FIELDS, VIDEO_DO
 
 _NUMBER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 DECIMAL_TEXT_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-INTEGER_TEXT_PATTERN = r"^[+-]?\d+$"
+INTEGER_TEXT_PATTERN = r"^[+-]?\d+\z"
 
 
 def field_type(value: Column) -> Column:

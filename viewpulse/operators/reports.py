@@ -161,8 +161,8 @@ def video_trends(valid_video_stats: DataFrame) -> DataFrame:
     return rows.groupBy("video_id", "title", "channel_id", "channel_title", "publish_date").agg(
         F.avg("view_count").alias("avg_views"),
         F.avg("like_count").alias("avg_likes"),
-        (F.max("view_count") - F.min("view_count")).alias("view_growth"),
-        (F.max("like_count") - F.min("like_count")).alias("like_growth"),
+        F.try_subtract(F.max("view_count"), F.min("view_count")).alias("view_growth"),
+        F.try_subtract(F.max("like_count"), F.min("like_count")).alias("like_growth"),
         F.count(F.lit(1)).alias("data_points"),
         F.min(STORED_TS).alias("first_tracked"),
         F.max(STORED_TS).alias("last_tracked"),

@@ -13,6 +13,7 @@ from viewpulse.operators import decode as dec
 from viewpulse.operators import documents as docs
 from viewpulse.operators import metrics as m
 from viewpulse.plans import common
+from viewpulse.schemas import FLAT_SOURCE_FIELDS
 from viewpulse.session import run_dir
 from viewpulse.sinks import analytics as sink
 from viewpulse.sinks.batches import job_batch_id, rebuild_table
@@ -40,7 +41,7 @@ def multi_topic_scan(spark: SparkSession, data_dir: str, excluded=DEFAULT_EXCLUD
 
 def flatten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine flat analytics columns per decoded snapshot."""
-    return dec.flatten_snapshots(common.decoded(spark, data_dir))
+    return dec.flatten_snapshots(common.decoded(spark, data_dir, fields=FLAT_SOURCE_FIELDS))
 
 
 def engagement_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,7 @@ def channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str, delay_seconds: int = 3600) -> DataFrame:
     """Snapshots whose broker time is more than ``delay_seconds`` after their collection time."""
-    d = common.decoded(spark, data_dir)
+    d = common.decoded(spark, data_dir, fields=["video_id", "timestamp"])
     lateness = F.unix_micros("broker_timestamp") - F.unix_micros("timestamp")
     return d.where(F.col("timestamp").isNotNull() & (lateness > F.lit(delay_seconds * 1_000_000))).select(
         "partition",

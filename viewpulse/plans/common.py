@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.config import PROCESSING_TOPIC
 from viewpulse.operators.decode import decode_snapshots, flat_snapshots
+from viewpulse.schemas import SNAPSHOT_NAMES
 from viewpulse.session import table_path, use_utc
 from viewpulse.sources.messages import of_topic, read_messages
 
@@ -16,9 +19,9 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, table_path(data_dir, "snapshot_messages"))
 
 
-def decoded(spark: SparkSession, data_dir: str, topic: str = PROCESSING_TOPIC) -> DataFrame:
-    """Decoded snapshots of one topic, one per message."""
-    return decode_snapshots(of_topic(messages(spark, data_dir), topic))
+def decoded(spark: SparkSession, data_dir: str, topic: str = PROCESSING_TOPIC, fields: Sequence[str] = SNAPSHOT_NAMES) -> DataFrame:
+    """The ``fields`` of decoded snapshots of one topic, one per message."""
+    return decode_snapshots(of_topic(messages(spark, data_dir), topic), fields=fields)
 
 
 def flat(spark: SparkSession, data_dir: str, topic: str = PROCESSING_TOPIC) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.config import PROCESSING_TOPIC, RAW_TOPIC
@@ -9,6 +11,7 @@ from viewpulse.operators import state
 from viewpulse.operators.decode import decode_snapshots
 from viewpulse.operators.series import snapshot_growth
 from viewpulse.plans import common
+from viewpulse.schemas import SNAPSHOT_NAMES
 from viewpulse.session import run_dir, table_path, use_utc
 from viewpulse.sinks import store
 from viewpulse.sinks.batches import job_batch_id
@@ -17,9 +20,11 @@ from viewpulse.sources.messages import of_topic, stream_messages
 from viewpulse.streaming.control import stop_after_batches
 from viewpulse.streaming.ingest import StoreLayout, run_ingest, start_ingest
 
+HISTORY_FIELDS = ["video_id", "statistics", "timestamp"]
+
 
-def _decoded_raw(spark: SparkSession, data_dir: str, dedupe: bool) -> DataFrame:
-    return decode_snapshots(of_topic(common.messages(spark, data_dir), RAW_TOPIC), dedupe=dedupe)
+def _decoded_raw(spark: SparkSession, data_dir: str, dedupe: bool, fields: Sequence[str] = SNAPSHOT_NAMES) -> DataFrame:
+    return decode_snapshots(of_topic(common.messages(spark, data_dir), RAW_TOPIC), fields=fields, dedupe=dedupe)
 
 
 def snapshot_source(
@@ -53,14 +58,14 @@ def videos_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = No
 def channels_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the channel part of raw-topic snapshots into the channels table; return the table."""
     path = table_dir or run_dir(spark, "channels")
-    store.write_channels(_decoded_raw(spark, data_dir, dedupe=False), path, job_batch_id())
+    store.write_channels(_decoded_raw(spark, data_dir, dedupe=False, fields=["channel_info", "timestamp"]), path, job_batch_id())
     return store.read_channels(spark, path)
 
 
 def video_history_append(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Append raw-topic counters to video_history (partitioned by date); return the table."""
     path = table_dir or run_dir(spark, "video_history")
-    store.append_history(_decoded_raw(spark, data_dir, dedupe=True), path, job_batch_id())
+    store.append_history(_decoded_raw(spark, data_dir, dedupe=True, fields=HISTORY_FIELDS), path, job_batch_id())
     return store.read_history(spark, path)
 
 
@@ -109,7 +114,7 @@ def resume_ingest(
 
 def video_history_growth(spark: SparkSession, data_dir: str, bucket: str = "1 hour") -> DataFrame:
     """Change of each video's counters since its previous raw-topic snapshot."""
-    return snapshot_growth(state.video_history_rows(_decoded_raw(spark, data_dir, dedupe=True)), bucket)
+    return snapshot_growth(state.video_history_rows(_decoded_raw(spark, data_dir, dedupe=True, fields=HISTORY_FIELDS)), bucket)
 
 
 # DuckDB SQL for the flat store outputs.

@@ -16,6 +16,7 @@ from viewpulse.sinks import analytics as sink
 from viewpulse.sinks.batches import latest_per_key, read_batches
 from viewpulse.sources.messages import stream_messages
 from viewpulse.streaming import analytics as sa
+from viewpulse.streaming import live
 from viewpulse.streaming.control import await_all, stop_after_batches
 
 
@@ -70,6 +71,35 @@ def stream_watermark(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return latest_per_key(rows, ["window_start"], ["batch_id"]).select("window_start", "window_end", "rows")
 
 
+def run_live(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, messages_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> live.LiveLayout:
+    """Run the standing analytics job until the available messages are used up.
+
+    A later run on the same ``out_dir`` takes up what has arrived since.  To keep the job
+    running, start it with :func:`viewpulse.streaming.live.start_live`.
+    """
+    layout = live.LiveLayout(out_dir or run_dir(spark, "live_analytics"))
+    await_all([live.start_live(_source(spark, data_dir, messages_path, max_files_per_trigger), layout, every=None)])
+    return layout
+
+
+def live_analytics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both hourly analytics tables as the standing job keeps them, without what came too late."""
+    return live.live_documents(spark, run_live(spark, data_dir, out_dir))
+
+
+def stream_dropped_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The snapshots that came too late for the hourly tables, per job and trigger."""
+    return live.dropped_rows(spark, run_live(spark, data_dir, out_dir))
+
+
+def correct_late_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count late snapshots after all; the documents this concerns, before and after."""
+    return live.correct_late_hours(spark, run_live(spark, data_dir, out_dir), run_dir(spark, "late_corrections"))
+
+
 def resume_analytics(
     spark: SparkSession, messages_path: str, out_dir: str, *, max_files_per_trigger: int = 1, stops: int = 3
 ) -> sa.AnalyticsLayout:

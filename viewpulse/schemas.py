@@ -49,7 +49,15 @@ _WIRE_TYPES = {
     "timestamp": "string",
     CHANNEL_INFO_DDL: CHANNEL_INFO_DDL.replace("string", "variant"),
 }
-SNAPSHOT_WIRE_DDL = ", ".join(f"`{n}` {_WIRE_TYPES.get(t, t)}" for n, t in SNAPSHOT_FIELDS)
+
+
+def snapshot_wire_ddl(names) -> str:
+    """The schema with which the fields ``names`` are parsed from a message."""
+    return ", ".join(f"`{n}` {_WIRE_TYPES.get(t, t)}" for n, t in SNAPSHOT_FIELDS if n in names)
+
+
+# The snapshot fields from which the flat columns are taken.
+FLAT_SOURCE_FIELDS = ["video_id", "title", "channel_info", "published_at", "statistics", "timestamp"]
 
 FLAT_COLUMNS = [
     "video_id",

@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
 #: Micro-batches of a stream have ids below this, batch jobs have ids above it.
 FIRST_JOB_ID = 1 << 40
+#: Files that one batch adds to a partition at most, where a table is partitioned by more than its batches.
+PARTITION_FILES = 8
 
 
 def job_batch_id() -> int:
@@ -26,11 +28,18 @@ def job_batch_id() -> int:
     return time.time_ns() // 1000
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Replace the rows of ``batch_id`` in the table at ``path`` with ``df``."""
+def write_batch(df: DataFrame, path: str, batch_id: int | Column, partition_by: list[str] | None = None) -> None:
+    """Replace the rows of ``batch_id`` in the table at ``path`` with ``df``.
+
+    With ``partition_by``, rows first move to the few tasks that write their partition: a batch
+    adds at most :data:`PARTITION_FILES` files to each.
+    """
     parts = [*(partition_by or []), BATCH_COL]
+    rows = df.withColumn(BATCH_COL, (batch_id if isinstance(batch_id, Column) else F.lit(int(batch_id))).cast("bigint"))
+    if partition_by:
+        rows = rows.repartition(*partition_by, F.pmod(F.xxhash64(*df.columns), F.lit(PARTITION_FILES)))
     (
-        df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
+        rows
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
