@@ -6,9 +6,11 @@ copy.  Existing index documents are never changed or removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewpulse.functions.jsontext import is_json_object_text, strict_variant
+
 
 def target_ids(prepared: DataFrame) -> DataFrame:
     """Valid prepared rows (from ``prepare_documents(..., with_entity=True)``) with ``doc_id``.
@@ -50,3 +52,24 @@ def index_rows(winners: DataFrame, fields: list[str], indexed_at) -> DataFrame:
         F.lit(indexed_at).cast("timestamp").alias("indexed_at"),
         "doc_key",
     )
+
+
+def with_extra_fields(index: DataFrame, required: dict[str, list[str]]) -> DataFrame:
+    """Add ``extra_fields``: each top-level member of ``body`` that its index doesn't require, as text.
+
+    A JSON string gives its text, null gives null and anything else its JSON text.  The map is
+    null for a body that is no JSON object and for an index that ``required`` doesn't name.
+    """
+    rows = index.select("*", F.when(is_json_object_text(F.col("body")), strict_variant(F.col("body"))).alias("_v"))
+    members = F.try_variant_get("_v", "$", "map<string, variant>")
+
+    def text(_, value: Column) -> Column:
+        is_text = F.schema_of_variant(value) == "STRING"
+        return F.when(is_text, F.try_variant_get(value, "$", "string")).when(~F.is_variant_null(value), F.to_json(value))
+
+    extra = F.lit(None).cast("map<string, string>")
+    for name, fields in required.items():
+        names = F.array(*map(F.lit, fields))
+        others = F.map_filter(members, lambda member, _: ~F.array_contains(names, member))
+        extra = F.when(F.col("index_name") == name, F.transform_values(others, text)).otherwise(extra)
+    return rows.select(*index.columns, extra.alias("extra_fields"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewpulse.config import DEFAULT_AS_OF, DEFAULT_EXCLUDED_TOPICS, PROCESSING_TOPIC, WINDOW
 from viewpulse.operators import decode as dec
 from viewpulse.operators import documents as docs
+from viewpulse.operators import forecast
 from viewpulse.operators import metrics as m
 from viewpulse.plans import common
 from viewpulse.schemas import FLAT_SOURCE_FIELDS
@@ -142,6 +143,11 @@ def channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.channel_daily(common.flat(spark, data_dir))
 
 
+def forecast_views(spark: SparkSession, data_dir: str, horizon_hours: float = 1.0) -> DataFrame:
+    """Every video's view count expected one horizon after its newest snapshot, with a backtest."""
+    return forecast.forecast_views(common.flat(spark, data_dir), horizon_hours)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str, delay_seconds: int = 3600) -> DataFrame:
     """Snapshots whose broker time is more than ``delay_seconds`` after their collection time."""
     d = common.decoded(spark, data_dir, fields=["video_id", "timestamp"])

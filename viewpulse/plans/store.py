@@ -5,16 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewpulse.config import PROCESSING_TOPIC, RAW_TOPIC
-from viewpulse.operators import state
+from viewpulse.operators import state, versions
 from viewpulse.operators.decode import decode_snapshots
+from viewpulse.operators.reconcile import topic_gaps
 from viewpulse.operators.series import snapshot_growth
 from viewpulse.plans import common
 from viewpulse.schemas import SNAPSHOT_NAMES
 from viewpulse.session import run_dir, table_path, use_utc
 from viewpulse.sinks import store
-from viewpulse.sinks.batches import job_batch_id
+from viewpulse.sinks.batches import BATCH_COL, job_batch_id, read_batches, write_batch
+from viewpulse.sinks.messages import publish_to_kafka
 from viewpulse.sources.messages import snapshot_source as pick_topic
 from viewpulse.sources.messages import of_topic, stream_messages
 from viewpulse.streaming.control import stop_after_batches
@@ -112,6 +115,29 @@ def resume_ingest(
     return store.read_history(spark, layout.history)
 
 
+def video_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each video's editable details, with validity times and views."""
+    return versions.video_versions(_decoded_raw(spark, data_dir, dedupe=True, fields=versions.VERSION_FIELDS))
+
+
+def reconcile_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None, kafka_servers: str | None = None) -> DataFrame:
+    """Send each snapshot that reached only one of the two topics to the other; return these gaps.
+
+    What was sent lands under ``out_dir``, where the next run takes it into account.  A run
+    that fails before it has sent everything leaves gaps, which the next run finds and closes.
+    """
+    base = out_dir or run_dir(spark, "reconciled_topics")
+    gaps = topic_gaps(common.messages(spark, data_dir), read_batches(spark, f"{base}/sent", "topic string, value binary"))
+    batch_id = job_batch_id()
+    write_batch(gaps, f"{base}/gaps", batch_id)
+    found = read_batches(spark, f"{base}/gaps", gaps.schema).where(F.col(BATCH_COL) == batch_id)
+    messages = found.select(F.col("missing_topic").alias("topic"), "value")
+    if kafka_servers:
+        publish_to_kafka(messages, kafka_servers)
+    write_batch(messages, f"{base}/sent", batch_id)
+    return found.drop("value", BATCH_COL)
+
+
 def video_history_growth(spark: SparkSession, data_dir: str, bucket: str = "1 hour") -> DataFrame:
     """Change of each video's counters since its previous raw-topic snapshot."""
     return snapshot_growth(state.video_history_rows(_decoded_raw(spark, data_dir, dedupe=True, fields=HISTORY_FIELDS)), bucket)

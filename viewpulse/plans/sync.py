@@ -7,6 +7,7 @@ the same inputs inserts nothing.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,6 +169,23 @@ def sync_counts(spark, data_dir, out_dir: str | None = None, indexed_at: datetim
     return spark.read.parquet(run.counts_path)
 
 
+def refresh_search_index(spark, data_dir, out_dir: str | None = None, indexed_at: datetime | None = None) -> DataFrame:
+    """Insert missing documents and return the whole index, with each body's fields beyond the required ones.
+
+    ``inserted`` marks the documents of this run.  Documents of earlier runs in ``out_dir``
+    belong to the index; those it had before stay as they are.
+    """
+    base = out_dir or run_dir(spark, "index")
+    for prepare, name in ((prepare_video_docs, "video"), (prepare_channel_docs, "channel")):
+        prepare(spark, data_dir, out_dir=f"{base}_rejects/{uuid.uuid4().hex}/{name}")
+    run = run_sync(spark, data_dir, base, indexed_at)
+    stored = common.table(spark, data_dir, "index_documents").select("index_name", "doc_id", F.lit(False).alias("inserted"), "body")
+    added = _inserted(spark, base).where(F.col("batch_id") <= run.batch_id)
+    added = added.select("index_name", "doc_id", (F.col("batch_id") == run.batch_id).alias("inserted"), "body")
+    required = {name: [field for field, _ in fields] for name, fields in INDEXES}
+    return s.with_extra_fields(stored.unionByName(added), required)
+
+
 # DuckDB SQL for the collection scan.
 TABLE_SCAN_SQL = """
 SELECT doc_key, collection, body FROM sync_documents WHERE collection = 'video_analytics'
