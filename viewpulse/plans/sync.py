@@ -7,7 +7,6 @@ the same inputs inserts nothing.
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from viewpulse.operators import prepare as prep
 from viewpulse.operators import sync as s
 from viewpulse.plans import common
 from viewpulse.schemas import CHANNEL_DOC_FIELDS, VIDEO_DOC_FIELDS
-from viewpulse.session import run_dir
+from viewpulse.session import cut_lineage, run_dir
 from viewpulse.sinks.batches import read_batches, write_batch
 from viewpulse.sources.tables import table_scan as scan_collection
 
@@ -58,20 +57,17 @@ def prepare_channel_docs(spark, data_dir, collection: str = CHANNEL_ANALYTICS, o
     return out
 
 
-def _candidates(documents: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Per index: valid prepared docs with index_name and doc_id, and source and reject counts."""
-    keyed_all, counts = [], []
-    for index_name, fields in INDEXES:
-        src = scan_collection(documents, index_name)
-        prepared = prep.prepare_documents(src, fields, with_entity=True)
-        keyed = s.target_ids(prepared).withColumn("index_name", F.lit(index_name))
-        keyed_all.append(keyed.select("index_name", "doc_id", "doc_key", "others", *[n for n, _ in fields]))
-        counts.append(
-            prepared.agg(
-                F.count(F.lit(1)).alias("source_rows"), F.count_if(~F.col("valid")).alias("rejected")
-            ).withColumn("index_name", F.lit(index_name))
-        )
-    return keyed_all, counts
+def _prepared(documents: DataFrame) -> list[DataFrame]:
+    """Per index: all documents of its collection, prepared, with their verdict."""
+    return [prep.prepare_documents(scan_collection(documents, name), fields, with_entity=True) for name, fields in INDEXES]
+
+
+def _keyed(prepared: list[DataFrame]) -> list[DataFrame]:
+    """Per index: the valid prepared documents with index_name and doc_id."""
+    return [
+        s.target_ids(docs).select(F.lit(name).alias("index_name"), "doc_id", "doc_key", "others", *[n for n, _ in fields])
+        for docs, (name, fields) in zip(prepared, INDEXES)
+    ]
 
 
 def _inserted(spark, out_dir) -> DataFrame:
@@ -87,7 +83,7 @@ def _index_before(spark, data_dir, out_dir, batch_id: int) -> DataFrame:
 
 def missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid prepared documents whose id is absent from the index."""
-    keyed, _ = _candidates(_documents(spark, data_dir))
+    keyed = _keyed(_prepared(_documents(spark, data_dir)))
     index = common.table(spark, data_dir, "index_documents")
     both = keyed[0].select("doc_key", "index_name", "doc_id").unionByName(keyed[1].select("doc_key", "index_name", "doc_id"))
     return s.missing_documents(both, index).select("doc_key", "index_name", "doc_id")
@@ -102,9 +98,9 @@ class SyncRun:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, batch_id: int, indexed_at: datetime):
         self.spark, self.data_dir, self.out_dir, self.batch_id = spark, data_dir, out_dir, batch_id
-        keyed, self._source_counts = _candidates(_documents(spark, data_dir))
-        self._keyed = [k.persist() for k in keyed]
-        keyed = self._keyed
+        # Preparation is the costly step: rejects, inserts and counts all read its stored result.
+        self._prepared = [cut_lineage(docs) for docs in _prepared(_documents(spark, data_dir))]
+        keyed = _keyed(self._prepared)
         before = _index_before(spark, data_dir, out_dir, batch_id)
         self.before = before
         self.missing = [s.missing_documents(k, before) for k in keyed]
@@ -115,10 +111,13 @@ class SyncRun:
     def insert(self) -> None:
         write_batch(self.winners[0].unionByName(self.winners[1]), self.out_dir, self.batch_id)
 
-    def release(self) -> None:
-        """Drop the cached candidates (results stay recomputable from the inputs)."""
-        for k in self._keyed:
-            k.unpersist()
+    def rejected(self) -> DataFrame:
+        """Documents that fail preparation, with the first field that failed."""
+        rejects = [
+            docs.where("not valid").select(F.lit(name).alias("index_name"), "doc_key", "reason")
+            for docs, (name, _) in zip(self._prepared, INDEXES)
+        ]
+        return rejects[0].unionByName(rejects[1])
 
     @property
     def counts_path(self) -> str:
@@ -135,9 +134,13 @@ class SyncRun:
             )
             for m, (name, _) in zip(self.missing, INDEXES)
         ]
+        sources = [
+            docs.agg(F.count(F.lit(1)).alias("source_rows"), F.count_if(~F.col("valid")).alias("rejected")).withColumn("index_name", F.lit(name))
+            for docs, (name, _) in zip(self._prepared, INDEXES)
+        ]
         target_before = self.before.groupBy("index_name").agg(F.count(F.lit(1)).alias("target_before"))
         report = self.spark.createDataFrame([(n,) for n, _ in INDEXES], "index_name string")
-        for part in (self._source_counts[0].unionByName(self._source_counts[1]), target_before, missing[0].unionByName(missing[1])):
+        for part in (sources[0].unionByName(sources[1]), target_before, missing[0].unionByName(missing[1])):
             report = report.join(part, "index_name", "left")
         cols = ("source_rows", "rejected", "target_before", "missing", "inserted")
         return report.select(
@@ -150,11 +153,9 @@ def run_sync(spark, data_dir, out_dir: str, indexed_at: datetime | None = None)
     last = _inserted(spark, out_dir).agg(F.max("batch_id")).first()[0]
     stamp = indexed_at or datetime.now(timezone.utc).replace(microsecond=0)
     run = SyncRun(spark, data_dir, out_dir, (last + 1) if last is not None else 0, stamp)
-    try:
-        run.insert()
-        run.counts().write.mode("errorifexists").parquet(run.counts_path)
-    finally:
-        run.release()
+    run.insert()
+    write_batch(run.rejected(), f"{out_dir}_rejects", run.batch_id)
+    run.counts().write.mode("errorifexists").parquet(run.counts_path)
     return run
 
 
@@ -176,8 +177,6 @@ def refresh_search_index(spark, data_dir, out_dir: str | None = None, indexed_at
     belong to the index; those it had before stay as they are.
     """
     base = out_dir or run_dir(spark, "index")
-    for prepare, name in ((prepare_video_docs, "video"), (prepare_channel_docs, "channel")):
-        prepare(spark, data_dir, out_dir=f"{base}_rejects/{uuid.uuid4().hex}/{name}")
     run = run_sync(spark, data_dir, base, indexed_at)
     stored = common.table(spark, data_dir, "index_documents").select("index_name", "doc_id", F.lit(False).alias("inserted"), "body")
     added = _inserted(spark, base).where(F.col("batch_id") <= run.batch_id)
