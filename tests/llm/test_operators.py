@@ -171,7 +171,7 @@ def test_language_models_prefer_target(spark, odd, empty):
 
 def plain_losses(texts, target):
     """(target_loss, background_loss) of each text, by counters over all other texts."""
-    found = []
+    found, vocabulary = [], len({w for t in texts for w in t.split()})
     for i, text in enumerate(texts):
         found.append([])
         sizes = [sum(len(t.split()) for j, t in enumerate(texts) if j in chosen) for chosen in (target, range(len(texts)))]
@@ -180,7 +180,7 @@ def plain_losses(texts, target):
             one, two = Counter(w for t in others for w in t), Counter(p for t in others for p in itertools.pairwise(t))
             total = size - (len(text.split()) if i in chosen else 0)
             own = text.split()
-            alone = {w: (one[w] * scale + 0.1) / (total * scale + 0.1 * language_models.VOCABULARY) for w in own}
+            alone = {w: (one[w] * scale + 0.1) / (total * scale + 0.1 * vocabulary) for w in own}
             logs = [math.log(alone[own[0]])] + [
                 math.log(0.3 * alone[b] + 0.7 * (two[a, b] * scale + alone[b]) / (one[a] * scale + 1)) for a, b in itertools.pairwise(own)
             ]
@@ -193,7 +193,7 @@ def test_language_models_equal_plain_counts(spark, monkeypatch):
     texts = [" ".join(rng.choices(known, k=rng.randint(1, 40))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     monkeypatch.setattr(language_models, "BLOCK_CHARS", 1000)  # several blocks and ranges
-    rows = sorted(language_models.score_likeness(docs, docs.where("doc_id < 20")).collect())
+    rows = sorted(language_models.score_likeness(docs, docs.where("doc_id < 20"), sampled_words=1).collect())
     assert np.allclose([(r.target_loss, r.background_loss) for r in rows], plain_losses(texts, range(20)))
 
 
@@ -441,3 +441,11 @@ def test_held_out_quality(spark, sf001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     rows = [r for r in queries.document_quality(spark, sf001).collect() if r.held_out and r.doc_id in labels]
     assert sum(r.predicted == labels[r.doc_id] for r in rows) >= 0.95 * len(rows) > 30
+
+
+def test_language_models_count_words_by_one_rule(spark):
+    """Words with combining marks fall into parts; totals and models must agree on them."""
+    texts = ["हिन्दी में लिखा", "हिन्दी में", "İzmir é café"] * 4
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.n_words for r in language_models.score_likeness(docs, docs.where("doc_id < 6")).collect()}
+    assert rows == {i: len(re.findall(r"\w+", t.lower())) for i, t in enumerate(texts)}
