@@ -143,6 +143,7 @@ class ShardIndex:
 def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) of the pieces; every token lies in one piece."""
     index = ShardIndex(docs, idf) if docs else None
+    sizes = np.array([len(ids) for ids in docs], np.int64)
     used = np.zeros(len(docs), bool)
     sequence = offset = cut = 0
     seed = start = 0
@@ -169,7 +170,7 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int = WINDOW) ->
                 rest = np.flatnonzero(~used)
                 if len(rest):
                     ranked = rest[np.argsort(-index.scores(seed)[rest], kind="stable")]
-                    fits = 1 + int(np.searchsorted(np.cumsum([len(docs[x]) for x in ranked]), window - offset))
+                    fits = 1 + int(np.searchsorted(np.cumsum(sizes[ranked]), window - offset))
                     queue = ranked[:fits][::-1].tolist()
                     used[ranked[:fits]] = True
 

@@ -11,68 +11,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-#: Python's split() also cuts at these separators, which tokenizers read as symbols.
-EXTRA_SPACES = re.compile("[\x1c-\x1f]")
-SPACES = re.compile(r"[^\S\x1c-\x1f]+")
+#: Texts of these characters need no normalisation but lower case, and :data:`WORDS` cuts them as the tokenizer does.
+LATIN = re.compile("[\x00-\u012f\u0131-\u017f\u2010-\u2027\u20ac]*")
+WORDS = re.compile(
+    "'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
+    "|[^\t-\r \x85\xa0a-z0-9\xaa\xb5\xba\xdf-\xf6\xf8-\u017f\xb2\xb3\xb9\xbc-\xbe]+"
+)
+PRINTABLE = re.compile("[!-~]+")
+#: Longer words, such as encoded data, aren't remembered; so many others are.
+LONG_WORD, KNOWN_WORDS = 40, 1_000_000
 
 
-class ChunkIds(dict):
-    """Ids of the texts between blanks, as bytes.
+class WordIds(dict):
+    """Ids of words, as bytes, each worked out when it is first asked for; emptied when it holds very many."""
 
-    The tokenizer drops blanks and never joins text across them, so a text's ids are those
-    of its chunks in order.  New chunks of a batch are encoded together, parted by a special
-    token that stands for itself.  Emptied when it holds ``limit`` chunks.
-    """
-
-    def __init__(self, tokenizer: str, part: str = "<|startoftext|>", limit: int = 600_000):
+    def __init__(self, tokenizer: str):
         super().__init__()
-        self.limit, self.part = limit, part
         self.tokenizer = Tokenizer.from_file(tokenizer)
-        self.part_id = self.tokenizer.token_to_id(part)
-
-    def learn(self, chunks: set[str]) -> None:
-        new = chunks - self.keys()
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            new = chunks
-        plain = [x for x in new if "<|" not in x]
-        for i in range(0, len(plain), 500):
-            some = plain[i : i + 500]
-            # Only the batch call can leave out the places of tokens, which take half of the time.
-            ids = np.array(self.tokenizer.encode_batch_fast([self.part.join(some)], add_special_tokens=False)[0].ids, "<u2")
-            cuts = np.flatnonzero(ids == self.part_id)
-            for chunk, start, end in zip(some, [0, *(cuts + 1)], [*cuts, len(ids)], strict=True):
-                self[chunk] = ids[start:end].tobytes()
-        for chunk in new:
-            if "<|" in chunk:
-                self[chunk] = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u2").tobytes()
-
-    def of(self, chunks: list[str]) -> bytes:
-        return b"".join(map(self.__getitem__, chunks))
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
 
+    def __missing__(self, word: str) -> bytes:
+        # The model reads bytes as visible characters, which the printable ones of ASCII are already.
+        shown = word if PRINTABLE.fullmatch(word) else self.as_bytes.pre_tokenize_str(word)[0][0]
+        ids = np.array([token.id for token in self.tokenizer.model.tokenize(shown)], "<u2").tobytes()
+        if len(word) <= LONG_WORD:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
 
-def _chunks(text: str) -> list[str]:
-    return [x for x in SPACES.split(text) if x] if EXTRA_SPACES.search(text) else text.split()
+    def of(self, text: str) -> bytes:
+        """The ids of a text; one with other characters or special tokens goes through the whole tokenizer."""
+        if "<|" in text or not LATIN.fullmatch(text):
+            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2").tobytes()
+        return b"".join(map(self.__getitem__, WORDS.findall(text.lower())))
 
 
 @lru_cache(maxsize=1)
-def _chunk_ids(tokenizer: str) -> ChunkIds:
+def _word_ids(tokenizer: str) -> WordIds:
     """One per Python worker: the tasks that follow each other there share what is known."""
-    return ChunkIds(tokenizer)
+    return WordIds(tokenizer)
 
 
 def _encode(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end = np.array([end_id], "<u2").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _chunk_ids(tokenizer)
+        known = _word_ids(tokenizer)
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
-                chunks = [_chunks(text) for text in part.column("text").to_pylist()]
-                known.learn({x for text in chunks for x in text})
-                ids = [known.of(text) + end for text in chunks]
+                ids = [known.of(text) + end for text in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return run
