@@ -13,10 +13,10 @@ import argparse
 import inspect
 from datetime import datetime
 
-from viewpulse.plans import analytics, collection, dashboard, store, streams, sync
+from viewpulse.plans import analytics, chain, collection, dashboard, store, streams, sync
 from viewpulse.session import local_session
 
-MODULES = (analytics, store, streams, dashboard, sync, collection)
+MODULES = (analytics, store, streams, dashboard, sync, collection, chain)
 
 
 def jobs() -> dict:

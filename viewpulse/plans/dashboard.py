@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from viewpulse.config import DEFAULT_AS_OF, LOOKBACK_HOURS, TOP_K
 from viewpulse.operators import quality as q
 from viewpulse.operators import reports as r
+from viewpulse.operators import rollups
 from viewpulse.plans import common
 from viewpulse.schemas import CHANNEL_STATS_DDL, VIDEO_STATS_DDL
 from viewpulse.plans.analytics import FLAT_SNAPSHOTS_SQL
 from viewpulse.plans.analytics import VIDEO_HOURLY_SQL as _VIDEO_HOURLY_SQL
 from viewpulse.session import run_dir
+from viewpulse.sinks.batches import read_batches, rebuild_table
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -178,6 +180,19 @@ def trending_videos(spark, data_dir, as_of: datetime = DEFAULT_AS_OF, hours: flo
     return r.trending_videos(video_hourly(common.flat(spark, data_dir)), as_of, hours, k)
 
 
+def kpi_history(
+    spark: SparkSession, data_dir: str, rollups_dir: str | None = None, spans: tuple[int, ...] = (24, 168, 720)
+) -> DataFrame:
+    """Headline figures at every full hour over the last day, week and month, from stored hourly roll-ups.
+
+    The roll-ups in ``rollups_dir`` are rebuilt from the stats rows; later rows can be added
+    there as further batches.
+    """
+    path = rollups_dir or run_dir(spark, "channel_rollups")
+    rebuild_table(rollups.hourly_rollups(_channel_stats(spark, data_dir)), path)
+    return rollups.kpi_history(read_batches(spark, path, rollups.ROLLUPS_DDL), spans)
+
+
 def dashboard_report(
     spark, data_dir, as_of: datetime = DEFAULT_AS_OF, hours: float = LOOKBACK_HOURS, title: str | None = None,
     out_dir: str | None = None,
