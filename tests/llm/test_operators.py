@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -449,3 +450,28 @@ def test_language_models_count_words_by_one_rule(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = {r.doc_id: r.n_words for r in language_models.score_likeness(docs, docs.where("doc_id < 6")).collect()}
     assert rows == {i: len(re.findall(r"\w+", t.lower())) for i, t in enumerate(texts)}
+
+
+def test_page_texts_keep_short_and_linked_parts():
+    """Made-up pages: lines and links that belong to the text, and attributes with stray quotes."""
+    long = ("Long text of the page. " * 20).strip()
+    main = f"<div class='main'><p>{long}</p></div>"
+    for body, expected in (
+        (f"<div class='by'>By Ann Lee</div>{main}<div class='end'>The end.</div>", ["By Ann Lee", long, "The end."]),
+        (f"<h1><a href='/x'>Headline</a></h1>{main}<h2>Sources</h2><ul><li><a href='/a'>One</a></li><li><a href='/b'>Two</a></li></ul>",
+         ["Headline", long, "Sources", "One", "Two"]),
+        (f"<p title=Bob's>{long}</p><p>it's two</p><p title=\"a>b\">three</p>", [long, "it's two", "three"]),
+        (f"{main}<section class='share-of-market'><p>{long}</p></section><div class='share-bar'>Share this</div>", [long, long]),
+    ):
+        found = html_text.blocks(f"<html><body>{body}</body></html>")
+        assert html_text.text_at(found, html_text.best_path(found)[0]).split("\n") == expected
+
+
+def test_signed_tokens_in_long_runs():
+    """Made-up tokens after a quote, an escaped line break and an encoded sign, and a long run that holds none."""
+    token = "eyJ" + "a" * 20 + ".eyJ" + "b" * 20 + "." + "c" * 10
+    for before in ("", '"', r"x\n", "t%3D", "Bearer "):
+        assert ("signed_token", len(before), len(before + token)) in secrets.find_secrets(before + token)
+    start = time.perf_counter()
+    assert not [x for x in secrets.find_secrets("eyJ" * 300_000) if x[0] == "signed_token"]
+    assert time.perf_counter() - start < 10  # a search from each "eyJ" would take minutes

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|object|canvas|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    # A quote has a meaning only at the start of an attribute's value.
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)?|[^>=])*+)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
@@ -36,11 +37,11 @@ WHOLE = re.compile(r".*?/(?:article|main)(?=[./]|$)[^/]*")
 BESIDE = frozenset("aside dialog footer nav head".split())
 BESIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter"
-    r"|notices?|popup|promo\w*|recommended|related|replies|reply|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_\d-])", re.I
+    r"|notices?|popup|promo\w*|recommended|related|replies|reply|responses|share|sharing|side[_-]?(?:bar|box|column|menu|nav|panel)|social|sponsor\w*|subscribe|widget)(?=$|[\s_\d-])"
+    r"(?![_-](?:and|for|in|of|on|the|to|with)[_-])", re.I
 )
-
-
 #: Elements whose text is content, however short; elsewhere short texts are labels.
+LISTS = re.compile(r"(?:/(?:li|ol|ul|dl)(?:\.[^/]*)?)+$")
 PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 LABEL_CHARS = 40
 #: Names of what readers add, which is often longer than the page's own text.
@@ -53,8 +54,11 @@ class Block(NamedTuple):
     linked: int  # characters within links
     element: str = ""
 
+    def leads_away(self) -> bool:
+        return 2 * self.linked >= len(self.text)
+
     def is_content(self) -> bool:
-        return 2 * self.linked < len(self.text) and (self.element in PROSE or len(self.text) >= LABEL_CHARS)
+        return not self.leads_away() and (self.element in PROSE or len(self.text) >= LABEL_CHARS)
 
 
 def _content(found: list[tuple[Block, tuple[int, ...]]], shares: list[float]) -> list[Block]:
@@ -156,19 +160,42 @@ def best_path(found: list[Block]) -> tuple[str, float]:
     if not WHOLE.match(path):
         steps = [x.path.split("/") for x in found if x.is_content()] + [path.split("/")]
         path = "/".join(os.path.commonprefix(steps))
+        # Without links beside it, what surrounds the container is no menu but more of the text.
+        while "/" in path[1:] and not any(x.leads_away() for x in below(found, path.rpartition("/")[0])):
+            path = path.rpartition("/")[0]
     held, total = (sum(len(x.text) - x.linked for x in part) for part in (below(found, path), found))
     return path, held / max(1, total)
 
 
+def belongs(block: Block, started: bool, dense: str) -> bool:
+    """Whether a block beside the densest container, at ``dense``, is a part of the page's text.
+
+    Prose is.  Short texts, such as an author's name or a closing line, are once the text has
+    ``started``; before it they are labels.  Of links, headlines and lists that lie right in a
+    container around the text are; those in containers of their own lead elsewhere.
+    """
+    if block.is_content():
+        return True
+    if not block.leads_away():
+        return started
+    return block.element == "h1" or started and f"{dense}/".startswith(LISTS.sub("", block.path) + "/")
+
+
 def text_at(found: list[Block], path: str | None) -> str:
     """The blocks in and below ``path``, one to a line; if there are none, those of the page's own best container.
 
-    Labels and links count only within the densest container there.
+    Beside the densest container there, only blocks that :func:`belongs` finds to be of the text count.
     """
     for wanted in (path, best_path(found)[0]):
         if wanted is not None and (inside := below(found, wanted)):
-            dense = {id(x) for x in below(inside, densest_path(inside))}
-            return "\n".join(x.text for x in inside if id(x) in dense or x.is_content())
+            densest = densest_path(inside)
+            dense, kept = {id(x) for x in below(inside, densest)}, []
+            started = not any(x.leads_away() for x in inside)  # only pages with links there have labels
+            for x in inside:
+                if id(x) in dense or belongs(x, started, densest):
+                    kept.append(x.text)
+                    started = True
+            return "\n".join(kept)
     return ""
 
 

@@ -33,7 +33,8 @@ RULES = {
     "private_key": (PRIVATE_KEY, 0, 0),
     "code_host": (r"gh[pousr]_[A-Za-z0-9]+", 40, 0),
     "chat": (r"xox[abprs]-[A-Za-z0-9-]+", 15, 0),
-    "signed_token": (r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30, 0),
+    # Only at the start of a run of its characters, or after an escaped one: else each "eyJ" within a run would search it anew.
+    "signed_token": (r"(?:(?<![A-Za-z0-9_-])|(?<=\\[nrt])|(?<=%[0-9A-Fa-f]{2}))eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+", 30, 0),
     "url_login": (r"://[^\s/:@]+:[^\s/:@]+@", 0, 0),
 }
 #: Words without one of which "assign" can't match: its search for either case is slow.
