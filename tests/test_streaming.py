@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import message_rows, snapshot
 from viewpulse.operators import metrics as m
+from viewpulse.plans import streams
 from viewpulse.schemas import MESSAGE_DDL
 from viewpulse.sources.messages import stream_messages
 from viewpulse.streaming.analytics import watermarked_flat
@@ -59,6 +60,20 @@ def test_late_rows_follow_the_previous_watermark(spark, tmp_path):
         assert got_dropped == dropped
 
 
+def test_messages_are_decoded_once_for_all_streaming_jobs(spark, tmp_path):
+    rows = message_rows([snapshot("v1", "T", "c1", "C", "2024-01-01T00:00:00Z", 10, 1, 1, "2024-01-01T12:10:00")])
+    broken = (*rows[0][:2], 1, rows[0][3], b"{not json")  # made up for the test
+    folder, out = str(tmp_path / "messages"), str(tmp_path / "out")
+    spark.createDataFrame([*rows, rows[0], broken, broken], MESSAGE_DDL).write.parquet(folder)
+    layout = streams.run_analytics(spark, "", out, messages_path=folder)
+    landed = {r.offset: r for r in spark.read.parquet(layout.messages).collect()}
+    assert sorted(landed) == [0, 1] and spark.read.parquet(layout.messages).count() == 2
+    assert (landed[0].value, landed[0].video_id, landed[0].view_count) == (None, "v1", 10)
+    rejects = [(r.offset, bytes(r.value), r.reason) for r in spark.read.parquet(layout.rejects).collect()]
+    assert rejects == [(1, broken[4], "json")]
+    assert [r.total_views for r in spark.read.parquet(layout.video_analytics).collect()] == [10]
+
+
 def test_no_python_row_udf_and_pushed_topic_filter(spark, sf001):
     from viewpulse.plans import analytics as A
 

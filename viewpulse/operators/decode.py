@@ -95,6 +95,17 @@ def decode_snapshots(messages: DataFrame, *, fields: Sequence[str] = SNAPSHOT_NA
     return decoded.drop("topic")
 
 
+def checked_snapshots(messages: DataFrame) -> DataFrame:
+    """Every message parsed once for the flat columns, with the ``reason`` if it can't be decoded.
+
+    ``is_object`` tells whether it holds a JSON object; ``value`` is kept only where there is a reason.
+    """
+    return typed_snapshots(
+        messages.withColumn("reason", decode_reason(F.col("value"))), FLAT_SOURCE_FIELDS,
+        keep=["reason", is_json_object_text(message_text("value")).alias("is_object"), F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")],
+    )
+
+
 def flat_columns() -> list:
     """The nine flat columns of a decoded snapshot."""
     return [

@@ -34,14 +34,12 @@ def run_analytics(
     """Run the hourly analytics jobs concurrently until the available messages are consumed."""
     layout = sa.AnalyticsLayout(out_dir or run_dir(spark, "analytics"))
     landed = _source(spark, data_dir, messages_path, max_files_per_trigger)
-    clean = sa.start_distinct_messages(landed, layout.messages, layout.checkpoint("messages"))
-    queries = {"messages": clean, "rejects": sa.start_rejects(_source(spark, data_dir, messages_path, max_files_per_trigger), layout)}
-    await_all([clean])
+    queries = {"messages": sa.start_decoded_messages(landed, layout.messages, layout.checkpoint("messages"))}
+    await_all(list(queries.values()))
+    queries["rejects"] = sa.start_rejects(sa.stream_decoded(spark, layout.messages), layout)
     for job in jobs:
-        # One de-duplicated batch spans its files; a trigger takes all of them together.
-        src = stream_messages(spark, layout.messages)
         start = sa.start_video_hourly if job == "video_hourly" else sa.start_channel_hourly
-        queries[job] = start(src, layout)
+        queries[job] = start(sa.stream_decoded(spark, layout.messages), layout)
     await_all(list(queries.values()))
     sa.progress_rows(spark, queries).write.mode("append").parquet(f"{layout.base}/_progress")
     return layout
@@ -63,8 +61,8 @@ def stream_watermark(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Snapshots accepted per one-hour window behind the one-hour watermark."""
     base = out_dir or run_dir(spark, "watermark")
     landed = _source(spark, data_dir, None, None)
-    await_all([sa.start_distinct_messages(landed, f"{base}/messages", f"{base}/_checkpoints/messages")])
-    q = sa.start_window_counts(stream_messages(spark, f"{base}/messages"), base)
+    await_all([sa.start_decoded_messages(landed, f"{base}/decoded_messages", f"{base}/_checkpoints/decoded/messages")])
+    q = sa.start_window_counts(sa.stream_decoded(spark, f"{base}/decoded_messages"), base)
     await_all([q])
     sa.progress_rows(spark, {"window_counts": q}).write.mode("append").parquet(f"{base}/_progress")
     rows = read_batches(spark, f"{base}/window_counts", "window_start timestamp, window_end timestamp, rows bigint, latest_event timestamp")
@@ -113,10 +111,10 @@ def resume_analytics(
     cont = {"processingTime": "0 seconds"}
     for _ in range(stops):
         landed = stream_messages(spark, messages_path, max_files_per_trigger=max_files_per_trigger)
-        stop_after_batches(sa.start_distinct_messages(landed, layout.messages, layout.checkpoint("messages"), trigger=cont), 1)
+        stop_after_batches(sa.start_decoded_messages(landed, layout.messages, layout.checkpoint("messages"), trigger=cont), 1)
         queries = [
-            sa.start_video_hourly(stream_messages(spark, layout.messages), layout, trigger=cont),
-            sa.start_channel_hourly(stream_messages(spark, layout.messages), layout, trigger=cont),
+            sa.start_video_hourly(sa.stream_decoded(spark, layout.messages), layout, trigger=cont),
+            sa.start_channel_hourly(sa.stream_decoded(spark, layout.messages), layout, trigger=cont),
         ]
         for q in queries:
             stop_after_batches(q, 1)

@@ -5,6 +5,9 @@ source progress).  Snapshots pass a one-hour event-time watermark; the hourly gr
 are aggregated statefully in update mode, and every trigger's changed groups are
 shaped into documents and upserted by id.  Undecodable messages go to a rejects
 table through a separate append-only query.
+
+Messages are decoded once, by the query that removes their copies; what it lands feeds
+all the others.
 """
 
 from __future__ import annotations
@@ -19,11 +22,18 @@ from pyspark.sql.streaming import StreamingQuery
 from viewpulse.config import PROCESSING_TOPIC, WATERMARK_DELAY, WINDOW
 from viewpulse.operators import documents as docs
 from viewpulse.operators import metrics as m
-from viewpulse.operators.decode import flat_snapshots, rejected_messages
+from viewpulse.operators.decode import checked_snapshots, engagement_ratio, flat_columns, flat_snapshots, rejected_messages
 from viewpulse.sinks import analytics as sink
 from viewpulse.sinks.batches import write_batch
 from viewpulse.sources.messages import distinct_messages, of_topic
 
+#: A landed message: ``value`` and ``reason`` where it can't be decoded, else its flat snapshot.
+DECODED_DDL = (
+    "topic string, partition int, offset bigint, timestamp timestamp, value binary, reason string, is_object boolean, "
+    "video_id string, title string, channel_id string, channel_title string, publish_date string, "
+    "view_count bigint, like_count bigint, comment_count bigint, event_timestamp timestamp, engagement_ratio double"
+)
+
 
 @dataclass(frozen=True)
 class AnalyticsLayout:
@@ -45,10 +55,10 @@ class AnalyticsLayout:
 
     @property
     def messages(self) -> str:
-        return f"{self.base}/messages"
+        return f"{self.base}/decoded_messages"
 
     def checkpoint(self, job: str) -> str:
-        return f"{self.base}/_checkpoints/{job}"
+        return f"{self.base}/_checkpoints/decoded/{job}"
 
 
 def _now() -> datetime:
@@ -58,24 +68,41 @@ def _now() -> datetime:
 def watermarked_flat(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Flat snapshots of the processing topic behind an event-time watermark.
 
-    The stream must already hold one row per message (a Kafka topic, or the output of
-    :func:`start_distinct_messages`): a query may define only one watermark, and it
-    belongs to event time here.
+    The stream must already hold one row per message (a Kafka topic, or
+    :func:`stream_decoded`): a query may define only one watermark, and it belongs to
+    event time here.
     """
-    return flat_snapshots(of_topic(messages, PROCESSING_TOPIC), dedupe=False).withWatermark("event_timestamp", delay)
+    rows = of_topic(messages, PROCESSING_TOPIC)
+    flat = rows.where("reason is null and is_object") if _is_decoded(rows) else flat_snapshots(rows, dedupe=False)
+    return flat.withWatermark("event_timestamp", delay)
+
+
+def _is_decoded(messages: DataFrame) -> bool:
+    return "reason" in messages.columns
+
 
+def stream_decoded(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that :func:`start_decoded_messages` landed in ``path``, as a stream.
 
-def start_distinct_messages(
+    One of its batches spans its files; a trigger takes all of them together.
+    """
+    return spark.readStream.schema(DECODED_DDL).parquet(path)
+
+
+def start_decoded_messages(
     messages: DataFrame, out_path: str, checkpoint: str, *, topic: str = PROCESSING_TOPIC, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Land one copy of each message of ``topic`` in ``out_path`` (exactly-once file sink).
+    """Land one decoded copy of each message of ``topic`` in ``out_path`` (exactly-once file sink).
 
-    Copies share their broker time, so de-duplicating within a broker-time watermark keeps
-    the state bounded.  Downstream jobs stream from ``out_path``.
+    Decoding follows the shuffle that removes copies, so that it runs on all cores however
+    the messages are dealt over files.  Downstream jobs read ``out_path`` with :func:`stream_decoded`.
     """
-    distinct = distinct_messages(of_topic(messages, topic))
+    decoded = checked_snapshots(distinct_messages(of_topic(messages, topic)))
+    flat = decoded.select(
+        "topic", "partition", "offset", F.col("broker_timestamp").alias("timestamp"), "value", "reason", "is_object", *flat_columns()
+    )
     return (
-        distinct.writeStream.format("parquet")
+        engagement_ratio(flat).writeStream.format("parquet")
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -124,7 +151,11 @@ def start_rejects(
     messages: DataFrame, layout: AnalyticsLayout, *, job: str = "rejects", trigger: dict | None = None
 ) -> StreamingQuery:
     """Start the quarantine: undecodable processing-topic messages into the rejects table."""
-    bad = rejected_messages(of_topic(messages, PROCESSING_TOPIC), dedupe=True)
+    rows = of_topic(messages, PROCESSING_TOPIC)
+    if _is_decoded(rows):
+        bad = rows.where("reason is not null").select("topic", "partition", "offset", "timestamp", "value", "reason")
+    else:
+        bad = rejected_messages(rows, dedupe=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, layout.rejects, batch_id)
@@ -147,7 +178,7 @@ def start_window_counts(
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/window_counts", batch_id)
 
-    w = _writer(counts, f"{out_dir}/_checkpoints/window_counts", trigger or {"availableNow": True}, None)
+    w = _writer(counts, f"{out_dir}/_checkpoints/decoded/window_counts", trigger or {"availableNow": True}, None)
     return w.outputMode("update").foreachBatch(store).start()
 
 

@@ -24,12 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewpulse.config import PROCESSING_TOPIC, WATERMARK_DELAY
-from viewpulse.functions.jsontext import decode_reason, is_json_object_text, message_text
 from viewpulse.operators import documents as docs
 from viewpulse.operators import metrics as m
 from viewpulse.operators import partials as p
-from viewpulse.operators.decode import engagement_ratio, flat_columns, typed_snapshots
-from viewpulse.schemas import FLAT_SOURCE_FIELDS
+from viewpulse.operators.decode import checked_snapshots, engagement_ratio, flat_columns
 from viewpulse.sinks import analytics as sink
 from viewpulse.sinks.batches import BATCH_COL, FIRST_JOB_ID, read_batches, write_batch
 from viewpulse.sources.messages import distinct_messages, of_topic
@@ -90,11 +88,7 @@ def _now() -> datetime:
 def count_batch(batch: DataFrame, batch_id: int, layout: LiveLayout, trigger: str = TRIGGER, delay: str = WATERMARK_DELAY) -> None:
     """Count one batch of messages into both tables and store what is late or can't be decoded."""
     spark = batch.sparkSession
-    checked = batch.withColumn("reason", decode_reason(F.col("value")))
-    decoded = typed_snapshots(
-        checked, FLAT_SOURCE_FIELDS,
-        keep=["reason", is_json_object_text(message_text("value")).alias("is_object"), F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")],
-    ).persist()
+    decoded = checked_snapshots(batch).persist()
     try:
         bad = decoded.where("reason is not null").select(
             "topic", "partition", "offset", F.col("broker_timestamp").alias("timestamp"), "value", "reason"
