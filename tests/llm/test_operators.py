@@ -29,6 +29,7 @@ from viewpulse.llm import (
     queries,
     secrets,
     token_counts,
+    tokens,
 )
 
 DOCS = "doc_id long, text string, node string, bucket int"
@@ -417,6 +418,25 @@ def test_packing_puts_neighbours_together():
     assert [{doc % 2 for doc, _, _, sequence, _ in pieces if sequence == s} for s in (0, 1)] == [{0}, {1}]
 
 
+def test_packing_ranks_the_rest_as_before_when_packed_documents_leave_the_index():
+    rng = np.random.default_rng(3)
+    docs = [rng.integers(0, 300, 80).astype("<u2") for _ in range(40)]
+    index, wanted = packing.ShardIndex(docs, rng.random(2**16)), np.arange(40) % 3 == 0
+    before = index.scores(5)
+    index.keep(wanted)
+    assert (index.scores(5) == np.where(wanted, before, 0)).all()
+
+
+def test_frequent_words_stay_known(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 10)
+    known = tokens.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "the cat, it's über\x1cx 12.5 " + " ".join(f"w{chr(97 + i)}" for i in range(26))
+    ids = known.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(known.of(text), "<u2").tolist() == ids
+    known.of(text.replace("\x1c", " "))
+    assert "the" in known and len(known) <= 10
+
+
 def test_packing_deals_related_documents_to_one_shard(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_TOKENS", 8000)
     rng, topics, common = random.Random(4), [words(100 + i, 60) for i in range(30)], words(99, 200)

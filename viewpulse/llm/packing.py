@@ -120,24 +120,39 @@ class ShardIndex:
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, k1: float = 1.2, b: float = 0.75):
         mean = max(1.0, sum(map(len, docs)) / max(1, len(docs)))
-        counted = [np.unique(ids, return_counts=True) for ids in docs]
-        self.terms = [terms for terms, _ in counted]
-        terms = np.concatenate(self.terms)
-        holders = np.repeat(np.arange(len(docs)), [len(x) for x in self.terms])
-        norms = np.repeat([k1 * (1 - b + b * len(ids) / mean) for ids in docs], [len(x) for x in self.terms])
-        counts = np.concatenate([counts for _, counts in counted])
+        # One sort finds the distinct terms of all documents.
+        keys = np.repeat(np.arange(len(docs)) << 16, [len(ids) for ids in docs]) + np.concatenate(docs)
+        keys, counts = np.unique(keys, return_counts=True)
+        holders, terms = keys >> 16, keys & 0xFFFF
+        self.terms = np.split(terms, np.searchsorted(holders, np.arange(1, len(docs))))
+        norms = np.array([k1 * (1 - b + b * len(ids) / mean) for ids in docs])[holders]
         order = np.argsort(terms, kind="stable")
         self.holders = holders[order]
         self.weights = (idf[terms] * counts * (k1 + 1) / (counts + norms))[order]
-        self.df = np.bincount(terms, minlength=len(idf))
-        self.first = np.cumsum(self.df) - self.df
+        self.picked = np.empty_like(self.holders), np.empty_like(self.weights)  # reused by each search
+        self._bound(terms[order], len(idf))
+
+    def _bound(self, terms: np.ndarray, size: int) -> None:
+        self.sorted = terms
+        self.ends = np.cumsum(np.bincount(terms, minlength=size))
+
+    def keep(self, wanted: np.ndarray) -> None:
+        """Leave out the documents that aren't ``wanted``; their scores are 0 from now on."""
+        left = wanted[self.holders]
+        self.holders, self.weights = self.holders[left], self.weights[left]
+        self._bound(self.sorted[left], len(self.ends))
 
     def scores(self, doc: int) -> np.ndarray:
         """The score of every document of the shard for the terms of ``doc``."""
         terms = self.terms[doc]
-        runs = self.df[terms]
-        places = np.repeat(self.first[terms] - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
-        return np.bincount(self.holders[places], self.weights[places], minlength=len(self.terms))
+        ends = self.ends[terms]
+        firsts = np.where(terms > 0, self.ends[terms - 1], 0)
+        runs = [slice(first, end) for first, end in zip(firsts.tolist(), ends.tolist(), strict=True)]
+        size = int((ends - firsts).sum())
+        holders, weights = self.picked[0][:size], self.picked[1][:size]
+        np.concatenate([self.holders[run] for run in runs], out=holders)
+        np.concatenate([self.weights[run] for run in runs], out=weights)
+        return np.bincount(holders, weights, minlength=len(self.terms))
 
 
 def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
@@ -147,6 +162,7 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int = WINDOW) ->
     used = np.zeros(len(docs), bool)
     sequence = offset = cut = 0
     seed = start = 0
+    indexed = len(docs)
     while True:
         if not cut:
             if used.all():
@@ -169,6 +185,9 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int = WINDOW) ->
             if not queue:
                 rest = np.flatnonzero(~used)
                 if len(rest):
+                    if len(rest) < 0.85 * indexed:  # what is packed needs no scores
+                        index.keep(~used)
+                        indexed = len(rest)
                     ranked = rest[np.argsort(-index.scores(seed)[rest], kind="stable")]
                     fits = 1 + int(np.searchsorted(np.cumsum(sizes[ranked]), window - offset))
                     queue = ranked[:fits][::-1].tolist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -11,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 #: Texts of these characters need no normalisation but lower case, and :data:`WORDS` cuts them as the tokenizer does.
 LATIN = re.compile("[\x00-\u012f\u0131-\u017f\u2010-\u2027\u20ac]*")
@@ -19,26 +19,37 @@ WORDS = re.compile(
     "'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
     "|[^\t-\r \x85\xa0a-z0-9\xaa\xb5\xba\xdf-\xf6\xf8-\u017f\xb2\xb3\xb9\xbc-\xbe]+"
 )
-PRINTABLE = re.compile("[!-~]+")
+#: Controls that ``str.split`` takes for white space, but the tokenizer doesn't.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+#: The visible characters that the model reads in place of other bytes: they follow each other from U+0100.
+HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+VISIBLE = {byte: 0x100 + i for i, byte in enumerate(HIDDEN)}
 #: Longer words, such as encoded data, aren't remembered; so many others are.
 LONG_WORD, KNOWN_WORDS = 40, 1_000_000
 
 
 class WordIds(dict):
-    """Ids of words, as bytes, each worked out when it is first asked for; emptied when it holds very many."""
+    """Ids of words and of what stands between white space, as bytes, each worked out when it is first asked for.
+
+    When it holds very many, the later half goes: frequent words come early.
+    """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer)
-        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.tokenize = self.tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        # The model reads bytes as visible characters, which the printable ones of ASCII are already.
-        shown = word if PRINTABLE.fullmatch(word) else self.as_bytes.pre_tokenize_str(word)[0][0]
-        ids = np.array([token.id for token in self.tokenizer.model.tokenize(shown)], "<u2").tobytes()
+        parts = () if word.isalpha() else WORDS.findall(word)
+        if len(parts) > 1:
+            ids = b"".join([self[part] for part in parts])
+        else:
+            shown = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(VISIBLE)
+            ids = array("H", [token.id for token in self.tokenize(shown)]).tobytes()
         if len(word) <= LONG_WORD:
             if len(self) >= KNOWN_WORDS:
-                self.clear()
+                for _ in range(len(self) // 2):
+                    self.popitem()
             self[word] = ids
         return ids
 
@@ -46,7 +57,8 @@ class WordIds(dict):
         """The ids of a text; one with other characters or special tokens goes through the whole tokenizer."""
         if "<|" in text or not LATIN.fullmatch(text):
             return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2").tobytes()
-        return b"".join(map(self.__getitem__, WORDS.findall(text.lower())))
+        words = WORDS.findall(text.lower()) if SEPARATORS.search(text) else text.lower().split()
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
