@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -427,6 +428,35 @@ def test_packing_ranks_the_rest_as_before_when_packed_documents_leave_the_index(
     assert (index.scores(5) == np.where(wanted, before, 0)).all()
 
 
+def test_packing_scores_equal_brute_force():
+    """Terms of many documents and of few; equal documents have equal scores."""
+    rng = np.random.default_rng(5)
+    docs = [np.concatenate([rng.integers(0, 9, 30), rng.integers(9, 900, 30)]).astype("<u2") for _ in range(60)]
+    docs, idf = docs + docs[:7], rng.random(2**16)
+    scores = packing.ShardIndex(docs, idf).scores(3)
+    expected = [sum(idf[t] * 2.2 * n / (n + 1.2) for t in set(docs[3].tolist()) if (n := (doc == t).sum())) for doc in docs]
+    assert np.allclose(scores, expected) and (scores[:7] == scores[60:]).all()
+
+
+@pytest.mark.parametrize("room", [1, 300, 5000, 10**6])
+def test_best_documents_fill_the_room(room):
+    rng = np.random.default_rng(6)
+    scores, sizes = rng.integers(0, 50, 700).astype(float), rng.integers(1, 30, 700)
+    order = sorted(range(700), key=lambda i: (-scores[i], i))
+    before = np.cumsum(sizes[order]) - sizes[order]
+    assert packing.best_to_fill(scores, sizes, room).tolist() == [i for i, size in zip(order, before, strict=True) if size < room]
+
+
+def test_each_different_word_is_encoded_once(monkeypatch):
+    known = tokens.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    asked, encode = [], known._encode
+    monkeypatch.setattr(known, "_encode", lambda words: asked.extend(words) or encode(words))
+    texts = ["It's the cat. The cat's 12 « ÉTÉ »\xa0…", "", "the\x85dog--'re <|endoftext|>", "the dog's\x00 été, x\x1fy", "\u4e2d the", "ab" * 30]
+    ids = [np.frombuffer(x, "<u2").tolist() for _ in range(2) for x in known.of_texts(pa.array(texts)).to_pylist()]
+    assert ids == 2 * [known.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert max(asked.count(word) for word in asked if len(word) <= tokens.LONG_WORD) == 1
+
+
 def test_frequent_words_stay_known(monkeypatch):
     monkeypatch.setattr(tokens, "KNOWN_WORDS", 10)
     known = tokens.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -32,20 +32,35 @@ SHARD_TOKENS = 2_000_000
 SHARD_SAMPLE, LEAST_SAMPLE = 64, 4000
 #: Length of the vectors that documents are compared by when they are dealt to shards.
 DIMENSIONS = 64
+#: Terms in more than this part of a shard's documents are scored by a matrix: it has at most ten cells for each posting.
+FREQUENT = 0.1
 PIECES = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+class Distinct:
+    """The distinct terms of a document in order: each where it stands last, so that only those are sorted."""
+
+    def __init__(self):
+        self.last = np.zeros(2**16, np.int32)
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        ids, places = ids.astype(np.intp), np.arange(len(ids), dtype=np.int32)
+        self.last[ids] = places
+        return np.sort(ids[self.last[ids] == places])
+
+
 class ContentVectors:
     """Unit vectors of documents: random projections of their terms' weights."""
 
     def __init__(self, idf: np.ndarray):
         signs = np.random.default_rng(0).integers(0, 2, (len(idf), DIMENSIONS), np.int8)
         self.terms = (signs * 2 - 1) * idf.astype(np.float32)[:, None]
+        self.distinct = Distinct()
 
     def of(self, docs: list[np.ndarray]) -> np.ndarray:
         out = np.zeros((len(docs), DIMENSIONS), np.float32)
         for row, ids in zip(out, docs, strict=True):
-            row += self.terms[np.unique(ids)].sum(0)
+            row += self.terms.take(self.distinct.of(ids), 0).sum(0)
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
@@ -116,43 +131,69 @@ def shard_tree(vectors: np.ndarray, tokens: np.ndarray, shard_tokens: float) ->
 
 
 class ShardIndex:
-    """BM25 over the token ids of a shard's documents."""
+    """BM25 over the token ids of a shard's documents.
+
+    Terms that many documents hold have a column of a matrix, the others a list of their holders.
+    """
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, k1: float = 1.2, b: float = 0.75):
         mean = max(1.0, sum(map(len, docs)) / max(1, len(docs)))
         # One sort finds the distinct terms of all documents.
-        keys = np.repeat(np.arange(len(docs)) << 16, [len(ids) for ids in docs]) + np.concatenate(docs)
+        kind = np.uint32 if len(docs) <= 2**16 else np.int64
+        keys = np.repeat(np.arange(len(docs), dtype=kind) << 16, [len(ids) for ids in docs]) | np.concatenate(docs)
         keys, counts = np.unique(keys, return_counts=True)
-        holders, terms = keys >> 16, keys & 0xFFFF
-        self.terms = np.split(terms, np.searchsorted(holders, np.arange(1, len(docs))))
+        holders, terms = (keys >> 16).astype(np.int64), (keys & 0xFFFF).astype(np.int64)
         norms = np.array([k1 * (1 - b + b * len(ids) / mean) for ids in docs])[holders]
+        # Multiples of 2^-30 have exact sums in any order, so that equal documents have equal scores.
+        weights = np.round(idf[terms] * counts * (k1 + 1) / (counts + norms) * 2**30) / 2**30
+        columns = np.full(len(idf), -1)
+        frequent = np.flatnonzero(np.bincount(terms, minlength=len(idf)) > FREQUENT * len(docs))
+        columns[frequent] = np.arange(len(frequent))
+        inside = columns[terms] >= 0
+        self.rows, self.matrix = np.arange(len(docs)), np.zeros((len(docs), len(frequent)))
+        self.matrix[holders[inside], columns[terms[inside]]] = weights[inside]
+        ends = np.arange(1, len(docs))
+        self.columns = np.split(columns[terms[inside]], np.searchsorted(holders[inside], ends))
+        holders, terms, weights = holders[~inside], terms[~inside], weights[~inside]
+        self.terms = np.split(terms, np.searchsorted(holders, ends))
         order = np.argsort(terms, kind="stable")
-        self.holders = holders[order]
-        self.weights = (idf[terms] * counts * (k1 + 1) / (counts + norms))[order]
-        self.picked = np.empty_like(self.holders), np.empty_like(self.weights)  # reused by each search
+        self.holders, self.weights = holders[order], weights[order]
         self._bound(terms[order], len(idf))
 
     def _bound(self, terms: np.ndarray, size: int) -> None:
         self.sorted = terms
-        self.ends = np.cumsum(np.bincount(terms, minlength=size))
+        self.ends = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=size))])
 
     def keep(self, wanted: np.ndarray) -> None:
         """Leave out the documents that aren't ``wanted``; their scores are 0 from now on."""
+        rows = wanted[self.rows]
+        self.rows, self.matrix = self.rows[rows], self.matrix[rows]
         left = wanted[self.holders]
         self.holders, self.weights = self.holders[left], self.weights[left]
-        self._bound(self.sorted[left], len(self.ends))
+        self._bound(self.sorted[left], len(self.ends) - 1)
 
     def scores(self, doc: int) -> np.ndarray:
         """The score of every document of the shard for the terms of ``doc``."""
-        terms = self.terms[doc]
-        ends = self.ends[terms]
-        firsts = np.where(terms > 0, self.ends[terms - 1], 0)
-        runs = [slice(first, end) for first, end in zip(firsts.tolist(), ends.tolist(), strict=True)]
-        size = int((ends - firsts).sum())
-        holders, weights = self.picked[0][:size], self.picked[1][:size]
-        np.concatenate([self.holders[run] for run in runs], out=holders)
-        np.concatenate([self.weights[run] for run in runs], out=weights)
-        return np.bincount(holders, weights, minlength=len(self.terms))
+        terms, asked = self.terms[doc], np.zeros(self.matrix.shape[1])
+        runs = [slice(0, 0), *map(slice, self.ends[terms].tolist(), self.ends[terms + 1].tolist())]
+        holders, weights = (np.concatenate([x[run] for run in runs]) for x in (self.holders, self.weights))
+        asked[self.columns[doc]] = 1
+        scores = np.zeros(len(self.terms))
+        scores[self.rows] = self.matrix @ asked
+        return scores + np.bincount(holders, weights, minlength=len(scores))
+
+
+def best_to_fill(scores: np.ndarray, sizes: np.ndarray, room: int) -> np.ndarray:
+    """Places of the highest scores in order, the first of equal ones first: as many as it takes to fill ``room``, or all."""
+    top, few = np.arange(len(scores)), 32
+    while few < len(scores):  # a few candidates mostly do, and needn't be sorted with the rest
+        likely = np.flatnonzero(scores >= np.partition(scores, -few)[-few])
+        if sizes[likely].sum() >= room:
+            top = likely
+            break
+        few *= 8
+    top = top[np.argsort(-scores[top], kind="stable")]
+    return top[: 1 + int(np.searchsorted(np.cumsum(sizes[top]), room))]
 
 
 def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
@@ -188,18 +229,17 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int = WINDOW) ->
                     if len(rest) < 0.85 * indexed:  # what is packed needs no scores
                         index.keep(~used)
                         indexed = len(rest)
-                    ranked = rest[np.argsort(-index.scores(seed)[rest], kind="stable")]
-                    fits = 1 + int(np.searchsorted(np.cumsum(sizes[ranked]), window - offset))
-                    queue = ranked[:fits][::-1].tolist()
-                    used[ranked[:fits]] = True
+                    best = rest[best_to_fill(index.scores(seed)[rest], sizes[rest], window - offset)]
+                    queue = best[::-1].tolist()
+                    used[best] = True
 
 
 def _document_frequencies(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        df = np.zeros(size, np.int64)
+        df, distinct = np.zeros(size, np.int64), Distinct()
         for batch in batches:
-            for ids in batch.column("ids"):
-                df[np.unique(np.frombuffer(ids.as_py(), "<u2"))] += 1
+            for ids in batch.column("ids").to_pylist():
+                df[distinct.of(np.frombuffer(ids, "<u2"))] += 1
         terms = np.flatnonzero(df)
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(df[terms])], ["term", "df"])
 
