@@ -9,8 +9,10 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -284,6 +286,19 @@ def test_secrets(spark, odd, empty, tmp_path):
     assert secrets.scan_secrets(empty).count() == 0
 
 
+def test_secret_scans_hold_one_text_at_a_time():
+    texts = ["\u4e2d" * 50_000 + f" token=abcdef{i}" for i in range(40)]  # made up for the test
+    batch = pa.RecordBatch.from_arrays([pa.array([b"x"] * len(texts)), pa.array(texts)], ["blob", "text"])
+    tracemalloc.start()
+    try:
+        found = [x for out in secrets._scan(iter([batch])) for x in out.column("findings").to_pylist()]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [len(x) for x in found] == [1] * len(texts)
+    assert most < 10 * 2 * 50_000  # a character takes two bytes
+
+
 def test_whole_private_keys_are_found():
     # Made up for the test: no real keys.
     begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", ["MIIEabc+/123", "n0tAkey=="]
@@ -467,6 +482,20 @@ def test_frequent_words_stay_known(monkeypatch):
     assert "the" in known and len(known) <= 10
 
 
+def test_tokenising_returns_its_memory():
+    def taken() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    texts = [" ".join(words(i, 2000)) for i in range(600)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    encode = tokens._encode(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    pa.default_memory_pool().release_unused()
+    assert sum(map(len, encode(iter([batch])))) == len(texts)
+    before = taken()
+    pa.default_memory_pool().release_unused()
+    assert before - taken() < 2**23
+
+
 def test_packing_deals_related_documents_to_one_shard(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_TOKENS", 8000)
     rng, topics, common = random.Random(4), [words(100 + i, 60) for i in range(30)], words(99, 200)

@@ -105,6 +105,8 @@ def _encode(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]],
                 part = batch.slice(i, size)
                 ids = pc.binary_join_element_wise(known.of_texts(part.column("text")), end, NOTHING)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids.cast(pa.binary())], ["doc_id", "ids"])
+        # Python workers outlive their tasks: what Arrow keeps for later arrays would stay taken in other jobs.
+        pa.default_memory_pool().release_unused()
 
     return run
 
